@@ -11,7 +11,7 @@ from panelcast.models.scoring import first_predictions
 from panelcast.models.targets import DEFAULT_TARGETS
 from panelcast.operators import metrics
 from panelcast.operators.baselines import player_averages, trailing_forecast
-from panelcast.operators.folds import assign_folds
+from panelcast.operators.folds import ALWAYS_TRAINING, assign_folds
 from panelcast.operators.joins import join_null_safe, rows_with_key
 from panelcast.operators.labels import LABEL_KEYS, WEIGHT, Examples, label_of, label_rows
 from panelcast.operators.windows import add_window_features, names_of
@@ -79,7 +79,8 @@ def _folded_baselines(spark: SparkSession, data_dir: str, targets: Sequence[str]
     logs = read_logs(spark, data_dir)
     forecasts = [BASELINES[target] for target in targets]
     rows = fill_numbers(add_window_features(logs, forecasts).select("row_id", *LABEL_KEYS, *names_of(forecasts)))
-    return assign_folds(Examples.of(rows, label_rows(logs, targets, binary=[STARTER])))
+    folded = assign_folds(Examples.of(rows, label_rows(logs, targets, binary=[STARTER])))
+    return folded.with_rows(folded.rows.where(F.col("fold") != ALWAYS_TRAINING))
 
 
 def _fold_errors(examples: Examples) -> DataFrame:
