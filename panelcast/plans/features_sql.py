@@ -3,6 +3,7 @@
 from panelcast.plans.shared_sql import (
     FEATURE_KEYS,
     FORM,
+    FULL_CONTEXT,
     JOIN_DATED_DEFENSE,
     JOIN_LINES,
     JOIN_RATINGS,
@@ -17,10 +18,7 @@ from panelcast.plans.shared_sql import (
 DEFAULT_FEATURES = f"SELECT row_id, {form_columns()}, {NO_CONTEXT}, {FEATURE_KEYS} FROM {FORM} f"
 
 FEATURES_WITH_CONTEXT = f"""
-    SELECT row_id, {form_columns()}, {filled("team_implied_total")} AS team_implied_total, {filled("pace")} AS pace,
-           {filled("weather_wind")} AS weather_wind, {filled("def_epa")} AS opp_def_epa_per_play,
-           {filled("yac_allowed")} AS opp_yac_allowed, {FEATURE_KEYS}
-    FROM {FORM} f {JOIN_DATED_DEFENSE} {JOIN_SCHEDULE}"""
+    SELECT row_id, {form_columns()}, {FULL_CONTEXT}, {FEATURE_KEYS} FROM {FORM} f {JOIN_DATED_DEFENSE} {JOIN_SCHEDULE}"""
 
 PREGAME_FEATURES = f"SELECT row_id, {form_columns('pre_')}, {FEATURE_KEYS} FROM {FORM} f"
 

@@ -135,3 +135,9 @@ JOIN_DATED_DEFENSE = """
 JOIN_RATINGS = "LEFT JOIN defense_ratings d ON d.team IS NOT DISTINCT FROM f.opp"
 JOIN_SCHEDULE = "LEFT JOIN game_schedule g ON g.game_id = f.game_id AND g.game_date IS NOT DISTINCT FROM f.game_date"
 JOIN_LINES = "LEFT JOIN game_lines g ON g.game_id IS NOT DISTINCT FROM f.game_id"
+
+# The features that the dated defense table and the schedule give.
+FULL_CONTEXT = f"""
+    {filled("team_implied_total")} AS team_implied_total, {filled("pace")} AS pace,
+    {filled("weather_wind")} AS weather_wind, {filled("def_epa")} AS opp_def_epa_per_play,
+    {filled("yac_allowed")} AS opp_yac_allowed"""

@@ -2,7 +2,10 @@
 
 from panelcast.plans.shared_sql import (
     FEATURE_KEYS,
+    FULL_CONTEXT,
     HISTORY_AND_SLATE,
+    JOIN_DATED_DEFENSE,
+    JOIN_SCHEDULE,
     NO_CONTEXT,
     SEASON_AND_SLATE,
     SLATE_FORM,
@@ -66,6 +69,10 @@ HISTORY_WITH_SLATE = f"SELECT * FROM {HISTORY_AND_SLATE}"
 
 SLATE_FEATURES = f"SELECT source, source_id, {form_columns()}, {NO_CONTEXT}, {FEATURE_KEYS} FROM {SLATE_FORM} f"
 
+SLATE_FEATURES_WITH_CONTEXT = f"""
+    SELECT source, source_id, {form_columns()}, {FULL_CONTEXT}, {FEATURE_KEYS}
+    FROM {SLATE_FORM} f {JOIN_DATED_DEFENSE} {JOIN_SCHEDULE}"""
+
 _REAL_GAMES = listed(
     f"count(is_real) OVER (games ROWS BETWEEN {width - 1} PRECEDING AND 1 PRECEDING)::INT AS real_{width}"
     for width in (3, 5, 8)
