@@ -1,29 +1,29 @@
 """A folder of trained models, one current model per target.
 
-Each model lies in ``<folder>/model_<target>/<version>/``. Its ``card.json`` is written last and
-appears whole, so a model that was only half stored has no card and is never loaded. Storing a
-target again adds a version, which takes the place of the earlier ones.
+Each model is one JSON file, ``<folder>/model_<target>/<version>.json``. It appears whole or not at
+all, so a model that was only half stored is never loaded. Storing a target again adds a version,
+which takes the place of the earlier ones.
 """
 
 import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
+from pathlib import PurePosixPath
 from urllib.parse import quote, unquote
 
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
 from pyspark.sql import SparkSession
 
 from panelcast.functions.names import require_columns
 from panelcast.models.linear import LinearModel
 from panelcast.models.targets import REGRESSION
-from panelcast.models.trees import TreeModel
+from panelcast.models.trees import Tree, TreeModel
 from panelcast.operators.features import FeatureSettings
 from panelcast.sources import files
 
 Model = LinearModel | TreeModel
 
 _PREFIX = "model_"
-_FACTS = ("target", "n_rows", "cv_mae", "cv_auc", "run", "place")
 
 
 @dataclass(frozen=True)
@@ -53,17 +53,11 @@ class ModelStore:
 
     def save(self, trained: TrainedModel) -> TrainedModel:
         """Make ``trained`` the current model of its target, and return it with its ``path``."""
-        home = self._home(trained.target)
-        path = f"{home}/{max(map(int, files.list_names(self.spark, home)), default=0) + 1:06d}"
-        model = trained.model
-        card = {fact: getattr(trained, fact) for fact in _FACTS}
-        card.update(family=model.family, features=model.features, settings=asdict(trained.settings))
-        if isinstance(model, TreeModel):
-            model.ensemble.save(f"{path}/trees")
-        else:
-            card.update(intercept=model.intercept, coefficients=model.coefficients)
-        files.publish_text(self.spark, f"{path}/card.json", json.dumps(card, indent=2))
-        return replace(trained, path=path)
+        current = self._current(trained.target)
+        version = int(PurePosixPath(current).stem) + 1 if current else 1
+        stored = replace(trained, path=f"{self._home(trained.target)}/{version:06d}.json")
+        files.publish_text(self.spark, stored.path, json.dumps(asdict(stored), default=np.ndarray.tolist))
+        return stored
 
     def targets(self) -> list[str]:
         """The targets that have a complete model."""
@@ -83,16 +77,18 @@ class ModelStore:
         return f"{self.folder}/{_PREFIX}{quote(target, safe='')}"
 
     def _current(self, target: str) -> str | None:
-        home = self._home(target)
-        versions = (f"{home}/{version}" for version in reversed(files.list_names(self.spark, home)))
-        return next((path for path in versions if files.exists(self.spark, f"{path}/card.json")), None)
+        versions = files.list_names(self.spark, self._home(target))
+        return f"{self._home(target)}/{versions[-1]}" if versions else None
 
     def _read(self, path: str) -> TrainedModel:
-        card = json.loads(files.read_text(self.spark, f"{path}/card.json"))
-        features = tuple(card["features"])
-        if card["family"] == REGRESSION:
-            model = TreeModel(features, GBTRegressionModel.load(f"{path}/trees"))
+        stored = json.loads(files.read_text(self.spark, path), object_hook=_with_tuples)
+        model = stored["model"]
+        if model["family"] == REGRESSION:
+            model = TreeModel(**{**model, "trees": tuple(Tree(*map(np.array, tree)) for tree in model["trees"])})
         else:
-            model = LinearModel(card["family"], features, card["intercept"], tuple(card["coefficients"]))
-        settings = FeatureSettings(**{**card["settings"], "widths": tuple(card["settings"]["widths"])})
-        return TrainedModel(model=model, settings=settings, path=path, **{fact: card[fact] for fact in _FACTS})
+            model = LinearModel(**model)
+        return TrainedModel(**{**stored, "model": model, "settings": FeatureSettings(**stored["settings"]), "path": path})
+
+
+def _with_tuples(record: dict) -> dict:
+    return {key: tuple(value) if isinstance(value, list) else value for key, value in record.items()}

@@ -1,30 +1,31 @@
-"""Gradient-boosted regression trees under squared error, fitted by MLlib."""
+"""Ensembles of regression trees: their settings, their form and how they predict."""
 
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import sys
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
-from panelcast.models.targets import REGRESSION, Fit
-from panelcast.operators.labels import WEIGHT, label_of
-from panelcast.workspace import shared_folder
+from panelcast.models.targets import REGRESSION
 
-# Boosting is a long chain of short jobs, so several fits run side by side to keep the cluster busy.
-CONCURRENT_FITS = 6
-
-_VECTOR = "_feature_vector"
+# The task code travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How the trees are grown."""
+    """How the trees are grown. Rows and columns are sampled afresh for every tree.
+
+    ``leaf_penalty`` shrinks each leaf as if it held that many more rows without error. ``overlap``
+    is the summed learning rate of the trees that start growing in the same pass; at 0, each tree
+    waits until the one before it is finished.
+    """
 
     n_trees: int = 300
     learning_rate: float = 0.05
@@ -32,60 +33,87 @@ class TreeSettings:
     row_sample: float = 0.9
     column_sample: float = 0.9
     seed: int = 42
+    leaf_penalty: float = 1.0
+    max_bins: int = 32
+    overlap: float = 0.5
+
+    def __post_init__(self) -> None:
+        rules = {
+            "n_trees must be at least 1": self.n_trees >= 1,
+            "learning_rate must be above 0 and at most 1": 0 < self.learning_rate <= 1,
+            "max_depth must be from 1 to 12": 1 <= self.max_depth <= 12,
+            "row_sample must be above 0 and at most 1": 0 < self.row_sample <= 1,
+            "column_sample must be above 0 and at most 1": 0 < self.column_sample <= 1,
+            "leaf_penalty must be above 0": self.leaf_penalty > 0,
+            "max_bins must be from 2 to 256": 2 <= self.max_bins <= 256,
+            "overlap must be from 0 to 1": 0 <= self.overlap <= 1,
+        }
+        if not all(rules.values()):
+            raise ValueError("; ".join(rule for rule, holds in rules.items() if not holds))
 
 
 DEFAULT_TREES = TreeSettings()
 
 
-@dataclass(frozen=True)
+class Tree(NamedTuple):
+    """A complete binary tree, stored level by level. A row goes right where its feature exceeds the cut."""
+
+    features: np.ndarray
+    cuts: np.ndarray
+    values: np.ndarray
+
+    @property
+    def depth(self) -> int:
+        return len(self.features).bit_length()
+
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """The leaf of each row. ``inputs`` has one line per feature."""
+        rows = np.arange(inputs.shape[1])
+        starts, node = self.features * len(rows), np.zeros_like(rows)
+        for _ in range(self.depth):
+            # Every index is in range; "wrap" only spares NumPy its slower bounds check.
+            value = inputs.take(starts.take(node, mode="wrap") + rows, mode="wrap")
+            node += node + 1 + (value > self.cuts.take(node, mode="wrap"))
+        return node - len(self.features)
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        return self.values[self.leaves(inputs)]
+
+
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A fitted ensemble, and the order in which it takes its features."""
+    """The mean training label plus a sum of trees. ``gains`` holds the squared error that each feature removed."""
 
     features: tuple[str, ...]
-    ensemble: GBTRegressionModel
-    family = REGRESSION
+    mean: float
+    trees: tuple[Tree, ...]
+    gains: tuple[float, ...]
+    family: str = REGRESSION
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the unclipped prediction."""
-        scored = self.ensemble.transform(_with_vector(rows, self.features))
-        return scored.drop(_VECTOR).withColumnRenamed(self.ensemble.getPredictionCol(), name)
+        return rows.withColumn(name, _prediction({0: self}, F.lit(0)))
 
     @staticmethod
     def predict_by_fold(models: Mapping[int, "TreeModel"], rows: DataFrame, name: str) -> DataFrame:
         """Apply to each row the model of its ``fold``."""
-        scored = (model.predict(rows.where(F.col("fold") == fold), name) for fold, model in models.items())
-        return reduce(DataFrame.unionByName, scored)
+        return rows.withColumn(name, _prediction(models, F.col("fold")))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the error that the trees' splits remove."""
-        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
-
-
-def fit_tree_models(examples: DataFrame, fits: Sequence[Fit], settings: TreeSettings) -> list[TreeModel]:
-    """Fit all ``fits``, each on all executors."""
-    spark = examples.sparkSession
-    shared_folder(spark)
-
-    def fit_one(fit: Fit) -> TreeModel:
-        rows = _with_vector(examples.where(fit.where), fit.target.features)
-        learner = GBTRegressor(
-            featuresCol=_VECTOR,
-            weightCol=WEIGHT,
-            predictionCol="_prediction",
-            maxIter=settings.n_trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            subsamplingRate=settings.row_sample,
-            featureSubsetStrategy=str(float(settings.column_sample)),
-            seed=settings.seed,
-        )
-        label = F.col(quoted(label_of(fit.target.name))).alias("label")
-        return TreeModel(fit.target.features, learner.fit(rows.select(_VECTOR, WEIGHT, label)))
-
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit_one), fit) for fit in fits]
-        return [future.result() for future in running]
-
-
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
+        """Each feature's share of the error that the splits removed."""
+        return {name: gain / (sum(self.gains) or 1.0) for name, gain in zip(self.features, self.gains)}
+
+
+def _prediction(models: Mapping[int, TreeModel], choice: Column) -> Column:
+    ensembles = {key: (model.mean, model.trees) for key, model in models.items()}
+
+    @F.arrow_udf("double")
+    def predict(chosen: pa.Array, *features: pa.Array) -> pa.Array:
+        inputs, result = np.stack(features), np.full(len(chosen), np.nan)
+        for key, (mean, trees) in ensembles.items():
+            mine = np.asarray(chosen) == key
+            own = inputs.compress(mine, axis=1)
+            result[mine] = sum((tree.predict(own) for tree in trees), mean)
+        return pa.array(result, from_pandas=True)
+
+    return predict(choice, *map(quoted, next(iter(models.values())).features))
