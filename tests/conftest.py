@@ -16,6 +16,8 @@ from tests.support import spark_settings
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # Hundreds of short jobs gain nothing from the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, far from UTC, shows that no result depends on it.

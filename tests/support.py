@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.tables import small_table
+from panelcast.functions.reshape import small_table
 
 TABLES = (
     "player_stats",

@@ -8,9 +8,9 @@ from datetime import datetime
 import pytest
 
 from panelcast.functions.names import SLATE_COLUMNS
+from panelcast.functions.reshape import small_table
 from panelcast.plans import ingest
 from panelcast.sources.slate_files import accepted_records, read_slate_files, rejected_files
-from panelcast.sources.tables import small_table
 from tests.support import run_sql
 
 HEADER = ",".join(SLATE_COLUMNS)

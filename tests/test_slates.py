@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions.reshape import small_table
 from panelcast.operators.slate import build_slate, draw_players
 from panelcast.operators.upcoming import features_for_slate
 from panelcast.plans import slates, slates_sql
-from panelcast.sources.tables import small_table
 from tests.support import assert_same_rows, day, frame, game_logs, run_sql, values
 
 GAMES = "game_id STRING, game_date TIMESTAMP_NTZ, home_team STRING, away_team STRING"
