@@ -32,8 +32,8 @@ from panelcast.workspace import shared_folder
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The bin edges of a fit are the quantiles of a sample of about this many rows.
-EDGE_SAMPLE_ROWS = 5_000
+# The bin edges of a fit are picked among so many quantiles of a sample of about so many rows.
+EDGE_CANDIDATES, EDGE_SAMPLE_ROWS = 512, 5_000
 
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 2_000_000
 
@@ -41,11 +41,14 @@ MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 2_000_000
 MERGE_FAN_IN = 64
 
 # Finished trees are applied anew in each pass until this many have piled up, then folded into the shards.
-MAX_UNAPPLIED_TREES = 50
+MAX_UNAPPLIED_TREES = 40
 
 # The trees that start together have at most this many leaves, which bounds the sums of a pass.
 MAX_WAVE_LEAVES = 1_024
 
+# Trees that start together choose similar splits, so their starts are spread over at least this many passes.
+MIN_WAVES = 30
+
 _SHARD_SCHEMA = "fit INT, bins BINARY, key BINARY, weight BINARY, residual BINARY"
 _SUMS_SCHEMA = "fit INT, tree INT, sums BINARY"
 
@@ -58,9 +61,9 @@ def fit_tree_models(examples: DataFrame, fits: Sequence[Fit], settings: TreeSett
         return []
     shared_folder(examples.sparkSession)
     rows = stack_records(examples, (_training_record(number, fit) for number, fit in enumerate(fits))).where("weight > 0")
-    sizes, means = _sizes_and_means(rows, fits)
-    edges = _bin_edges(rows, sizes, settings.max_bins)
+    sizes, means = _sizes_and_means(examples, fits)
     n_shards = _count_shards(sum(sizes), examples.sparkSession.sparkContext.defaultParallelism)
+    edges = _bin_edges(rows, sizes, settings.max_bins, n_shards)
     shards = _deal(rows, sizes, n_shards).mapInArrow(partial(_bin_rows, edges, means), _SHARD_SCHEMA).checkpoint()
 
     ensembles = [_Ensemble(settings, np.zeros(len(own))) for own in edges]
@@ -85,22 +88,35 @@ def _training_record(number: int, fit: Fit) -> dict[str, str]:
     }
 
 
-def _sizes_and_means(rows: DataFrame, fits: Sequence[Fit]) -> tuple[list[int], list[float]]:
-    totals = rows.groupBy("fit").agg(F.count("*"), F.expr("sum(weight * label) / sum(weight)")).collect()
-    if len(totals) < len(fits):
-        empty = min(set(range(len(fits))) - {row.fit for row in totals})
-        raise ValueError(f"There are no training rows for {fits[empty].target.name}")
-    _, sizes, means = map(list, zip(*sorted(totals)))
+def _sizes_and_means(examples: DataFrame, fits: Sequence[Fit]) -> tuple[list[int], list[float]]:
+    def mean_label(fit: Fit) -> str:
+        weight = f"if({fit.where}, {WEIGHT}, NULL)"
+        return f"sum({weight} * {quoted(label_of(fit.target.name))}) / sum({weight})"
+
+    found = list(examples.selectExpr(*(f"count_if({fit.where})" for fit in fits), *map(mean_label, fits)).first())
+    sizes, means = found[: len(fits)], found[len(fits) :]
+    if 0 in sizes:
+        raise ValueError(f"There are no training rows for {fits[sizes.index(0)].target.name}")
     return sizes, means
 
 
-def _bin_edges(rows: DataFrame, sizes: Sequence[int], max_bins: int) -> list[np.ndarray]:
+def _bin_edges(rows: DataFrame, sizes: Sequence[int], max_bins: int, n_tasks: int) -> list[np.ndarray]:
     """Per fit and feature, the upper edge of each bin; the last bin has none."""
     sample = rows.where(F.col("draw") * F.lit(sizes)[F.col("fit")] < EDGE_SAMPLE_ROWS)
-    quantiles = F.percentile("value", [(index + 1) / max_bins for index in range(max_bins - 1)])
-    values = sample.selectExpr("fit", "posexplode(inputs) AS (feature, value)")
-    found = sorted(values.groupBy("fit", "feature").agg(quantiles).collect())
-    return [np.array([[*upper, np.inf] for fit, _, upper in found if fit == number]) for number in range(len(sizes))]
+    shares = ", ".join(f"{step / EDGE_CANDIDATES}D" for step in range(EDGE_CANDIDATES))
+    values = sample.selectExpr("fit", "posexplode(inputs) AS (feature, value)").repartition(n_tasks, "fit", "feature")
+    found = sorted(values.groupBy("fit", "feature").agg(F.expr(f"percentile(value, array({shares}))")).collect())
+    return [
+        np.array([_pick_edges(np.array(quantiles), max_bins) for fit, _, quantiles in found if fit == number])
+        for number in range(len(sizes))
+    ]
+
+
+def _pick_edges(quantiles: np.ndarray, max_bins: int) -> np.ndarray:
+    """Bins halfway between equally full and equally wide, which waste none on ties and still resolve a long tail."""
+    progress = np.append(0.0, np.sqrt(np.abs(np.diff(quantiles))).cumsum())
+    marks = np.linspace(0.0, progress[-1], max_bins - 1)
+    return np.append(quantiles[np.searchsorted(progress, marks)], np.inf)
 
 
 def _count_shards(n_rows: int, cores: int) -> int:
@@ -123,13 +139,14 @@ def _run_pass(shards: DataFrame, n_shards: int, waves: Sequence["_Wave"]) -> lis
         sums = lanes.repartitionById(n_parts, "lane").mapInArrow(lambda parts: _emit(_merge(parts)), _SUMS_SCHEMA)
     by_tree = sums.repartition(min(n_shards, sum(len(wave.growing) for wave in waves)), "fit", "tree")
     results: list[dict[int, np.ndarray]] = [{} for _ in waves]
-    for fit, number, result in by_tree.mapInArrow(partial(_conclude, waves), _SUMS_SCHEMA).collect():
+    conclude = partial(_conclude, [wave.columns for wave in waves], waves[0].settings)
+    for fit, number, result in by_tree.mapInArrow(conclude, _SUMS_SCHEMA).collect():
         results[fit][number] = np.frombuffer(result, np.float32).astype(float)
     return results
 
 
 class _Wave(NamedTuple):
-    """What the tasks of one pass need to know of a fit."""
+    """What the tasks of one pass need to know of a fit. Trees that still split have their sampled ``columns``."""
 
     settings: TreeSettings
     unapplied: list[Tree]
@@ -146,18 +163,17 @@ class _Ensemble:
     finished: list[Tree] = field(default_factory=list)
     unapplied: list[Tree] = field(default_factory=list)
     growing: dict[int, Tree] = field(default_factory=dict)
-    columns: dict[int, np.ndarray] = field(default_factory=dict)
 
     def next_wave(self) -> _Wave:
         """Start the trees that are due, and describe the next pass."""
-        settings, n_features = self.settings, len(self.gains)
-        together = min(round(settings.overlap / settings.learning_rate), MAX_WAVE_LEAVES >> settings.max_depth)
+        settings = self.settings
+        limit = min(settings.n_trees // MIN_WAVES, MAX_WAVE_LEAVES >> settings.max_depth)
+        together = min(round(settings.overlap / settings.learning_rate), limit)
         due = max(together, 1) if settings.overlap or not self.growing else 0
         for number in range(len(self.finished) + len(self.growing), settings.n_trees)[:due]:
-            shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
-            self.columns[number] = np.sort(shuffled[: max(1, int(n_features * settings.column_sample))])
             self.growing[number] = Tree(np.zeros(0, int), np.zeros(0, np.uint8), np.zeros(1))
-        return _Wave(settings, self.unapplied, self.growing, self.columns)
+        splitting = (number for number, tree in self.growing.items() if tree.depth < settings.max_depth)
+        return _Wave(settings, self.unapplied, self.growing, {number: self._columns(number) for number in splitting})
 
     def take(self, results: Mapping[int, np.ndarray]) -> None:
         """Deepen the growing trees, and settle those at full depth one after the other."""
@@ -173,7 +189,7 @@ class _Ensemble:
             corrections = np.append(corrections, values - tree.values)
             self.finished.append(tree._replace(values=values))
             self.unapplied.append(self.finished[-1])
-            del self.growing[number], self.columns[number]
+            del self.growing[number]
 
     def hand_off(self) -> list[Tree]:
         """The finished trees that the stored residuals lack, on the promise that they will be applied."""
@@ -184,6 +200,10 @@ class _Ensemble:
         trees = tuple(tree._replace(cuts=edges[tree.features, tree.cuts]) for tree in self.finished)
         return TreeModel(fit.target.features, mean, trees, tuple(self.gains.tolist()))
 
+    def _columns(self, number: int) -> np.ndarray:
+        shuffled = np.random.default_rng([self.settings.seed, number]).permutation(len(self.gains))
+        return np.sort(shuffled[: max(1, int(len(shuffled) * self.settings.column_sample))])
+
 
 class _Block(NamedTuple):
     """Some rows of one fit, with a line of bin numbers per feature."""
@@ -235,7 +255,7 @@ def _measure(waves: Sequence[_Wave], batches: _Batches) -> _Batches:
         for number, tree in growing.items():
             leaves, n_leaves = tree.leaves(block.bins), len(tree.values)
             weight = block.weight * _is_sampled(block.key, number, settings)
-            if tree.depth < settings.max_depth:
+            if number in columns:
                 blank = np.zeros((len(columns[number]), settings.max_bins * n_leaves * 2))
                 # Weight and residual ride in one complex number, so a single scatter adds both.
                 both, cells = weight * (1 + 1j * residual), leaves * settings.max_bins
@@ -255,12 +275,11 @@ def _is_sampled(keys: np.ndarray, number: int, settings: TreeSettings) -> np.nda
     return (keys * multiplier) >> 32 < int(settings.row_sample * (1 << 32))
 
 
-def _conclude(waves: Sequence[_Wave], batches: _Batches) -> _Batches:
+def _conclude(columns: Sequence[Mapping[int, np.ndarray]], settings: TreeSettings, batches: _Batches) -> _Batches:
     totals = _merge(batches)
     for fit, number in totals:
-        settings, _, growing, columns = waves[fit]
-        if growing[number].depth < settings.max_depth:
-            totals[fit, number] = _best_splits(totals[fit, number], columns[number], settings)
+        if number in columns[fit]:
+            totals[fit, number] = _best_splits(totals[fit, number], columns[fit][number], settings)
     return _emit(totals)
 
 

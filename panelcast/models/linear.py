@@ -55,18 +55,23 @@ class LinearModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected count, or the probability of class 1."""
-        weights = map(_double, (self.intercept, *self.coefficients))
-        return rows.withColumn(name, _expected_value(self.family, self.features, *weights))
+        return rows.withColumn(name, self._expected_value(self._weights))
 
     @staticmethod
     def predict_by_fold(models: Mapping[int, "LinearModel"], rows: DataFrame, name: str) -> DataFrame:
         """Apply to each row the model of its ``fold``, in a single expression."""
-        first = next(iter(models.values()))
-        place = F.expr(f"int(nullif(array_position(array({', '.join(map(str, models))}), fold), 0)) - 1")
-        terms = zip(*((model.intercept, *model.coefficients) for model in models.values()))
-        weights = (f"get(array({', '.join(map(_double, term))}), _model)" for term in terms)
-        value = _expected_value(first.family, first.features, *weights)
-        return rows.withColumn("_model", place).withColumn(name, value).drop("_model")
+        cases = " ".join(f"WHEN {fold} THEN {model._weights}" for fold, model in models.items())
+        return rows.withColumn(name, next(iter(models.values()))._expected_value(f"CASE fold {cases} END"))
+
+    @property
+    def _weights(self) -> str:
+        return "array(" + ", ".join(f"double('{weight}')" for weight in (self.intercept, *self.coefficients)) + ")"
+
+    def _expected_value(self, weights: str) -> Column:
+        # Spelled out term by term, a few models would make a method too long for the JVM to compile.
+        inputs = f"array(1D, {', '.join(map(quoted, self.features))})"
+        level = f"aggregate(zip_with({weights}, {inputs}, (w, x) -> w * x), 0D, (total, term) -> total + term)"
+        return F.expr(f"exp({level})" if self.family == POISSON else f"1 / (1 + exp(-{level}))")
 
 
 def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearModel]:
@@ -80,7 +85,7 @@ def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearMo
     columns = list(dict.fromkeys(column for own in wanted for column in own))
     problems = [_Problem(fit.target.family == POISSON, list(map(columns.index, own))) for fit, own in zip(fits, wanted)]
     numbers = examples.selectExpr(*(f"double({column}) AS c{position}" for position, column in enumerate(columns)))
-    blocks = numbers.mapInArrow(_pack, "block BINARY").persist()
+    blocks = numbers.mapInArrow(partial(_pack, [each.lines[0] for each in problems]), "block BINARY").persist()
     try:
         solvers = [_Newton(fit) for fit in fits]
         for _ in range(MAX_ITERATIONS):
@@ -188,10 +193,15 @@ def _sum_over(
     return {i: _Sums.unflatten(part, size) for i, part, size in zip(trials, np.split(totals, ends), sizes)}
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one dense block, so that later passes need not convert it row by row."""
+def _pack(weight_lines: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into one dense block, so that later passes need not convert it row by row.
+
+    Rows are ordered by how many fits use them, which makes each of a set of nested folds one range.
+    """
     for batch in batches:
-        yield pa.record_batch({"block": [np.stack(batch.columns).tobytes()]})
+        block = np.stack(batch.columns)
+        order = np.count_nonzero(block[weight_lines], axis=0).argsort(kind="stable")
+        yield pa.record_batch({"block": [block.take(order, axis=1).tobytes()]})
 
 
 def _sum_blocks(
@@ -207,15 +217,16 @@ def _sum_blocks(
 
 def _sum_block(block: np.ndarray, problem: _Problem, trial: np.ndarray | None) -> _Sums:
     """Without a ``trial``, expand around the labels themselves, which gives a close first guess."""
-    used = block[problem.lines[0]] > 0
-    own = block[problem.lines] if used.all() else block.compress(used, axis=1)[problem.lines]
+    used = np.flatnonzero(block[problem.lines[0]])
+    own = block[problem.lines, used.min(initial=block.shape[1]) : used.max(initial=0) + 1]
     weight, label, inputs = own[0], own[1], own[2:]
     level = _link(problem.is_poisson, (np.abs(label) + 0.25) / 1.5) if trial is None else trial @ inputs
+    level[weight == 0] = 0.0
     normalizer, mean, variance = _moments(problem.is_poisson, level)
-    slope = mean - label - (variance * level if trial is None else 0.0)
-    scaled = inputs * np.sqrt(weight * variance)
+    gradient = inputs @ (weight * (mean - label - (variance * level if trial is None else 0.0)))
     loss = weight @ (normalizer - label * level)
-    return _Sums(weight.sum(), weight @ label, (label < 0).sum(), loss, inputs @ (weight * slope), scaled @ scaled.T)
+    inputs *= np.sqrt(weight * variance)
+    return _Sums(weight.sum(), weight @ label, weight @ (label < 0), loss, gradient, inputs @ inputs.T)
 
 
 def _link(is_poisson: bool, mean: np.ndarray) -> np.ndarray:
@@ -228,12 +239,3 @@ def _moments(is_poisson: bool, level: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return (np.exp(level),) * 3
     normalizer = np.logaddexp(0.0, level)
     return normalizer, np.exp(level - normalizer), np.exp(level - 2 * normalizer)
-
-
-def _expected_value(family: str, features: Sequence[str], intercept: str, *coefficients: str) -> Column:
-    level = " + ".join([intercept, *(f"{weight} * {quoted(name)}" for weight, name in zip(coefficients, features))])
-    return F.expr(f"exp({level})" if family == POISSON else f"1 / (1 + exp(-({level})))")
-
-
-def _double(value: float) -> str:
-    return f"double('{value!r}')"

@@ -23,7 +23,7 @@ class TreeSettings:
     """How the trees are grown. Rows and columns are sampled afresh for every tree.
 
     ``leaf_penalty`` shrinks each leaf as if it held that many more rows without error. ``overlap``
-    is the summed learning rate of the trees that start growing in the same pass; at 0, each tree
+    bounds the summed learning rate of the trees that start growing in the same pass; at 0, each tree
     waits until the one before it is finished.
     """
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import GAME_ORDER, WINDOW_STATS, quoted
-from panelcast.functions.reshape import stack_records, text
+from panelcast.functions.reshape import small_table, stack_records, text
 from panelcast.operators.windows import DEFAULT_WIDTHS, add_window_features, window_features
 
 # A spread this small, relative to the mean, is floating-point noise in a constant column.
@@ -47,38 +47,34 @@ def measure_leakage(logs: DataFrame, targets: Sequence[str], widths: Sequence[in
     pregame = [replace(feature, include_current=False, alias=f"pregame_{feature.name}") for feature in features]
     form = add_window_features(logs.select("player_id", *GAME_ORDER, *targets), features + pregame)
     records = [
-        {
-            "target": text(feature.stat),
-            "feature": text(feature.name),
-            "label": f"coalesce({feature.stat}, 0D)",
-            "with_game": f"coalesce({feature.name}, 0D)",
-            "pregame": f"coalesce(pregame_{feature.name}, 0D)",
-        }
-        for feature in features
+        {"label": f"coalesce({own.stat}, 0D)", "with_game": f"coalesce({own.name}, 0D)", "pregame": f"coalesce({pre.name}, 0D)"}
+        for own, pre in zip(features, pregame)
     ]
-    correlations = (
-        F.expr(f"try_divide(covar_samp(label, {side}), {_spread('label')} * {_spread(side)}) AS corr_{side}")
+    correlations = [
+        f"try_divide(covar_samp(label, {side}), {_spread('label')} * {_spread(side)}) AS corr_{side}"
         for side in ("with_game", "pregame")
-    )
-    return _stack_all(form, records, ("target", "feature")).groupBy("target", "feature").agg(*correlations)
+    ]
+    names = [(number, feature.stat, feature.name) for number, feature in enumerate(features)]
+    report = small_table(logs.sparkSession, names, "record INT, target STRING, feature STRING")
+    return report.join(_per_record(form, records, correlations), "record", "left").drop("record")
 
 
 def measure_shift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, how many training deviations its mean at scoring time lies from its training mean."""
-    records = [{"feature": text(name), "value": quoted(name)} for name in features]
-    trained = _stack_all(training, records, ("feature",)).groupBy("feature")
-    scored = stack_records(scoring, records).groupBy("feature")
+    records = [{"value": quoted(name)} for name in features]
+    trained = _per_record(training, records, ["avg(value) AS train_mean", f"{_spread('value')} AS train_std"])
     return (
-        trained.agg(F.expr("avg(value) AS train_mean"), F.expr(f"{_spread('value')} AS train_std"))
-        .join(scored.agg(F.expr("avg(value) AS slate_mean")), "feature", "left")
-        .withColumn("shift", F.expr("try_divide(slate_mean - train_mean, train_std)"))
+        small_table(training.sparkSession, list(enumerate(features)), "record INT, feature STRING")
+        .join(trained, "record", "left")
+        .join(_per_record(scoring, records, ["avg(value) AS slate_mean"]), "record", "left")
+        .selectExpr("* EXCEPT (record)", "try_divide(slate_mean - train_mean, train_std) AS shift")
     )
 
 
-def _stack_all(rows: DataFrame, records: Sequence[dict[str, str]], keys: Sequence[str]) -> DataFrame:
-    """Stack the records, plus a row of nulls for each, so that every key is reported even without input."""
-    blanks = stack_records(rows.sparkSession.range(0, 1, 1, 1), ({key: item[key] for key in keys} for item in records))
-    return stack_records(rows, records).unionByName(blanks, allowMissingColumns=True)
+def _per_record(rows: DataFrame, records: Sequence[dict[str, str]], aggregates: Sequence[str]) -> DataFrame:
+    """The same aggregates over each of many sets of columns, numbered by ``record``."""
+    numbered = ({"record": str(number), **record} for number, record in enumerate(records))
+    return stack_records(rows, numbered).groupBy("record").agg(*map(F.expr, aggregates))
 
 
 def _spread(column: str) -> str:

@@ -111,7 +111,7 @@ def windows_behind(feature_cols: Sequence[str], settings: FeatureSettings) -> li
 
 
 def select_features(rows: DataFrame, feature_cols: Sequence[str], keep: Sequence[str] = ()) -> FeatureTable:
-    """Add the interactions and keep the listed features, as doubles with 0 for missing."""
+    """Add the interactions and keep the listed features, as doubles with 0 for null."""
     rows = add_interactions(rows)
     names = list(dict.fromkeys(feature_cols))
     require_columns(rows.columns, names, "No such features")
@@ -135,4 +135,4 @@ def _with_factors(feature_cols: Sequence[str]) -> set[str]:
 
 
 def _filled(name: str) -> str:
-    return f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)"
+    return f"coalesce(double({quoted(name)}), 0D)"

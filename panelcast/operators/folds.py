@@ -4,6 +4,7 @@ Training pairs run by date, nulls last, then by feature row and label row. The e
 cut into equal blocks; each fold validates on one block and trains on everything before it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.names import GAME_ORDER, quoted
 from panelcast.operators.cuts import Cuts
-from panelcast.operators.joins import broadcast_if_small, join_null_safe
+from panelcast.operators.joins import broadcast_if_small, join_null_safe, pinned
 from panelcast.operators.labels import LABEL_KEYS, WEIGHT, Examples, label_pairs
-from panelcast.operators.series import Series
+from panelcast.operators.series import Series, rows_at
 from panelcast.workspace import materialize
 
 DEFAULT_FOLDS = 5
@@ -60,23 +61,21 @@ class FoldLayout:
 def assign_folds(examples: Examples, n_folds: int = DEFAULT_FOLDS) -> Examples:
     """Add the ``fold`` that validates each example.
 
-    Only the keys are sorted, to find the feature row in which each block starts; the wide rows then
-    find their fold by comparison. A feature row whose pairs fall into two blocks is expanded.
+    Nothing is sorted whole: the feature row in which each block starts is searched for, and all rows
+    then find their fold by comparison. A feature row whose pairs fall into two blocks is expanded.
     """
     layout = FoldLayout(examples.n_pairs, n_folds)
-    weights = examples.rows.groupBy(*GAME_ORDER).agg(F.sum(WEIGHT).alias(WEIGHT))
-    spans = layout.per_fold(_with_first_position(weights, GAME_ORDER, examples.n_rows))
-    edges = broadcast_if_small(spans.where(f"_first <= n_train AND n_train < _first + {WEIGHT}"), n_folds)
+    edges = pinned(rows_at(examples.rows, GAME_ORDER, WEIGHT, layout.starts, examples.n_rows))
     rows = Cuts.at(edges, GAME_ORDER).locate(examples.rows, "fold").withColumn("fold", F.col("fold") - 1)
 
-    divided = edges.where("_first < n_train").select(*GAME_ORDER, "_first")
+    divided = edges.where("starts < place").drop("place")
     if divided.isEmpty():
         return examples.with_rows(rows)
     pairs = examples.expand(broadcast_if_small(join_null_safe(examples.rows, divided.distinct(), GAME_ORDER, "inner")))
     # Context matches can repeat a feature row with other values; their hash puts the copies in a fixed order.
-    pairs = materialize(pairs.withColumn("_copy", F.xxhash64(*map(quoted, pairs.columns))))
-    numbered = Series.of(pairs, ["_first"], ["label_row_id", "_copy"]).with_position("_nth").to_rows()
-    placed = numbered.withColumn("fold", layout.fold_at("_first + _nth - 1")).select(*map(quoted, rows.columns))
+    pairs = pairs.withColumn("_copy", F.xxhash64(*map(quoted, pairs.columns)))
+    numbered = Series.of(pairs, ["starts"], ["label_row_id", "_copy"], examples.heaviest).with_position("_nth").to_rows()
+    placed = numbered.withColumn("fold", layout.fold_at("starts + _nth - 1")).selectExpr(*map(quoted, rows.columns))
     return examples.with_rows(join_null_safe(rows, divided, GAME_ORDER, "left_anti").unionByName(materialize(placed)))
 
 
@@ -126,14 +125,14 @@ def whole_date_folds(logs: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame
     dates = logs.where("game_date IS NOT NULL").select("game_date")
     shares = [(fold + 1) / (n_folds + 1) for fold in range(n_folds)]
     # The sketch depends on the order of merging, so its answer is fixed before the rows are counted.
-    cuts = broadcast_if_small(dates.agg(F.percentile_approx("game_date", shares, QUANTILE_ACCURACY).alias("cuts")))
+    cuts = pinned(dates.agg(F.percentile_approx("game_date", shares, QUANTILE_ACCURACY).alias("cuts")))
     marked = dates.select(*((F.col("game_date") <= cuts.scalar()[i]).alias(f"by{i}") for i in range(n_folds)))
     sizes = marked.agg(F.array(*map(F.count_if, marked.columns), F.count("*")).alias("sizes"))
     folds = sizes.withColumn("cuts", cuts.scalar()).selectExpr("sizes", "posexplode(cuts) AS (fold, cut_date)")
     return folds.selectExpr("fold", "cut_date", "sizes[fold] AS n_train", "sizes[fold + 1] - sizes[fold] AS n_valid")
 
 
-def _with_first_position(weighted: DataFrame, order: list[str] | tuple[str, ...], n_rows: int) -> DataFrame:
+def _with_first_position(weighted: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     """Add ``_first``: the number of pairs that the rows before each row stand for."""
     summed = Series.of(weighted, [], order, longest=n_rows).with_running_sums({"_first": WEIGHT}).to_rows()
     return summed.withColumn("_first", F.col("_first") - F.col(WEIGHT))

@@ -27,6 +27,11 @@ def rows_with_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return join_null_safe(rows, others.select(key).dropna().distinct(), [key], "left_semi")
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute a table that is known to have only a few rows, so that every later use sees the same ones for free."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow summary now and mark it for broadcast, unless it has more than ``max_rows`` rows.
 

@@ -68,6 +68,7 @@ class Examples:
     labels: DataFrame
     n_rows: int
     n_pairs: int
+    heaviest: int
 
     @classmethod
     def of(cls, features: DataFrame, labels: DataFrame, counts: Collection[str] = ()) -> "Examples":
@@ -84,8 +85,8 @@ class Examples:
 
         per_key = labels.groupBy(*LABEL_KEYS).agg(F.count("*").alias(WEIGHT), *map(condensed, _label_columns(labels)))
         rows = materialize(join_null_safe(features, per_key, LABEL_KEYS))
-        n_rows, n_pairs = rows.agg(F.count("*"), F.sum(WEIGHT)).first()
-        return cls(rows, labels, n_rows, n_pairs or 0)
+        sizes = rows.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
+        return cls(rows, labels, *(size or 0 for size in sizes))
 
     def with_rows(self, rows: DataFrame) -> "Examples":
         """The same pairs, with further columns or in another form."""

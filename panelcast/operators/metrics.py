@@ -45,7 +45,7 @@ def _errors_against_many_labels(
     keys = scored.rows.where(f"{WEIGHT} > 1").select(*LABEL_KEYS).distinct()
     records = ({"forecast": text(column), "value": quoted(label_of(target))} for column, target in forecasts.items())
     labels = stack_records(join_null_safe(scored.labels, keys, LABEL_KEYS, "left_semi"), records, keep=LABEL_KEYS)
-    points = materialize(
+    points = (
         guesses.unionByName(labels, allowMissingColumns=True)
         .groupBy(*group, "value", *by)
         .agg(
@@ -55,7 +55,8 @@ def _errors_against_many_labels(
             F.expr(f"sum({WEIGHT}) AS {WEIGHT}"),
         )
     )
-    below = Series.of(points, group, ["value"]).with_running_sums({"n_below": "n_labels", "below": "n_labels * value"})
+    ranked = Series.of(points, group, ["value"], longest=2 * scored.heaviest)
+    below = ranked.with_running_sums({"n_below": "n_labels", "below": "n_labels * value"})
     error = "difference + 2 * n_guesses * (n_below * value - below) AS error"
     return below.to_rows().where("n_guesses > 0").selectExpr("forecast", *by, WEIGHT, error)
 

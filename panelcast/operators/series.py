@@ -7,10 +7,13 @@ last few rows, or their totals. The results are the same either way.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
@@ -25,9 +28,15 @@ DEFAULT_SLICE_ROWS = 25_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 
+# Windows cost far more per row than the shuffled bytes suggest, so tasks are sized by rows instead.
+MIN_TASK_ROWS, USUAL_TASK_ROWS = 2_500, 500_000
+
 SLICE = "_slice"
 _HAS_NEXT = "_has_next_slice"
 
+# Spark's sort is quick while the first eight bytes of the key decide, and ids tend to share theirs.
+_SORT_HASH = "_sort_hash"
+
 
 @dataclass(frozen=True)
 class Frame:
@@ -51,6 +60,7 @@ class Series:
     rows: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
+    n_tasks: int | None = None
     shortest_slice: int | None = None
 
     @classmethod
@@ -61,13 +71,26 @@ class Series:
         who knows a bound on the length of a group passes it as ``longest``, which can save the pass.
         """
         by, order = tuple(by), tuple(name for name in order if name not in by)
-        slice_rows = _slice_rows(rows, by, order, longest)
-        if slice_rows is None:
-            return cls(rows, rows, by, order)
+        wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if not by:
+            total = rows.count() if longest is None else longest
+            wanted = min(wanted, max(total // (4 * _cores(rows)), SAMPLES_PER_SLICE))
+        elif longest is not None and longest < 2 * wanted:
+            return cls._over(rows, by, order)
+        else:
+            total, longest = _estimate_sizes(rows, by, order, min(1.0, SAMPLES_PER_SLICE / wanted))
+        slice_rows, n_tasks = max(wanted, math.ceil(total / MAX_SLICES)), _count_tasks(rows, total)
+        if by and longest < 2 * slice_rows:
+            return cls._over(rows, by, order, n_tasks)
         step = min(SAMPLES_PER_SLICE, slice_rows)
         cuts = Cuts.at(_every_nth(_sample(rows, by + order, step / slice_rows), by, order, step), by + order)
         sliced = cuts.locate(rows, SLICE).withColumn(_HAS_NEXT, cuts.agrees(F.col(SLICE), len(by)))
-        return cls(sliced, sliced, by, order, shortest_slice=step)
+        return cls._over(sliced, by, order, n_tasks, step)
+
+    @classmethod
+    def _over(cls, source: DataFrame, *layout: Any) -> "Series":
+        series = cls(source, source, *layout)
+        return replace(series, rows=series._spread(source))
 
     @property
     def is_sliced(self) -> bool:
@@ -79,7 +102,7 @@ class Series:
         return (*self.by, SLICE) if self.is_sliced else self.by
 
     def with_frames(self, frames: Mapping[str, Frame]) -> "Series":
-        """Add one column per sliding frame."""
+        """Add one column per sliding frame. Frames come before all other additions."""
         if not frames:
             return self
         columns = [
@@ -90,8 +113,9 @@ class Series:
         if not self.is_sliced:
             return replace(self, rows=self.rows.selectExpr("*", *columns))
         lead_in = self._lead_in(reach=max(-frame.start for frame in frames.values()))
-        padded = self.rows.unionByName(lead_in.withColumn("_lead_in", F.lit(True)), allowMissingColumns=True)
-        return replace(self, rows=padded.selectExpr("*", *columns).where("_lead_in IS NULL").drop("_lead_in"))
+        padded = self.source.unionByName(lead_in.withColumn("_lead_in", F.lit(True)), allowMissingColumns=True)
+        measured = self._spread(padded).selectExpr("*", *columns)
+        return replace(self, rows=measured.where("_lead_in IS NULL").drop("_lead_in"))
 
     def with_running_sums(self, terms: Mapping[str, str]) -> "Series":
         """Add, for each never-null SQL term, its sum from the start of the group through the current row."""
@@ -113,9 +137,19 @@ class Series:
         """Add each row's position in its group, counted from 1."""
         return self.with_running_sums({name: "1"})
 
+    def with_opening_flag(self, name: str) -> "Series":
+        """Add whether a row is the first of its slice, or of its group if nothing is sliced."""
+        opens = F.expr(f"row_number() OVER ({self._window}) = 1")
+        return replace(self, rows=self.rows.withColumn(name, opens))
+
+    def with_last_flag(self, name: str) -> "Series":
+        """Add whether a row is the last of its whole group."""
+        ends = f"lead(false, 1, true) OVER ({self._window})" + (f" AND NOT {_HAS_NEXT}" if self.is_sliced else "")
+        return replace(self, rows=self.rows.withColumn(name, F.expr(ends)))
+
     def to_rows(self) -> DataFrame:
         """The input rows with the added columns."""
-        return self.rows.drop(SLICE, _HAS_NEXT)
+        return self.rows.drop(SLICE, _HAS_NEXT, _SORT_HASH)
 
     def unfinished_slices(self) -> DataFrame:
         """The input rows of the slices whose group goes on in a further slice."""
@@ -125,25 +159,20 @@ class Series:
         """Attach ``results``, one row per unfinished slice, to the ``rows`` of the slice after it."""
         return join_null_safe(rows, F.broadcast(results.withColumn(SLICE, F.col(SLICE) + 1)), self.partition)
 
-    def opens_partition(self) -> Column:
-        """Whether a row is the first of its slice, or of its group if nothing is sliced."""
-        return F.expr(f"row_number() OVER ({self._window}) = 1")
-
-    def ends_group(self) -> Column:
-        """Whether a row is the last of its whole group."""
-        ends_partition = F.expr(f"lead(false, 1, true) OVER ({self._window})")
-        return ends_partition & ~F.col(_HAS_NEXT) if self.is_sliced else ends_partition
-
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay ``rows`` out slice by slice, in order. Right after a window this costs nothing."""
-        partition = [F.col(quoted(name)) for name in self.partition]
-        order = [F.asc_nulls_last(quoted(name)) for name in self.order]
-        return rows.repartition(*partition).sortWithinPartitions(*partition, *order)
+        order = (F.asc_nulls_last(quoted(name)) for name in self.order)
+        return self._spread(rows).sortWithinPartitions(_SORT_HASH, *map(quoted, self.partition), *order)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        keys = list(map(quoted, self.partition))
+        spread = rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows.repartition(*keys)
+        return spread if _SORT_HASH in rows.columns else spread.withColumn(_SORT_HASH, F.xxhash64(*keys))
 
     @property
     def _window(self) -> str:
         order = ", ".join(f"{quoted(name)} ASC NULLS LAST" for name in self.order)
-        return f"PARTITION BY {', '.join(map(quoted, self.partition))} ORDER BY {order}"
+        return f"PARTITION BY {_SORT_HASH}, {', '.join(map(quoted, self.partition))} ORDER BY {order}"
 
     def _lead_in(self, reach: int) -> DataFrame:
         """Copies of each slice's last ``reach`` rows, addressed to the slices that can look back to them."""
@@ -154,29 +183,46 @@ class Series:
         return tails.where(F.col("_from_end") <= reach).drop("_from_end").withColumn(SLICE, receivers)
 
 
-def _slice_rows(rows: DataFrame, by: tuple[str, ...], order: tuple[str, ...], longest: int | None) -> int | None:
-    """The number of rows to aim for in a slice, or None if no group is worth slicing."""
-    spark = rows.sparkSession
-    wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if not by:
-        total = rows.count() if longest is None else longest
-        per_core = max(total // spark.sparkContext.defaultParallelism, SAMPLES_PER_SLICE)
-        return max(min(wanted, per_core), math.ceil(total / MAX_SLICES))
-    if longest is not None and longest < 2 * wanted:
-        return None
-    rate = min(1.0, SAMPLES_PER_SLICE / wanted)
-    sizes = _sample(rows, by + order, rate).groupBy(*map(quoted, by)).agg((F.count("*") / rate).alias("_size"))
-    total, longest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    if total is None:
-        return None
-    slice_rows = max(wanted, math.ceil(total / MAX_SLICES))
-    return slice_rows if longest >= 2 * slice_rows else None
+def rows_at(rows: DataFrame, order: Sequence[str], weight: str, places: Sequence[int], n_rows: int) -> DataFrame:
+    """Lay the rows end to end by ``order``, each as long as its ``weight``, and find those at the given places.
+
+    Returns for each ``place`` the ``order`` columns there, and the place at which that key
+    ``starts``. The slices are weighed first, so only those that hold a place are shuffled.
+    """
+    sliced = Series.of(rows.select(*order, weight), [], order, longest=n_rows).source
+    numbers, weights = zip(*sorted(sliced.groupBy(SLICE).agg(F.sum(weight)).collect()))
+    offsets = [0, *accumulate(weights)]
+    holders = ((bisect_right(offsets, place) - 1, place) for place in places)
+    wanted = ", ".join(f"({numbers[index]}, {offsets[index]}L, {place}L)" for index, place in holders)
+    near = sliced.join(F.broadcast(rows.sparkSession.sql(f"VALUES {wanted} AS wanted({SLICE}, _offset, place)")), SLICE)
+    along = Window.partitionBy("place").orderBy(*map(F.asc_nulls_last, order))
+    ends = F.col("_offset") + F.sum(weight).over(along)
+    spans = near.withColumns({"_ends": ends, "starts": ends - F.sum(weight).over(along.rangeBetween(0, 0))})
+    return spans.where("starts <= place AND place < _ends").select("place", *order, "starts").distinct()
+
+
+def _estimate_sizes(rows: DataFrame, by: tuple[str, ...], order: tuple[str, ...], rate: float) -> tuple[float, float]:
+    """About how many rows there are in all, and in the longest group."""
+    sizes = _sample(rows, by + order, rate).groupBy(*map(quoted, by)).agg(F.expr("count(*) AS _size"))
+    total, longest = sizes.selectExpr("sum(_size)", "max(_size)").first()
+    return (total or 0) / rate, (longest or 0) / rate
+
+
+def _count_tasks(rows: DataFrame, total: float) -> int:
+    """One task per core if the rows can feed them all, and more, up to the session's setting, as they grow."""
+    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    enough = max(_cores(rows), min(allowed, math.ceil(total / USUAL_TASK_ROWS)))
+    return max(2, min(enough, math.ceil(total / MIN_TASK_ROWS)))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _sample(rows: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
     """About ``rate`` of the rows, picked by a hash of ``keys`` so that Spark can pick them at the scan."""
     resolution = 1 << 40
-    return rows.where(F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(resolution)) < math.ceil(rate * resolution))
+    return rows.where(f"pmod(xxhash64({', '.join(map(quoted, keys))}), {resolution}) < {math.ceil(rate * resolution)}")
 
 
 def _every_nth(sample: DataFrame, by: tuple[str, ...], order: tuple[str, ...], step: int) -> DataFrame:

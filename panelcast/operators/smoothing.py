@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from panelcast.functions.names import quoted
 from panelcast.operators.series import SLICE, Series
@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OPENS = "_opens_partition"
 _CARRIED = "_carried"
-_CARRIED_FIELD = StructField(_CARRIED, ArrayType(ArrayType(DoubleType())))
+_CARRIED_FIELD = StructField(_CARRIED, BinaryType())
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def with_weighted_means(series: Series, means: Mapping[str, WeightedMean]) -> Se
     """Add one column per weighted mean, each over the whole history of the row's group."""
     if not means:
         return series
-    rows = series.rows.withColumn(_OPENS, series.opens_partition())
+    rows = series.with_opening_flag(_OPENS).rows
     if series.is_sliced:
         rows = series.hand_over(rows, _states_after_slices(series, list(means.values())))
         rows = rows.selectExpr(f"* EXCEPT ({_CARRIED})", f"if({_OPENS}, {_CARRIED}, NULL) AS {_CARRIED}")
@@ -83,7 +83,7 @@ def _append_means(means: Mapping[str, WeightedMean], batches: Iterator[pa.Record
         for piece in _split(batch, np.flatnonzero(batch[_CARRIED].is_valid()) if is_sliced else []):
             restarts = np.array(piece[_OPENS])
             if is_sliced and piece[_CARRIED][0].is_valid:
-                state, restarts[0] = _State(*np.array(piece[_CARRIED][0].as_py())), False
+                state, restarts[0] = _State(*_unpack(piece[_CARRIED][0], specs)), False
             track, _, state = _smooth(_values(piece, specs), restarts, _rates(specs), state)
             piece = piece.drop_columns([_OPENS, _CARRIED] if is_sliced else [_OPENS])
             for (name, spec), line in zip(means.items(), track):
@@ -138,21 +138,22 @@ def _condense_slices(
             weight *= np.where(waiting[:, :-1], 1.0, kept[:, 1:]).prod(axis=1)
             leading += waiting[:, 1:].sum(axis=1)
         summary = np.stack([*state, first, weight, leading])
-        yield piece.select(keys).slice(0, 1).append_column(_CARRIED, pa.array([summary.tolist()]))
+        yield piece.select(keys).slice(0, 1).append_column(_CARRIED, pa.array([summary.tobytes()]))
 
 
 def _chain_slices(means: Sequence[WeightedMean], slices: pa.Table) -> pa.Table:
     """Turn the condensed slices of one group into the group's state after each of them."""
     slices = slices.sort_by(SLICE)
     state, states = _State.blank(len(means)), []
-    for own_mean, own_gap, first, weight, leading in np.array(slices[_CARRIED].to_pylist()):
+    for summary in slices[_CARRIED]:
+        own_mean, own_gap, first, weight, leading = _unpack(summary, means)
         pull = weight * _kept_share(_rates(means), state.gap + leading) * (state.mean - first)
         is_empty = np.isnan(own_mean)
         state = _State(
             np.where(is_empty, state.mean, own_mean + np.nan_to_num(pull)),
             np.where(is_empty, state.gap + leading, own_gap),
         )
-        states.append(np.stack(state).tolist())
+        states.append(np.stack(state).tobytes())
     return slices.drop_columns(_CARRIED).append_column(_CARRIED, pa.array(states))
 
 
@@ -169,5 +170,9 @@ def _values(batch: pa.RecordBatch, means: Sequence[WeightedMean]) -> np.ndarray:
     return np.stack([batch[mean.column].cast(pa.float64()).to_numpy(zero_copy_only=False) for mean in means])
 
 
+def _unpack(cell: pa.BinaryScalar, means: Sequence[WeightedMean]) -> np.ndarray:
+    return np.frombuffer(cell.as_py()).reshape(-1, len(means))
+
+
 def _split(batch: pa.RecordBatch, positions: Sequence[int]) -> list[pa.RecordBatch]:
     return [batch[start:end] for start, end in pairwise(sorted({0, *positions, len(batch)}))]

@@ -1,7 +1,7 @@
 """Form features: rolling means, rolling deviations and weighted means of each player's stats."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +94,7 @@ def latest_window_features(
 ) -> DataFrame:
     """The last row of every non-null group with its ``features``, and the group's size as ``n_rows``."""
     known = logs.where(F.col(quoted(group_col)).isNotNull())
-    series = _measure(Series.of(known, [group_col], order), features).with_position("n_rows")
-    series = replace(series, rows=series.rows.withColumn("_is_last", series.ends_group()))
+    series = _measure(Series.of(known, [group_col], order), features).with_position("n_rows").with_last_flag("_is_last")
     last_rows = _smooth(series, features).to_rows().where("_is_last")
     return last_rows.selectExpr("n_rows", *_outputs(logs, features, group_col))
 

@@ -34,8 +34,9 @@ def stream_context_join(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream-context")
     table = BatchTable(spark, f"{folder}/rows")
     context = (read_table(spark, data_dir, name) for name in ("defense_ratings", "game_schedule"))
-    drain(jobs.attach_context(replay_table(spark, data_dir, "player_stats"), *context, table), f"{folder}/checkpoint")
-    return table.read().select("row_id", "player_id", "game_id", "opp", *CONTEXT_FEATURES)
+    feed, columns = replay_table(spark, data_dir, "player_stats"), ("row_id", "player_id", "game_id", "opp")
+    drain(jobs.attach_context(feed, *context, columns + CONTEXT_FEATURES, table), f"{folder}/checkpoint")
+    return table.read()
 
 
 def stream_schedule_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # One opponent or game can hold a large share of the rows, so a skewed join is always split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import join_null_safe
 from panelcast.sources import files
 
 _BATCH = "_batch"
@@ -106,8 +107,16 @@ class KeyedTable(BatchTable):
         self.append(self._winners(rows, self.version) if self.version else rows, batch_id)
 
     def _content(self, batches: Sequence[_Batch]) -> DataFrame:
-        rows = self._scan(batches)
-        return (self._winners(rows, (*self.version, _BATCH)) if len(batches) > 1 else rows).drop(_BATCH)
+        rows = self._scan(batches[:1])
+        if len(batches) > 1:
+            # Most of the table lies in its first batch; only the keys changed since are ranked.
+            changes = self._scan(batches[1:])
+            changed = changes.select(*self.key)
+            if self.version:
+                changes = changes.unionByName(join_null_safe(rows, changed, self.key, "left_semi"))
+            untouched = join_null_safe(rows, changed, self.key, "left_anti")
+            rows = untouched.unionByName(self._winners(changes, (*self.version, _BATCH)))
+        return rows.drop(_BATCH)
 
     def _winners(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         # Spark applies a rank filter before the shuffle too, so a hot key sends one row per task.

@@ -1,11 +1,6 @@
 """The input tables: Parquet files or folders that lie side by side in one data folder."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from panelcast.functions.numbers import nan_to_null
 from panelcast.operators.normalize import normalize_logs
@@ -40,10 +35,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seasons of ``player_stats`` as normalized game logs."""
     return normalize_logs(spark.read.parquet(table_path(data_dir, "player_stats")))
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """A few rows, such as a report on models, as a table that Spark knows to be small."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.sources import files
 from panelcast.sources.tables import FEED_SCHEMAS, table_path
-from panelcast.workspace import shared_folder
+from panelcast.workspace import scratch_path
 
 REPLAY_BATCHES = 3
+MIN_FILE_ROWS = 10_000
 
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -24,8 +24,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     rows = spark.read.schema(FEED_SCHEMAS[table]).parquet(folder)
     n_files = len(rows.inputFiles())
     if n_files < batches:
-        folder, n_files = f"{files.temporary_folder(spark, shared_folder(spark))}/{table}", batches
-        rows.repartition(batches).write.parquet(folder)
+        files_per_batch = min(spark.sparkContext.defaultParallelism, rows.count() // (batches * MIN_FILE_ROWS))
+        folder, n_files = scratch_path(spark), batches * max(files_per_batch, 1)
+        rows.repartition(n_files).write.parquet(folder)
     return open_feed(spark, folder, table, n_files // batches)
 
 

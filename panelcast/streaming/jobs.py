@@ -31,11 +31,14 @@ def ingest_stats(feed: DataFrame, path: str) -> DataStreamWriter:
     return normalize_logs(feed).writeStream.format("parquet").partitionBy("season").option("path", path)
 
 
-def attach_context(feed: DataFrame, defense: DataFrame | None, games: DataFrame | None, table: BatchTable) -> DataStreamWriter:
-    """Append stat rows with their opponent and game context, and 0 for missing numbers."""
+def attach_context(
+    feed: DataFrame, defense: DataFrame | None, games: DataFrame | None, columns: Sequence[str], table: BatchTable
+) -> DataStreamWriter:
+    """Append the given ``columns`` of stat rows with their opponent and game context, and 0 for missing numbers."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(fill_numbers(add_game_context(add_defense_context(batch, defense), games)), batch_id)
+        rows = add_game_context(add_defense_context(batch, defense), games)
+        table.append(fill_numbers(rows.select(*columns)), batch_id)
 
     return normalize_logs(feed).writeStream.foreachBatch(append)
 

@@ -29,12 +29,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which lasts until the application ends.
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, whose content lasts until the application ends."""
+    return f"{files.temporary_folder(spark, shared_folder(spark))}/rows"
 
-    The table outlives any executor, and later passes read only the columns that they need.
-    """
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table. It outlives any executor, and passes over it can skip columns."""
     spark = rows.sparkSession
-    path = f"{files.temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
+    path = scratch_path(spark)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
