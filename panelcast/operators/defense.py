@@ -17,28 +17,21 @@ RANK_DECIMALS = 9
 
 def rate_defenses_by_date(plays: DataFrame) -> DataFrame:
     """Per defense and date: its pass and run plays, what they cost it, and its ranks among that date's teams."""
-    usable = plays.where(F.col("play_type").isin(*SCRIMMAGE_PLAYS)).dropna(subset=["def_team", "game_date"])
-    yards = (
-        F.expr(f"round(avg(yards_gained) FILTER (WHERE play_type = '{kind}'), {RANK_DECIMALS}) AS {kind}_yards")
-        for kind in SCRIMMAGE_PLAYS
-    )
-    ratings = materialize(
-        nan_to_null(usable)
-        .distinct()
-        .groupBy(F.col("def_team").alias("team"), "game_date")
-        .agg(
-            F.count("*").alias("n_plays"),
-            F.avg("epa").alias("def_epa_per_play"),
-            F.sum("yards_after_catch").alias("yac_total"),
-            *yards,
-        )
-    )
+    ratings = materialize(_per_defense_and_date(plays))
     ranked = ratings
     for measure in (f"{kind}_yards" for kind in SCRIMMAGE_PLAYS):
         ranked = join_null_safe(ranked, _ranks_by_date(ratings, measure), ["game_date", measure]).drop(measure)
     return ranked
 
 
+def rate_defenses_before_date(plays: DataFrame, games: int = 5) -> DataFrame:
+    """Per defense and date: its means over its previous ``games`` dates, which reveal nothing about that day's game."""
+    metrics = {"def_epa_per_play": "def_epa", "yac_total": "yac_allowed"}
+    form = [WindowFeature(stat, "mean", games, include_current=False, alias=name) for stat, name in metrics.items()]
+    ratings = _per_defense_and_date(plays).select("team", "game_date", *metrics)
+    return add_window_features(ratings, form, "team", ["game_date"]).drop(*metrics)
+
+
 def yards_allowed_form(logs: DataFrame, games: int = 5) -> DataFrame:
     """The yards that each defense allowed per game, and their means over its previous ``games`` games."""
     stats = ("rec_yards", "rush_yards")
@@ -84,6 +77,26 @@ def adjusted_defense_effects(
     return teams.withColumnRenamed("opp", "team")
 
 
+def _per_defense_and_date(plays: DataFrame) -> DataFrame:
+    """Totals over the pass and run plays, of which exact repeats count once."""
+    usable = plays.where(F.col("play_type").isin(*SCRIMMAGE_PLAYS)).dropna(subset=["def_team", "game_date"])
+    yards = (
+        F.expr(f"round(avg(yards_gained) FILTER (WHERE play_type = '{kind}'), {RANK_DECIMALS}) AS {kind}_yards")
+        for kind in SCRIMMAGE_PLAYS
+    )
+    return (
+        nan_to_null(usable)
+        .distinct()
+        .groupBy(F.col("def_team").alias("team"), "game_date")
+        .agg(
+            F.count("*").alias("n_plays"),
+            F.avg("epa").alias("def_epa_per_play"),
+            F.sum("yards_after_catch").alias("yac_total"),
+            *yards,
+        )
+    )
+
+
 def _ranks_by_date(ratings: DataFrame, measure: str) -> DataFrame:
     """The rank of every value of ``measure`` on its date: one more than the number of teams below it."""
     values = ratings.dropna(subset=[measure]).groupBy("game_date", measure).agg(F.count("*").alias("n"))

@@ -12,7 +12,12 @@ from panelcast.operators.context import (
     defense_by_opponent,
     games_by_id,
 )
-from panelcast.operators.defense import adjusted_defense_effects, rate_defenses_by_date, yards_allowed_form
+from panelcast.operators.defense import (
+    adjusted_defense_effects,
+    rate_defenses_before_date,
+    rate_defenses_by_date,
+    yards_allowed_form,
+)
 from panelcast.sources.tables import read_logs, read_table
 
 
@@ -66,6 +71,11 @@ def defense_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_defenses_by_date(read_table(spark, data_dir, "play_by_play"))
 
 
+def pregame_defense_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dated defense table that is safe to train on: each row rates a team by its five earlier dates alone."""
+    return rate_defenses_before_date(read_table(spark, data_dir, "play_by_play"))
+
+
 def opponent_allowed_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yards each defense allowed in each game, and on average in its five games before."""
     return yards_allowed_form(read_logs(spark, data_dir))

@@ -74,6 +74,11 @@ DEFENSE_BY_DATE = f"""
            if(by_run IS NULL, NULL, rank() OVER (PARTITION BY game_date ORDER BY by_run))::INT AS run_yards_rank
     FROM ratings"""
 
+DEFENSE_BEFORE_DATE = f"""
+    SELECT team, game_date, avg(def_epa_per_play) OVER earlier AS def_epa, avg(yac_total) OVER earlier AS yac_allowed
+    FROM ({DEFENSE_BY_DATE})
+    WINDOW earlier AS (PARTITION BY team ORDER BY game_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
 YARDS_ALLOWED = f"""
     SELECT *, avg(rec_yards_allowed) OVER earlier AS rec_yards_prior5,
            avg(rush_yards_allowed) OVER earlier AS rush_yards_prior5
