@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--probabilities", action="store_true", help="also give the classifiers' probabilities")
     predict.set_defaults(run=_predict)
 
-    forecast = commands.add_parser("forecast", parents=[inputs, training, scoring], help="train, then score the games to come")
+    forecast = commands.add_parser("forecast", parents=[inputs, training, scoring], help="run a season end to end")
     forecast.add_argument("--both-sides", action="store_true", help="fill each game with both teams' latest rosters")
     forecast.set_defaults(run=_forecast)
     return parser

@@ -6,36 +6,31 @@ trees and deepens all unfinished ones by a level, for all fits at once. Tasks su
 their rows, Spark shuffles those by tree, and the receiving tasks choose the splits.
 
 A tree's splits are chosen while the trees just before it are still growing. Its leaf values are
-settled afterwards, and are exactly those that boosting one tree at a time gives these splits.
+settled afterwards, and are those that boosting one tree at a time gives these splits.
 """
 
 import math
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
 from panelcast.functions.reshape import stack_records
+from panelcast.models import histograms
+from panelcast.models.histograms import BLOCK_SCHEMA, SUMS_SCHEMA, SUMS_TYPE, Wave
 from panelcast.models.targets import Fit
 from panelcast.models.trees import Tree, TreeModel, TreeSettings
-from panelcast.operators.labels import WEIGHT, label_of
-from panelcast.workspace import shared_folder
-
-# The task code travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from panelcast.operators.labels import EXAMPLE_KEY, WEIGHT, label_of
+from panelcast.workspace import checkpoint
 
 # The bin edges of a fit are picked among so many quantiles of a sample of about so many rows.
 EDGE_CANDIDATES, EDGE_SAMPLE_ROWS = 512, 5_000
 
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 2_000_000
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2_000, 2_000_000
 
 # No task merges the sums of more shards than this.
 MERGE_FAN_IN = 64
@@ -49,45 +44,29 @@ MAX_WAVE_LEAVES = 1_024
 # Trees that start together choose similar splits, so their starts are spread over at least this many passes.
 MIN_WAVES = 30
 
-_SHARD_SCHEMA = "fit INT, bins BINARY, key BINARY, weight BINARY, residual BINARY"
-_SUMS_SCHEMA = "fit INT, tree INT, sums BINARY"
-
-_Batches = Iterator[pa.RecordBatch]
-
 
 def fit_tree_models(examples: DataFrame, fits: Sequence[Fit], settings: TreeSettings) -> list[TreeModel]:
-    """Fit all ``fits`` together. Rows are sampled by their ``row_id``, so a retried task draws the same ones."""
+    """Fit all ``fits`` together. Rows are sampled by their keys, so a retried task draws the same ones."""
     if not fits:
         return []
-    shared_folder(examples.sparkSession)
-    rows = stack_records(examples, (_training_record(number, fit) for number, fit in enumerate(fits))).where("weight > 0")
     sizes, means = _sizes_and_means(examples, fits)
+    rows = stack_records(examples, map(_training_record, range(len(fits)), fits)).where("weight > 0")
+    edges = _bin_edges(rows, sizes, settings.max_bins)
     n_shards = _count_shards(sum(sizes), examples.sparkSession.sparkContext.defaultParallelism)
-    edges = _bin_edges(rows, sizes, settings.max_bins, n_shards)
-    shards = _deal(rows, sizes, n_shards).mapInArrow(partial(_bin_rows, edges, means), _SHARD_SCHEMA).checkpoint()
+    dealt = _deal(rows, sizes, n_shards)
+    shards = checkpoint(dealt.mapInArrow(partial(histograms.bin_rows, edges, means), BLOCK_SCHEMA))
 
-    ensembles = [_Ensemble(settings, np.zeros(len(own))) for own in edges]
+    ensembles = [_Ensemble(settings, np.zeros(len(fit.target.features))) for fit in fits]
     while len(ensembles[0].finished) < settings.n_trees:
+        if len(ensembles[0].unapplied) >= MAX_UNAPPLIED_TREES:
+            trees = [ensemble.hand_off() for ensemble in ensembles]
+            shards = checkpoint(shards.mapInArrow(partial(histograms.apply_trees, trees), BLOCK_SCHEMA))
         waves = [ensemble.next_wave() for ensemble in ensembles]
-        for ensemble, results in zip(ensembles, _run_pass(shards, n_shards, waves)):
+        for ensemble, results in zip(ensembles, _run_pass(shards, n_shards, waves, settings)):
             ensemble.take(results)
-        if len(ensembles[0].unapplied) >= MAX_UNAPPLIED_TREES and len(ensembles[0].finished) < settings.n_trees:
-            trees = [ensemble.hand_off() for ensemble in ensembles]
-            shards = shards.mapInArrow(partial(_apply_trees, trees), _SHARD_SCHEMA).checkpoint()
     return [ensemble.model(*parts) for ensemble, *parts in zip(ensembles, fits, means, edges)]
 
 
-def _training_record(number: int, fit: Fit) -> dict[str, str]:
-    return {
-        "fit": str(number),
-        "key": "xxhash64(row_id)",
-        "draw": f"pmod(hash(row_id), {1 << 30}) / {1 << 30}",
-        "weight": f"double(if({fit.where}, {WEIGHT}, 0))",
-        "label": quoted(label_of(fit.target.name)),
-        "inputs": f"array({', '.join(map(quoted, fit.target.features))})",
-    }
-
-
 def _sizes_and_means(examples: DataFrame, fits: Sequence[Fit]) -> tuple[list[int], list[float]]:
     def mean_label(fit: Fit) -> str:
         weight = f"if({fit.where}, {WEIGHT}, NULL)"
@@ -100,16 +79,25 @@ def _sizes_and_means(examples: DataFrame, fits: Sequence[Fit]) -> tuple[list[int
     return sizes, means
 
 
-def _bin_edges(rows: DataFrame, sizes: Sequence[int], max_bins: int, n_tasks: int) -> list[np.ndarray]:
-    """Per fit and feature, the upper edge of each bin; the last bin has none."""
-    sample = rows.where(F.col("draw") * F.lit(sizes)[F.col("fit")] < EDGE_SAMPLE_ROWS)
-    shares = ", ".join(f"{step / EDGE_CANDIDATES}D" for step in range(EDGE_CANDIDATES))
-    values = sample.selectExpr("fit", "posexplode(inputs) AS (feature, value)").repartition(n_tasks, "fit", "feature")
-    found = sorted(values.groupBy("fit", "feature").agg(F.expr(f"percentile(value, array({shares}))")).collect())
-    return [
-        np.array([_pick_edges(np.array(quantiles), max_bins) for fit, _, quantiles in found if fit == number])
-        for number in range(len(sizes))
-    ]
+def _training_record(number: int, fit: Fit) -> dict[str, str]:
+    return {
+        "fit": str(number),
+        "key": EXAMPLE_KEY,
+        "draw": f"pmod({EXAMPLE_KEY}, {1 << 40}) / {1 << 40}",
+        "weight": f"double(if({fit.where}, {WEIGHT}, 0))",
+        "label": quoted(label_of(fit.target.name)),
+        "inputs": f"array({', '.join(map(quoted, fit.target.features))})",
+    }
+
+
+def _bin_edges(rows: DataFrame, sizes: list[int], max_bins: int) -> list[np.ndarray]:
+    """Per fit and feature, the upper edge of each bin. Only the edges come from a sample; all rows are trained on."""
+    drawn = rows.where(F.col("draw") * F.lit(sizes)[F.col("fit")] < EDGE_SAMPLE_ROWS)
+    sample, edges = drawn.select("fit", "inputs").toArrow().to_pandas(), []
+    for _, own in sample.groupby("fit"):
+        quantiles = np.quantile(np.stack(own.inputs), np.arange(EDGE_CANDIDATES) / EDGE_CANDIDATES, axis=0)
+        edges.append(np.array([_pick_edges(candidates, max_bins) for candidates in quantiles.T]))
+    return edges
 
 
 def _pick_edges(quantiles: np.ndarray, max_bins: int) -> np.ndarray:
@@ -123,37 +111,30 @@ def _count_shards(n_rows: int, cores: int) -> int:
     return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)))
 
 
-def _deal(rows: DataFrame, sizes: Sequence[int], n_shards: int) -> DataFrame:
+def _deal(rows: DataFrame, sizes: list[int], n_shards: int) -> DataFrame:
     """Lay the fits end to end and cut equal shards, so that a task keeps histograms for few fits."""
     fit, starts = F.col("fit"), np.cumsum([0, *sizes]).tolist()
     place = F.lit(starts)[fit] + F.col("draw") * F.lit(sizes)[fit]
     return rows.repartitionById(n_shards, (place / sum(sizes) * n_shards).cast("int"))
 
 
-def _run_pass(shards: DataFrame, n_shards: int, waves: Sequence["_Wave"]) -> list[dict[int, np.ndarray]]:
-    """Per fit and unfinished tree: its next level or, at full depth, the sums that settle its leaves."""
-    sums, n_parts = shards.mapInArrow(partial(_measure, waves), _SUMS_SCHEMA), n_shards
+def _run_pass(
+    shards: DataFrame, n_shards: int, waves: Sequence[Wave], settings: TreeSettings
+) -> list[dict[int, np.ndarray]]:
+    """Per fit and growing tree: its next level or, at full depth, the sums that settle its leaves."""
+    sums, n_parts = shards.mapInArrow(partial(histograms.sum_residuals, waves, settings), SUMS_SCHEMA), n_shards
     while n_parts > MERGE_FAN_IN:
         n_parts = math.ceil(n_parts / MERGE_FAN_IN)
         lanes = sums.withColumn("lane", (F.spark_partition_id() / MERGE_FAN_IN).cast("int"))
-        sums = lanes.repartitionById(n_parts, "lane").mapInArrow(lambda parts: _emit(_merge(parts)), _SUMS_SCHEMA)
+        sums = lanes.repartitionById(n_parts, "lane").mapInArrow(histograms.merge_sums, SUMS_SCHEMA)
     by_tree = sums.repartition(min(n_shards, sum(len(wave.growing) for wave in waves)), "fit", "tree")
+    choose_splits = partial(histograms.choose_splits, [wave.columns for wave in waves], settings)
     results: list[dict[int, np.ndarray]] = [{} for _ in waves]
-    conclude = partial(_conclude, [wave.columns for wave in waves], waves[0].settings)
-    for fit, number, result in by_tree.mapInArrow(conclude, _SUMS_SCHEMA).collect():
-        results[fit][number] = np.frombuffer(result, np.float32).astype(float)
+    for fit, number, result in by_tree.mapInArrow(choose_splits, SUMS_SCHEMA).collect():
+        results[fit][number] = np.frombuffer(result, SUMS_TYPE).astype(float)
     return results
 
 
-class _Wave(NamedTuple):
-    """What the tasks of one pass need to know of a fit. Trees that still split have their sampled ``columns``."""
-
-    settings: TreeSettings
-    unapplied: list[Tree]
-    growing: dict[int, Tree]
-    columns: dict[int, np.ndarray]
-
-
 @dataclass
 class _Ensemble:
     """The trees of one fit while they grow."""
@@ -163,33 +144,26 @@ class _Ensemble:
     finished: list[Tree] = field(default_factory=list)
     unapplied: list[Tree] = field(default_factory=list)
     growing: dict[int, Tree] = field(default_factory=dict)
+    columns: dict[int, np.ndarray] = field(default_factory=dict)
 
-    def next_wave(self) -> _Wave:
+    def next_wave(self) -> Wave:
         """Start the trees that are due, and describe the next pass."""
-        settings = self.settings
+        settings, n_features = self.settings, len(self.gains)
         limit = min(settings.n_trees // MIN_WAVES, MAX_WAVE_LEAVES >> settings.max_depth)
         together = min(round(settings.overlap / settings.learning_rate), limit)
         due = max(together, 1) if settings.overlap or not self.growing else 0
         for number in range(len(self.finished) + len(self.growing), settings.n_trees)[:due]:
+            shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
+            self.columns[number] = np.sort(shuffled[: max(1, int(n_features * settings.column_sample))])
             self.growing[number] = Tree(np.zeros(0, int), np.zeros(0, np.uint8), np.zeros(1))
-        splitting = (number for number, tree in self.growing.items() if tree.depth < settings.max_depth)
-        return _Wave(settings, self.unapplied, self.growing, {number: self._columns(number) for number in splitting})
+        return Wave(self.unapplied, self.growing, self.columns)
 
     def take(self, results: Mapping[int, np.ndarray]) -> None:
-        """Deepen the growing trees, and settle those at full depth one after the other."""
-        corrections = np.zeros(0)
-        for number, tree in list(self.growing.items()):
-            lines = results[number].reshape(-1, len(tree.values))
-            if tree.depth < self.settings.max_depth:
-                features, cuts, values = lines[0].astype(int), lines[1].astype(np.uint8), lines[3:].T.ravel()
-                self.growing[number] = Tree(np.append(tree.features, features), np.append(tree.cuts, cuts), values)
-                np.add.at(self.gains, features, lines[2])
-                continue
-            values = _leaf_values(lines[0], lines[1] - corrections @ lines[2:], self.settings)
-            corrections = np.append(corrections, values - tree.values)
-            self.finished.append(tree._replace(values=values))
-            self.unapplied.append(self.finished[-1])
-            del self.growing[number]
+        """Take in the results of a pass."""
+        lines = {number: results[number].reshape(-1, len(tree.values)) for number, tree in self.growing.items()}
+        self._settle({number: sums for number, sums in lines.items() if number not in self.columns})
+        for number in list(self.columns):
+            self._deepen(number, lines[number])
 
     def hand_off(self) -> list[Tree]:
         """The finished trees that the stored residuals lack, on the promise that they will be applied."""
@@ -197,119 +171,24 @@ class _Ensemble:
         return trees
 
     def model(self, fit: Fit, mean: float, edges: np.ndarray) -> TreeModel:
+        """The finished trees, cutting at feature values instead of bin numbers."""
         trees = tuple(tree._replace(cuts=edges[tree.features, tree.cuts]) for tree in self.finished)
         return TreeModel(fit.target.features, mean, trees, tuple(self.gains.tolist()))
 
-    def _columns(self, number: int) -> np.ndarray:
-        shuffled = np.random.default_rng([self.settings.seed, number]).permutation(len(self.gains))
-        return np.sort(shuffled[: max(1, int(len(shuffled) * self.settings.column_sample))])
-
-
-class _Block(NamedTuple):
-    """Some rows of one fit, with a line of bin numbers per feature."""
-
-    fit: int
-    bins: np.ndarray
-    key: np.ndarray
-    weight: np.ndarray
-    residual: np.ndarray
-
-    @classmethod
-    def read(cls, batches: _Batches) -> Iterator["_Block"]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            key = np.frombuffer(row["key"], np.uint64)
-            bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(key))
-            yield cls(row["fit"], bins, key, np.frombuffer(row["weight"]), np.frombuffer(row["residual"]))
-
-    def write(self) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([self.fit], pa.int32()), *([part.tobytes()] for part in self[1:])], self._fields)
-
-    def after(self, trees: Sequence[Tree]) -> "_Block":
-        return self._replace(residual=self.residual - sum(tree.predict(self.bins) for tree in trees))
-
-
-def _bin_rows(edges: Sequence[np.ndarray], means: Sequence[float], batches: _Batches) -> _Batches:
-    for batch in batches:
-        for fit in batch["fit"].unique().to_pylist():
-            rows = batch.filter(np.asarray(batch["fit"]) == fit)
-            inputs = np.asarray(rows["inputs"].flatten()).reshape(len(rows), -1).T
-            bins = np.array(list(map(np.searchsorted, edges[fit], inputs)), np.uint8)
-            key, weight, label = (np.asarray(rows[name]) for name in ("key", "weight", "label"))
-            yield _Block(fit, bins, key, weight, label - means[fit]).write()
-
-
-def _apply_trees(trees: Sequence[Sequence[Tree]], batches: _Batches) -> _Batches:
-    return (block.after(trees[block.fit]).write() for block in _Block.read(batches))
-
-
-def _measure(waves: Sequence[_Wave], batches: _Batches) -> _Batches:
-    """Sum, for every unfinished tree, the weight and residual of its sampled rows.
-
-    A growing tree gets them per leaf, feature and bin. A tree at full depth gets them per leaf,
-    with the weight that each leaf shares with every leaf of the trees that settle before it.
-    """
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    for block in _Block.read(batches):
-        settings, unapplied, growing, columns = waves[block.fit]
-        residual, bins, settling = block.after(unapplied).residual, block.bins.astype(np.intp), []
-        for number, tree in growing.items():
-            leaves, n_leaves = tree.leaves(block.bins), len(tree.values)
-            weight = block.weight * _is_sampled(block.key, number, settings)
-            if number in columns:
-                blank = np.zeros((len(columns[number]), settings.max_bins * n_leaves * 2))
-                # Weight and residual ride in one complex number, so a single scatter adds both.
-                both, cells = weight * (1 + 1j * residual), leaves * settings.max_bins
-                for line, column in zip(totals.setdefault((block.fit, number), blank).view(complex), columns[number]):
-                    np.add.at(line, cells + bins[column], both)
-            else:
-                own = (np.bincount(leaves, amount, n_leaves) for amount in (weight, weight * residual))
-                shared = (np.bincount(earlier * n_leaves + leaves, weight, n_leaves**2) for earlier in settling)
-                totals[block.fit, number] = totals.get((block.fit, number), 0) + np.concatenate([*own, *shared])
-                settling.append(leaves)
-            residual = residual - tree.values[leaves]
-    return _emit(totals)
-
-
-def _is_sampled(keys: np.ndarray, number: int, settings: TreeSettings) -> np.ndarray:
-    multiplier = np.random.SeedSequence([settings.seed, number]).generate_state(1, np.uint64) | 1
-    return (keys * multiplier) >> 32 < int(settings.row_sample * (1 << 32))
-
-
-def _conclude(columns: Sequence[Mapping[int, np.ndarray]], settings: TreeSettings, batches: _Batches) -> _Batches:
-    totals = _merge(batches)
-    for fit, number in totals:
-        if number in columns[fit]:
-            totals[fit, number] = _best_splits(totals[fit, number], columns[fit][number], settings)
-    return _emit(totals)
-
-
-def _best_splits(histograms: np.ndarray, columns: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """Per leaf: feature, cut, gain and the two new values. A leaf with nothing to gain sends every row left."""
-    left = histograms.view(complex).reshape(len(columns), -1, settings.max_bins).swapaxes(0, 1).cumsum(axis=2)
-    sides = np.stack([left, left[..., -1:] - left]).reshape(2, len(left), -1)
-    fit = (sides.imag**2 / (sides.real + settings.leaf_penalty)).sum(axis=0)
-    unsplit, leaves = settings.max_bins - 1, np.arange(len(left))
-    gains = np.where((sides.real > 0).all(axis=0), fit - fit[:, [unsplit]], 0.0)
-    best = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), unsplit)
-    chosen, (column, cut) = sides[:, leaves, best], np.divmod(best, settings.max_bins)
-    return np.vstack([columns[column], cut, gains[leaves, best], _leaf_values(chosen.real, chosen.imag, settings)])
-
-
-def _leaf_values(weight: np.ndarray, residual: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    return settings.learning_rate * residual / (weight + settings.leaf_penalty)
-
-
-def _merge(batches: _Batches) -> dict[tuple[int, int], np.ndarray]:
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        key = row["fit"], row["tree"]
-        totals[key] = np.add(totals.get(key, 0), np.frombuffer(row["sums"], np.float32), dtype=float)
-    return totals
-
-
-def _emit(totals: Mapping[tuple[int, int], np.ndarray]) -> _Batches:
-    """Sums are added up in double precision but travel in single, which halves the shuffle."""
-    if totals:
-        fits, trees = (pa.array(part, pa.int32()) for part in zip(*totals))
-        sums = [total.astype(np.float32).tobytes() for total in totals.values()]
-        yield pa.record_batch({"fit": fits, "tree": trees, "sums": sums})
+    def _deepen(self, number: int, level: np.ndarray) -> None:
+        tree, (features, cuts, gains, left, right) = self.growing[number], level
+        features, cuts, values = features.astype(int), cuts.astype(np.uint8), np.column_stack([left, right]).ravel()
+        self.growing[number] = Tree(np.append(tree.features, features), np.append(tree.cuts, cuts), values)
+        np.add.at(self.gains, features, gains)
+        if self.growing[number].depth == self.settings.max_depth:
+            del self.columns[number]
+
+    def _settle(self, ready: Mapping[int, np.ndarray]) -> None:
+        """Fix the leaves of one tree after the other, correcting each one's residuals for the changes before it."""
+        changes = np.zeros(0)
+        for number, sums in ready.items():
+            tree, weight, residual, shared_weight = self.growing.pop(number), sums[0], sums[1], sums[2:]
+            values = histograms.leaf_values(weight, residual - changes @ shared_weight, self.settings)
+            changes = np.append(changes, values - tree.values)
+            self.finished.append(tree._replace(values=values))
+            self.unapplied.append(self.finished[-1])

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.models.boosting import fit_tree_models
-from panelcast.models.linear import fit_linear_models
+from panelcast.models.newton import fit_linear_models
 from panelcast.models.store import Model
 from panelcast.models.targets import CLASSIFICATION, POISSON, REGRESSION, Fit, Target, resolve_targets
 from panelcast.models.trees import DEFAULT_TREES, TreeSettings

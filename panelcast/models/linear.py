@@ -1,43 +1,14 @@
-"""Poisson and logistic regression on unscaled features, many models in the same passes over the data.
+"""Poisson and logistic models, which predict with a plain column expression."""
 
-Poisson models minimize the mean of ``m - y * ln(m)`` plus ``POISSON_PENALTY / 2`` times the squared
-coefficients; logistic models the summed log loss plus ``LOGISTIC_PENALTY / 2`` times them. The
-intercept is free.
-
-Each Newton step is one Spark aggregation: tasks add up loss, gradient and curvature over their
-rows, for all targets and folds at once, and Spark sums the parts. MLlib would scan the data for
-every model apart, and its logistic solver takes hundreds of passes on features this correlated.
-"""
-
-import logging
 import math
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
-from panelcast.models.targets import POISSON, Fit
-from panelcast.operators.labels import WEIGHT, label_of
-
-# The task code travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-logger = logging.getLogger(__name__)
-
-POISSON_PENALTY = 1e-4
-LOGISTIC_PENALTY = 1.0
-MAX_ITERATIONS = 500
-
-# A fit ends with the step that promises to gain less than this share of the labels' variance.
-TOLERANCE = 1e-9
+from panelcast.models.targets import POISSON
 
 
 @dataclass(frozen=True)
@@ -59,183 +30,17 @@ class LinearModel:
 
     @staticmethod
     def predict_by_fold(models: Mapping[int, "LinearModel"], rows: DataFrame, name: str) -> DataFrame:
-        """Apply to each row the model of its ``fold``, in a single expression."""
-        cases = " ".join(f"WHEN {fold} THEN {model._weights}" for fold, model in models.items())
-        return rows.withColumn(name, next(iter(models.values()))._expected_value(f"CASE fold {cases} END"))
+        """Apply to each row the model of its ``fold``, in one pass."""
+        first = next(iter(models.values()))
+        cases = " ".join(f"WHEN {fold} THEN array({', '.join(model._weights)})" for fold, model in models.items())
+        value = first._expected_value(f"get(_weights, {position})" for position in range(1 + len(first.features)))
+        return rows.withColumn("_weights", F.expr(f"CASE fold {cases} END")).withColumn(name, value).drop("_weights")
 
     @property
-    def _weights(self) -> str:
-        return "array(" + ", ".join(f"double('{weight}')" for weight in (self.intercept, *self.coefficients)) + ")"
-
-    def _expected_value(self, weights: str) -> Column:
-        # Spelled out term by term, a few models would make a method too long for the JVM to compile.
-        inputs = f"array(1D, {', '.join(map(quoted, self.features))})"
-        level = f"aggregate(zip_with({weights}, {inputs}, (w, x) -> w * x), 0D, (total, term) -> total + term)"
-        return F.expr(f"exp({level})" if self.family == POISSON else f"1 / (1 + exp(-{level}))")
-
-
-def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearModel]:
-    """Fit all ``fits`` to convergence. Fails if one has no examples, or a negative count among its labels."""
-    if not fits:
-        return []
-    wanted = [
-        (f"if({fit.where}, {WEIGHT}, 0)", quoted(label_of(fit.target.name)), "1", *map(quoted, fit.target.features))
-        for fit in fits
-    ]
-    columns = list(dict.fromkeys(column for own in wanted for column in own))
-    problems = [_Problem(fit.target.family == POISSON, list(map(columns.index, own))) for fit, own in zip(fits, wanted)]
-    numbers = examples.selectExpr(*(f"double({column}) AS c{position}" for position, column in enumerate(columns)))
-    blocks = numbers.mapInArrow(partial(_pack, [each.lines[0] for each in problems]), "block BINARY").persist()
-    try:
-        solvers = [_Newton(fit) for fit in fits]
-        for _ in range(MAX_ITERATIONS):
-            trials = {i: (problems[i], solver.trial) for i, solver in enumerate(solvers) if not solver.is_done}
-            if not trials:
-                break
-            for i, sums in _sum_over(blocks, len(columns), trials).items():
-                solvers[i].advance(sums)
-        return [solver.model() for solver in solvers]
-    finally:
-        blocks.unpersist()
-
-
-class _Problem(NamedTuple):
-    """A fit as tasks see it. ``lines`` are the places of its weight, label and inputs in a block."""
-
-    is_poisson: bool
-    lines: list[int]
-
-
-class _Sums(NamedTuple):
-    """Weighted sums over a fit's examples at some trial coefficients, without the penalty."""
-
-    weight: float
-    label: float
-    negatives: float
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-    def flatten(self) -> np.ndarray:
-        return np.concatenate([self[:4], self.gradient, self.curvature[np.triu_indices(len(self.gradient))]])
-
-    @classmethod
-    def unflatten(cls, values: np.ndarray, size: int) -> "_Sums":
-        curvature = np.zeros((size, size))
-        curvature[np.triu_indices(size)] = curvature.T[np.triu_indices(size)] = values[4 + size :]
-        return cls(*values[:4], values[4 : 4 + size], curvature)
-
-
-class _Newton:
-    """Newton's method for one fit, halving any step that does not lower the objective."""
-
-    def __init__(self, fit: Fit) -> None:
-        self.target = fit.target
-        self.trial: np.ndarray | None = None
-        self.is_done = False
-        self._best = np.zeros(1 + len(fit.target.features))
-        self._best_objective = math.inf
-
-    def advance(self, sums: _Sums) -> None:
-        """Take in the sums at ``trial`` and choose the next one."""
-        is_poisson = self.target.family == POISSON
-        penalty = np.full(len(self._best), POISSON_PENALTY * sums.weight if is_poisson else LOGISTIC_PENALTY)
-        penalty[0] = 0.0
-        if self.trial is None:
-            self._start_from_mean(sums, is_poisson)
-            self.trial = self._best if self.is_done else -_solve(sums.curvature + np.diag(penalty), sums.gradient)
-            return
-        objective = sums.loss + penalty @ self.trial**2 / 2
-        if not objective <= self._best_objective + 1e-12 * (abs(self._best_objective) + sums.weight):
-            self.trial = (self.trial + self._best) / 2
-            return
-        gradient = sums.gradient + penalty * self.trial
-        step = _solve(sums.curvature + np.diag(penalty), gradient)
-        self._best, self._best_objective, self.trial = self.trial, objective, self.trial - step
-        self.is_done = gradient @ step <= TOLERANCE * sums.curvature[0, 0]
-
-    def model(self) -> LinearModel:
-        if not self.is_done:
-            logger.warning("The fit for %s has not converged in %d iterations", self.target.name, MAX_ITERATIONS)
-        intercept, *coefficients = (self.trial if self.is_done else self._best).tolist()
-        return LinearModel(self.target.family, self.target.features, intercept, tuple(coefficients))
-
-    def _start_from_mean(self, sums: _Sums, is_poisson: bool) -> None:
-        """Check the labels, and make the model without features the one to beat."""
-        if not sums.weight:
-            raise ValueError(f"There are no training rows for {self.target.name}")
-        if sums.negatives:
-            raise ValueError(f"The count {self.target.name} has a negative label")
-        mean = sums.label / sums.weight
-        if mean == 0 or (mean == 1 and not is_poisson):
-            self._best[0], self.is_done = math.inf if mean else -math.inf, True
-            return
-        self._best[0] = level = _link(is_poisson, mean)
-        self._best_objective = sums.weight * _moments(is_poisson, level)[0] - sums.label * level
-
-
-def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Solve on a unit diagonal, so that features of very different sizes cost no precision."""
-    scale = np.sqrt(np.diag(curvature))
-    return np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
-
-
-def _sum_over(
-    blocks: DataFrame, n_lines: int, trials: Mapping[int, tuple[_Problem, np.ndarray | None]]
-) -> dict[int, _Sums]:
-    """One pass over the examples. What comes back depends on the number of fits and features alone."""
-    parts = blocks.mapInArrow(partial(_sum_blocks, n_lines, trials), "sums ARRAY<DOUBLE>")
-    cells = parts.selectExpr("posexplode(sums)").groupBy("pos").sum("col").toArrow()
-    sizes = [len(problem.lines) - 2 for problem, _ in trials.values()]
-    ends = np.cumsum([4 + size * (size + 3) // 2 for size in sizes])
-    totals = np.zeros(ends[-1])
-    totals[cells[0].to_numpy()] = cells[1].to_numpy()
-    return {i: _Sums.unflatten(part, size) for i, part, size in zip(trials, np.split(totals, ends), sizes)}
-
-
-def _pack(weight_lines: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one dense block, so that later passes need not convert it row by row.
-
-    Rows are ordered by how many fits use them, which makes each of a set of nested folds one range.
-    """
-    for batch in batches:
-        block = np.stack(batch.columns)
-        order = np.count_nonzero(block[weight_lines], axis=0).argsort(kind="stable")
-        yield pa.record_batch({"block": [block.take(order, axis=1).tobytes()]})
-
-
-def _sum_blocks(
-    n_lines: int, trials: Mapping[int, tuple[_Problem, np.ndarray | None]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    blocks = (np.frombuffer(cell.as_buffer()).reshape(n_lines, -1) for batch in batches for cell in batch["block"])
-    # A trial that overshoots may overflow; its objective is then not finite, and the step is halved.
-    with np.errstate(over="ignore", invalid="ignore"):
-        total = sum(np.concatenate([_sum_block(block, *trial).flatten() for trial in trials.values()]) for block in blocks)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"sums": [total]})
-
-
-def _sum_block(block: np.ndarray, problem: _Problem, trial: np.ndarray | None) -> _Sums:
-    """Without a ``trial``, expand around the labels themselves, which gives a close first guess."""
-    used = np.flatnonzero(block[problem.lines[0]])
-    own = block[problem.lines, used.min(initial=block.shape[1]) : used.max(initial=0) + 1]
-    weight, label, inputs = own[0], own[1], own[2:]
-    level = _link(problem.is_poisson, (np.abs(label) + 0.25) / 1.5) if trial is None else trial @ inputs
-    level[weight == 0] = 0.0
-    normalizer, mean, variance = _moments(problem.is_poisson, level)
-    gradient = inputs @ (weight * (mean - label - (variance * level if trial is None else 0.0)))
-    loss = weight @ (normalizer - label * level)
-    inputs *= np.sqrt(weight * variance)
-    return _Sums(weight.sum(), weight @ label, weight @ (label < 0), loss, gradient, inputs @ inputs.T)
-
-
-def _link(is_poisson: bool, mean: np.ndarray) -> np.ndarray:
-    return np.log(mean if is_poisson else mean / (1.0 - mean))
-
+    def _weights(self) -> list[str]:
+        return [f"double('{weight}')" for weight in (self.intercept, *self.coefficients)]
 
-def _moments(is_poisson: bool, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The label-free part of the loss at a linear ``level``, and its two derivatives: mean and variance."""
-    if is_poisson:
-        return (np.exp(level),) * 3
-    normalizer = np.logaddexp(0.0, level)
-    return normalizer, np.exp(level - normalizer), np.exp(level - 2 * normalizer)
+    def _expected_value(self, weights: Iterable[str]) -> Column:
+        inputs = ("1D", *map(quoted, self.features))
+        level = " + ".join(f"{weight} * {value}" for weight, value in zip(weights, inputs, strict=True))
+        return F.expr(f"exp({level})" if self.family == POISSON else f"1 / (1 + exp(-({level})))")

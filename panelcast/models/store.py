@@ -87,7 +87,8 @@ class ModelStore:
             model = TreeModel(**{**model, "trees": tuple(Tree(*map(np.array, tree)) for tree in model["trees"])})
         else:
             model = LinearModel(**model)
-        return TrainedModel(**{**stored, "model": model, "settings": FeatureSettings(**stored["settings"]), "path": path})
+        stored.update(model=model, settings=FeatureSettings(**stored["settings"]), path=path)
+        return TrainedModel(**stored)
 
 
 def _with_tuples(record: dict) -> dict:

@@ -35,15 +35,11 @@ class Target:
     features: tuple[str, ...] | None = None
 
 
-def as_target(target: str | Target) -> Target:
-    """Take a bare name for a target with all defaults."""
-    return Target(target) if isinstance(target, str) else target
-
-
 def resolve_targets(targets: Iterable[str | Target], default_features: Sequence[str]) -> list[Target]:
     """Targets with their family and features filled in."""
     resolved = []
-    for target in map(as_target, targets):
+    for given in targets:
+        target = Target(given) if isinstance(given, str) else given
         family = target.family or family_for(target.name)
         if family not in FAMILIES:
             raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILIES)}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import GAME_ORDER, WINDOW_STATS, quoted
+from panelcast.functions.numbers import fill_numbers
 from panelcast.functions.reshape import small_table, stack_records, text
 from panelcast.operators.windows import DEFAULT_WIDTHS, add_window_features, window_features
 
@@ -45,11 +46,8 @@ def measure_leakage(logs: DataFrame, targets: Sequence[str], widths: Sequence[in
     """How strongly each target correlates with its own form features, with and without the game itself in them."""
     features = window_features(widths=widths, stats=targets)
     pregame = [replace(feature, include_current=False, alias=f"pregame_{feature.name}") for feature in features]
-    form = add_window_features(logs.select("player_id", *GAME_ORDER, *targets), features + pregame)
-    records = [
-        {"label": f"coalesce({own.stat}, 0D)", "with_game": f"coalesce({own.name}, 0D)", "pregame": f"coalesce({pre.name}, 0D)"}
-        for own, pre in zip(features, pregame)
-    ]
+    form = fill_numbers(add_window_features(logs.select("player_id", *GAME_ORDER, *targets), features + pregame))
+    records = [{"label": own.stat, "with_game": own.name, "pregame": pre.name} for own, pre in zip(features, pregame)]
     correlations = [
         f"try_divide(covar_samp(label, {side}), {_spread('label')} * {_spread(side)}) AS corr_{side}"
         for side in ("with_game", "pregame")

@@ -74,7 +74,8 @@ def assign_folds(examples: Examples, n_folds: int = DEFAULT_FOLDS) -> Examples:
     pairs = examples.expand(broadcast_if_small(join_null_safe(examples.rows, divided.distinct(), GAME_ORDER, "inner")))
     # Context matches can repeat a feature row with other values; their hash puts the copies in a fixed order.
     pairs = pairs.withColumn("_copy", F.xxhash64(*map(quoted, pairs.columns)))
-    numbered = Series.of(pairs, ["starts"], ["label_row_id", "_copy"], examples.heaviest).with_position("_nth").to_rows()
+    series = Series.of(pairs, ["starts"], ["label_row_id", "_copy"], longest=examples.heaviest)
+    numbered = series.with_position("_nth").to_rows()
     placed = numbered.withColumn("fold", layout.fold_at("starts + _nth - 1")).selectExpr(*map(quoted, rows.columns))
     return examples.with_rows(join_null_safe(rows, divided, GAME_ORDER, "left_anti").unionByName(materialize(placed)))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
@@ -65,16 +65,21 @@ def join_many_to_many(
     output of a repeated key. So each crowded key of ``right`` is dealt over several salts, and the
     left rows of that key visit all of them.
     """
-    crowded = (
-        right.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / matches_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
-    if crowded.isEmpty():
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / matches_per_salt).alias("_salts"))
+    if sizes.where("_salts > 1").isEmpty():
         return join_null_safe(left, right, keys, "inner")
-    crowded = broadcast_if_small(crowded)
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = join_null_safe(right, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
-    visitors = join_null_safe(left, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = join_null_safe(visitors.drop("_salts"), dealt.drop("_salts").hint("merge"), [*keys, "_salt"], "inner")
-    return joined.drop("_salt")
+    crowded = broadcast_if_small(sizes.where("_salts > 1"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        rows = join_null_safe(rows, crowded, keys, "inner").withColumn("_salt", salt)
+        return rows.withColumn("_salt", F.struct(*keys, "_salt")).drop("_salts").repartition(_n_tasks(rows), "_salt")
+
+    visitors = salted(left, F.expr("explode(sequence(0, _salts - 1))"))
+    dealt = salted(right, F.pmod(F.xxhash64(*map(quoted, right.columns)), "_salts")).drop(*keys)
+    ordinary = join_null_safe(left, join_null_safe(right, crowded, keys, "left_anti"), keys, "inner")
+    return ordinary.unionByName(visitors.join(dealt.hint("merge"), "_salt").drop("_salt"))
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

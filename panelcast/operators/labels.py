@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 LABEL_KEYS = ("player_id", "game_date")
 WEIGHT = "n_pairs"
 
+# A hash that tells examples apart, by which they are sampled and dealt to tasks.
+EXAMPLE_KEY = "example_key"
+
 
 def label_of(target: str) -> str:
     """The name of the column that holds the label of ``target``."""
@@ -84,7 +87,7 @@ class Examples:
             return (F.when(lowest < 0, lowest).otherwise(mean) if name in checked else mean).alias(name)
 
         per_key = labels.groupBy(*LABEL_KEYS).agg(F.count("*").alias(WEIGHT), *map(condensed, _label_columns(labels)))
-        rows = materialize(join_null_safe(features, per_key, LABEL_KEYS))
+        rows = materialize(join_null_safe(features, per_key, LABEL_KEYS).withColumn(EXAMPLE_KEY, F.xxhash64("row_id")))
         sizes = rows.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
         return cls(rows, labels, *(size or 0 for size in sizes))
 
@@ -95,7 +98,8 @@ class Examples:
     def expand(self, rows: DataFrame) -> DataFrame:
         """The single pairs that a few of the rows stand for, each with its ``label_row_id``."""
         unlabelled = rows.drop(*_label_columns(self.labels)).withColumn(WEIGHT, F.lit(1).cast("long"))
-        return join_null_safe(unlabelled, self.labels, LABEL_KEYS, "inner")
+        pairs = join_null_safe(unlabelled, self.labels, LABEL_KEYS, "inner")
+        return pairs.withColumn(EXAMPLE_KEY, F.xxhash64("row_id", "label_row_id"))
 
 
 def _label_columns(labels: DataFrame) -> list[str]:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.names import GAME_ORDER, SLATE_COLUMNS, STATS
 from panelcast.operators.cuts import sort_key
 from panelcast.operators.features import build_feature_table
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import broadcast_if_small, join_null_safe
 from panelcast.operators.normalize import normalize_logs, split_invalid_dates
 from panelcast.sources.stored import BatchTable, KeyedTable
-from panelcast.workspace import materialize
 
 LINE_KEYS = ("player_id", "game_id")
 
@@ -69,9 +68,10 @@ def refresh_features(table: KeyedTable, history: DataFrame, arrivals: DataFrame,
     history, arrivals = normalize_logs(history), normalize_logs(arrivals)
     place = sort_key(GAME_ORDER)
     earliest = arrivals.where("player_id IS NOT NULL").groupBy("player_id").agg(F.min(place).alias("_earliest"))
-    touched = join_null_safe(history, earliest, ["player_id"], "inner").join(arrivals, "row_id", "left_anti")
-    status = F.when(place > F.col("_earliest"), "revised").otherwise("kept")
-    rows = touched.withColumn("status", status).drop("_earliest").unionByName(arrivals.withColumn("status", F.lit("new")))
-    features = build_feature_table(materialize(rows), feature_cols=feature_cols, keep=("row_id", "status")).rows
+    touched = join_null_safe(history, broadcast_if_small(earliest), ["player_id"], "inner")
+    touched = touched.join(arrivals, "row_id", "left_anti")
+    old = touched.withColumn("status", F.when(place > F.col("_earliest"), "revised").otherwise("kept"))
+    rows = old.drop("_earliest").unionByName(arrivals.withColumn("status", F.lit("new")))
+    features = build_feature_table(rows, feature_cols=feature_cols, keep=("row_id", "status")).rows
     columns = [name for name in features.columns if name != "status"]
     table.upsert(features.where("status <> 'kept'").select(*columns, "status"))

@@ -10,6 +10,7 @@ from panelcast.functions.reshape import stack_records, text
 from panelcast.operators.folds import QUANTILE_ACCURACY
 from panelcast.operators.labels import LABEL_KEYS, find_target
 from panelcast.operators.normalize import normalize_logs
+from panelcast.workspace import materialize
 
 COUNT_STATS = ("targets", "receptions", "carries", "rec_tds")
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -20,19 +21,16 @@ SKETCH_SIZE_LOG2 = 14
 
 def count_faults(logs: DataFrame) -> DataFrame:
     """Per season, the rows with missing keys, shared label keys, missing stats and negative counts."""
-    faults = {
-        "n_no_player": "player_id IS NULL",
-        "n_no_game": "game_id IS NULL",
-        "n_no_date": "game_date IS NULL",
-        "n_missing_stat": " OR ".join(f"{stat} IS NULL" for stat in WINDOW_STATS),
-        "n_negative_count": " OR ".join(f"{stat} < 0" for stat in COUNT_STATS),
+    counts = {
+        "n_rows": "count(*)",
+        "n_no_player": "count_if(player_id IS NULL)",
+        "n_no_game": "count_if(game_id IS NULL)",
+        "n_no_date": "count_if(game_date IS NULL)",
+        "n_shared_label_key": "if(count(*) > 1, count(*), 0)",
+        "n_missing_stat": f"count_if({' OR '.join(f'{stat} IS NULL' for stat in WINDOW_STATS)})",
+        "n_negative_count": f"count_if(least({', '.join(COUNT_STATS)}) < 0)",
     }
-    per_key = logs.groupBy("season", *LABEL_KEYS).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("if(count(*) > 1, count(*), 0) AS n_shared_label_key"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in faults.items()),
-    )
-    counts = ("n_rows", "n_no_player", "n_no_game", "n_no_date", "n_shared_label_key", "n_missing_stat", "n_negative_count")
+    per_key = logs.groupBy("season", *LABEL_KEYS).agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     return per_key.groupBy("season").agg(*(F.sum(name).alias(name) for name in counts))
 
 
@@ -73,13 +71,11 @@ def panel_size(logs: DataFrame) -> DataFrame:
     """
     counted = {"n_players": "player_id", "n_games": "game_id", "n_teams": "team"}
     # The sketch would skip empty text, so it is given hashes.
-    sketches = logs.groupBy("season").agg(
-        F.count("*").alias("n_rows"),
-        *(
-            F.expr(f"theta_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_SIZE_LOG2}) AS {name}")
-            for name, column in counted.items()
-        ),
+    sketched = (
+        F.expr(f"theta_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_SIZE_LOG2}) AS {name}")
+        for name, column in counted.items()
     )
+    sketches = materialize(logs.groupBy("season").agg(F.count("*").alias("n_rows"), *sketched))
     overall = sketches.agg(
         F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
         *(F.expr(f"theta_union_agg({name}, {SKETCH_SIZE_LOG2}) AS {name}") for name in counted),

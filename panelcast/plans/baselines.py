@@ -72,7 +72,8 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how well the snap share of the previous five games ranks starters above other players, per season."""
     share = trailing_forecast("snap_pct", games=5)
     rows = add_window_features(read_logs(spark, data_dir), [share])
-    return metrics.approximate_area_under_curve(rows, f"coalesce({share.name}, 0D)", f"int({STARTER} <=> 1)", ["season"])
+    score, label = f"coalesce({share.name}, 0D)", f"int({STARTER} <=> 1)"
+    return metrics.approximate_area_under_curve(rows, score, label, by=["season"])
 
 
 def _folded_baselines(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> Examples:

@@ -30,7 +30,8 @@ DELIVERED_FORECASTS = f"""
 FIRST_FORECASTS = f"""
     SELECT slate_id, player_id, player_name, game_id, game_date, greatest(average, 0) AS pred_rec_yards
     FROM next_games
-    LEFT JOIN (SELECT player_id, avg(rec_yards) AS average FROM {LOGS} WHERE season = 2023 GROUP BY ALL) USING (player_id)
+    LEFT JOIN (SELECT player_id, avg(rec_yards) AS average FROM {LOGS} WHERE season = 2023 GROUP BY ALL)
+        USING (player_id)
     ORDER BY player_id NULLS LAST, game_date NULLS LAST, slate_id LIMIT 5"""
 
 FOLD_ERRORS = " UNION ALL ".join(

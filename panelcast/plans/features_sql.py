@@ -18,7 +18,8 @@ from panelcast.plans.shared_sql import (
 DEFAULT_FEATURES = f"SELECT row_id, {form_columns()}, {NO_CONTEXT}, {FEATURE_KEYS} FROM {FORM} f"
 
 FEATURES_WITH_CONTEXT = f"""
-    SELECT row_id, {form_columns()}, {FULL_CONTEXT}, {FEATURE_KEYS} FROM {FORM} f {JOIN_DATED_DEFENSE} {JOIN_SCHEDULE}"""
+    SELECT row_id, {form_columns()}, {FULL_CONTEXT}, {FEATURE_KEYS}
+    FROM {FORM} f {JOIN_DATED_DEFENSE} {JOIN_SCHEDULE}"""
 
 PREGAME_FEATURES = f"SELECT row_id, {form_columns('pre_')}, {FEATURE_KEYS} FROM {FORM} f"
 

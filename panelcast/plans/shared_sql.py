@@ -91,11 +91,13 @@ LOGS = f"""(
 FORM = with_form(LOGS)
 
 SCOUT_DATES = r"""(
-    SELECT *, CASE WHEN coalesce(bare, '') = '' THEN 'missing' WHEN parsed IS NULL THEN 'invalid' ELSE 'ok' END AS status
+    SELECT *,
+           CASE WHEN coalesce(bare, '') = '' THEN 'missing' WHEN parsed IS NULL THEN 'invalid' ELSE 'ok' END AS status
     FROM (
         SELECT *, trim(game_date, ' ') AS bare,
                try_strptime(bare, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y']) AS guess,
-               regexp_full_match(bare, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?|\d\d/\d\d/\d{4}') AS shaped,
+               regexp_full_match(bare, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?|\d\d/\d\d/\d{4}')
+                   AS shaped,
                CASE WHEN shaped AND year(guess) BETWEEN 1678 AND 2261 THEN guess END AS parsed
         FROM scout_stats))"""
 

@@ -16,7 +16,8 @@ from panelcast.plans.shared_sql import (
 UPCOMING_GAMES = """
     WITH games AS (
         SELECT season, game_id, game_date, home_team, away_team,
-               coalesce(game_date > (SELECT max(game_date) FROM player_stats s WHERE s.season = g.season), false) AS ahead
+               coalesce(game_date > (SELECT max(game_date) FROM player_stats s WHERE s.season = g.season), false)
+                   AS ahead
         FROM game_schedule g)
     SELECT * EXCLUDE (ahead), if(ahead, 'future', 'fallback') AS reason FROM games
     WINDOW same_season AS (PARTITION BY season)
@@ -53,7 +54,8 @@ PLAYS_SLATE_WITHOUT_DRAWN_NAMES = _slate_without_drawn_names("play_by_play", 202
 TWO_SIDED_SLATE = """
     WITH stats AS (FROM player_stats WHERE season = 2023),
     latest AS (FROM stats QUALIFY game_date = max(game_date) OVER (PARTITION BY team)),
-    rosters AS (FROM latest WHERE player_id IS NOT NULL QUALIFY row_id = max(row_id) OVER (PARTITION BY team, player_id)),
+    rosters AS (
+        FROM latest WHERE player_id IS NOT NULL QUALIFY row_id = max(row_id) OVER (PARTITION BY team, player_id)),
     games AS (FROM game_schedule WHERE season = 2023 AND game_date > (SELECT max(game_date) FROM stats)),
     sides AS (
         SELECT game_id, game_date, home_team AS team, away_team AS opp, 'home' AS side FROM games

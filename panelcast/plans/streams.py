@@ -73,6 +73,6 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, season: int = SEAS
     earlier = read_logs(spark, data_dir).where(F.col("season") < season)
     forecasts = materialize(player_averages(earlier, "receptions", "forecast"))
     results = replay_table(spark, data_dir, "player_stats").where(F.col("season") == season)
-    weekly = KeyedTable(spark, f"{folder}/weekly", ["week_start"])
+    weekly = BatchTable(spark, f"{folder}/weekly")
     drain(jobs.track_forecast_error(results, forecasts, "receptions", weekly), f"{folder}/checkpoint")
     return weekly.read()

@@ -15,6 +15,7 @@ from panelcast.operators.joins import join_null_safe
 from panelcast.sources import files
 
 _BATCH = "_batch"
+_PART, _WHOLE = "part", "whole"
 
 
 class _Batch(NamedTuple):
@@ -25,13 +26,14 @@ class _Batch(NamedTuple):
     @classmethod
     def named(cls, folder: str) -> "_Batch":
         number, kind, _ = folder.split("-")
-        return cls(int(number), kind == "whole", folder)
+        return cls(int(number), kind == _WHOLE, folder)
 
 
 class BatchTable:
     """A table that grows by appends, with one writer at a time.
 
-    Whenever more than ``max_batches`` batches have piled up, they are compacted into one.
+    A stream passes its ``batch_id``, and a batch that is already stored is then skipped; such a table
+    belongs to that stream's checkpoint. More than ``max_batches`` batches are compacted into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_batches: int = 200) -> None:
@@ -48,21 +50,20 @@ class BatchTable:
         return self._content(self._live_batches())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. Given a stream's rising ``batch_id``, a batch that is already stored is skipped."""
-        batches = self._live_batches()
-        following = batches[-1].number + 1 if batches else 0
-        number = following if batch_id is None else batch_id
-        if number < following:
-            return
-        self._commit(rows, number, "part")
-        if len(batches) >= self.max_batches:
+        """Add ``rows``."""
+        self._commit_once(rows, batch_id, _PART)
+        if len(self._live_batches()) > self.max_batches:
             self.compact()
 
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows``, which may be derived from the table itself, its whole content."""
+        self._commit_once(rows, batch_id, _WHOLE)
+
     def compact(self) -> None:
         """Store the table's content as a single batch, which supersedes all earlier ones."""
         batches = self._live_batches()
         if len(batches) > 1:
-            self._commit(self._content(batches), batches[-1].number, "whole")
+            self._commit(self._content(batches), batches[-1].number, _WHOLE)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished batches, which the table's owner may remove while no job is running."""
@@ -77,6 +78,11 @@ class BatchTable:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
         return self.spark.read.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
 
+    def _commit_once(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
+        following = max((batch.number + 1 for batch in self._live_batches()), default=0)
+        if batch_id is None or batch_id >= following:
+            self._commit(rows, following if batch_id is None else batch_id, kind)
+
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.withColumn(_BATCH, F.lit(number).cast("long")).write.parquet(f"{self.path}/{folder}")

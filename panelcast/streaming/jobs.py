@@ -106,24 +106,22 @@ def score_arrivals(
     return slate.writeStream.foreachBatch(append)
 
 
-def track_forecast_error(feed: DataFrame, forecasts: DataFrame, stat: str, weekly: KeyedTable) -> DataStreamWriter:
-    """Keep, per Monday-to-Sunday week, the ``mae`` and ``bias`` of each player's fixed ``forecast`` of ``stat``."""
-    errors = (
-        normalize_logs(feed)
-        .where("game_date IS NOT NULL")
-        .join(forecasts, "player_id")
-        .selectExpr("trunc(date(game_date), 'week') AS week_start", f"forecast - coalesce({stat}, 0D) AS error")
-    )
-    figures = errors.groupBy("week_start").agg(
-        F.count("*").alias("n_rows"), F.avg(F.abs("error")).alias("mae"), F.avg("error").alias("bias")
-    )
-
-    def update(weeks: DataFrame, batch_id: int) -> None:
-        # Counting runs the aggregation, which must commit its state even if the batch is already stored.
-        weeks.persist().count()
-        try:
-            weekly.upsert(weeks, batch_id)
-        finally:
-            weeks.unpersist()
-
-    return figures.writeStream.outputMode("update").foreachBatch(update)
+def track_forecast_error(feed: DataFrame, forecasts: DataFrame, stat: str, weekly: BatchTable) -> DataStreamWriter:
+    """Keep, per Monday-to-Sunday week, the ``mae`` and ``bias`` of each player's fixed ``forecast`` of ``stat``.
+
+    The join runs inside the batch because a stateful stream has no adaptive execution to split a
+    hot player. Each batch is then folded into the stored figures.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        error = f"forecast - coalesce({stat}, 0D)"
+        figures = join_null_safe(batch, forecasts, ["player_id"], "inner").selectExpr(
+            "trunc(date(game_date), 'week') AS week_start", "1L AS n_rows", f"abs({error}) AS mae", f"{error} AS bias"
+        )
+        if weekly.exists():
+            figures = figures.unionByName(weekly.read())
+        means = (F.expr(f"sum(n_rows * {name}) / sum(n_rows) AS {name}") for name in ("mae", "bias"))
+        weekly.replace(figures.groupBy("week_start").agg(F.sum("n_rows").alias("n_rows"), *means), batch_id)
+
+    results = normalize_logs(feed).select("player_id", "game_date", stat)
+    return results.dropna(subset=["player_id", "game_date"]).writeStream.foreachBatch(update)

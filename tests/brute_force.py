@@ -25,7 +25,9 @@ def feature_names(features: pd.DataFrame) -> list[str]:
     return [name for name in features.select_dtypes("float64") if name not in (*LABELS, "week_no", "source_id")]
 
 
-def training_pairs(data_dir: str, features: str = features_sql.DEFAULT_FEATURES, one_season: bool = False) -> pd.DataFrame:
+def training_pairs(
+    data_dir: str, features: str = features_sql.DEFAULT_FEATURES, one_season: bool = False
+) -> pd.DataFrame:
     """Every feature row with the labels of every row of its player and date, in the order of the folds."""
     restricted = in_season if one_season else str
     logs = table(data_dir, restricted(f"FROM {LOGS}"))
@@ -37,7 +39,8 @@ def training_pairs(data_dir: str, features: str = features_sql.DEFAULT_FEATURES,
 
 def folds(pairs: pd.DataFrame, n_folds: int = 5) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
     size = len(pairs) // (n_folds + 1)
-    return [(pairs[:start], pairs[start : start + size]) for start in range(len(pairs) - n_folds * size, len(pairs), size)]
+    starts = range(len(pairs) - n_folds * size, len(pairs), size)
+    return [(pairs[:start], pairs[start : start + size]) for start in starts]
 
 
 class Optimum:

@@ -97,7 +97,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order, with doubles equal to within 1e-9."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name, ours, theirs in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(ours.type):

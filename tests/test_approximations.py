@@ -17,7 +17,8 @@ def assert_is_quantile(value, share, population):
 
 
 def test_stat_quantiles(spark, data_dir):
-    statement = f"SELECT season, pos, name, list(value) AS seen FROM (UNPIVOT {LOGS} ON {listed(WINDOW_STATS)}) GROUP BY ALL"
+    statement = f"""SELECT season, pos, name, list(value) AS seen
+                    FROM (UNPIVOT {LOGS} ON {listed(WINDOW_STATS)}) GROUP BY ALL"""
     groups = {(row["season"], row["pos"], row["name"]): row["seen"] for row in run_sql(data_dir, statement).to_pylist()}
     result = reports.approx_stat_quantiles(spark, data_dir).collect()
     assert {row[:3]: row.n_values for row in result} == {key: len(seen) for key, seen in groups.items()}
@@ -51,10 +52,10 @@ def test_panel_size(spark, data_dir):
 
 
 def test_large_panel_estimates_ignore_order_and_repeats(spark):
-    logs = spark.range(300_000).selectExpr("int(id % 2) AS season", "string(id) AS player_id", "'' AS game_id", "'T' AS team")
-    first, second, third = (
-        set(panel_size(rows).drop("n_rows").collect()) for rows in (logs, logs.union(logs).repartition(5), logs.coalesce(1))
-    )
+    columns = ("int(id % 2) AS season", "string(id) AS player_id", "'' AS game_id", "'T' AS team")
+    logs = spark.range(300_000).selectExpr(*columns)
+    layouts = (logs, logs.union(logs).repartition(5), logs.coalesce(1))
+    first, second, third = (set(panel_size(rows).drop("n_rows").collect()) for rows in layouts)
     assert first == second == third
     for row in first:
         assert row[1:] == (pytest.approx(300_000 if row.season is None else 150_000, rel=0.05), 1, 1)

@@ -23,7 +23,7 @@ def planted_rows(size: int, seed: int) -> pd.DataFrame:
     a, b, c = chance.integers(0, 8, (3, size)).astype(float)
     label = 3 * a + 10 * (b > 4) * c / 7 - (c - 3) ** 2 + chance.normal(0, 3, size)
     columns = {"a": a, "b": b, "c": c, "constant": 1.0, "label_y": label, "n_pairs": chance.integers(1, 4, size)}
-    return pd.DataFrame(columns).rename_axis("row_id").reset_index()
+    return pd.DataFrame({"row_id": range(size), **columns, "example_key": chance.integers(1 << 63, size=size)})
 
 
 ROWS, HELD_OUT = planted_rows(1500, 1), planted_rows(3000, 2)
@@ -40,8 +40,8 @@ def plain_tree(rows: pd.DataFrame, others: pd.DataFrame, depth: int) -> pd.Serie
         return pd.Series(weighted.sum() / (weight.sum() + 1), others.index)
     splits = [("a", 7), *((name, cut) for name in "abc" for cut in range(7))]
     name, cut = max(splits, key=lambda split: explained(rows[split[0]].to_numpy() <= split[1]))
-    sides = (plain_tree(rows[(rows[name] > cut) == side], others[(others[name] > cut) == side], depth - 1) for side in (0, 1))
-    return pd.concat(sides)
+    sides = (f"{name} <= {cut}", f"{name} > {cut}")
+    return pd.concat(plain_tree(rows.query(side), others.query(side), depth - 1) for side in sides)
 
 
 def plain_boosting(settings: TreeSettings) -> np.ndarray:
@@ -49,7 +49,8 @@ def plain_boosting(settings: TreeSettings) -> np.ndarray:
     both = pd.concat([ROWS, HELD_OUT], ignore_index=True)
     guess = pd.Series(np.average(ROWS.label_y, weights=ROWS.n_pairs), both.index)
     for _ in range(settings.n_trees):
-        guess += settings.learning_rate * plain_tree(ROWS.assign(residual=ROWS.label_y - guess), both, settings.max_depth)
+        rows = ROWS.assign(residual=ROWS.label_y - guess)
+        guess += settings.learning_rate * plain_tree(rows, both, settings.max_depth)
     return guess.to_numpy()[len(ROWS) :]
 
 
@@ -76,7 +77,8 @@ def test_overlap_keeps_exact_leaves_and_the_accuracy(spark):
         means = np.bincount(leaves, ROWS.n_pairs * residual, 8) / (np.bincount(leaves, ROWS.n_pairs, 8) + 1)
         assert_allclose(tree.values, UNSAMPLED.learning_rate * means, atol=1e-5)
         residual -= tree.values[leaves]
-    ours, textbook = (np.abs(guess - HELD_OUT.label_y).mean() for guess in (held_out_guesses(spark, model), plain_boosting(UNSAMPLED)))
+    guesses = held_out_guesses(spark, model), plain_boosting(UNSAMPLED)
+    ours, textbook = (np.abs(guess - HELD_OUT.label_y).mean() for guess in guesses)
     assert ours < 1.05 * textbook
     assert max(model.importances(), key=model.importances().get) == "a" and model.importances()["constant"] == 0
 

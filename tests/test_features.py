@@ -86,7 +86,8 @@ def test_two_defense_columns_for_one_metric_are_refused(spark):
 
 
 def test_plays_replace_only_an_absent_pace_column(spark):
-    logs, games = game_logs(spark, x=[1]), small_table(spark, [("g1", None, 120)], "game_id STRING, pace INT, plays INT")
+    logs = game_logs(spark, x=[1])
+    games = small_table(spark, [("g1", None, 120)], "game_id STRING, pace INT, plays INT")
     assert add_game_context(logs, games).first().pace is None
     assert add_game_context(logs, games.drop("pace")).first().pace == 120
 

@@ -44,8 +44,9 @@ def test_a_block_can_start_among_the_copies_of_one_feature_row(spark):
 
 def test_ten_billion_pairs_are_folded_and_measured_exactly(spark):
     size = 100_000
-    logs = spark.range(size).selectExpr("id AS row_id", "'p' AS player_id", "'2023-10-01' AS game_date", "double(id) AS y")
-    folded = assign_folds(examples_of(logs.withColumn("game_date", logs.game_date.cast("timestamp_ntz")), "y"), 2)
+    key = ("'p' AS player_id", "TIMESTAMP_NTZ '2023-10-01' AS game_date")
+    logs = spark.range(size).selectExpr("id AS row_id", *key, "double(id) AS y")
+    folded = assign_folds(examples_of(logs, "y"), 2)
     overall = mean_absolute_errors(folded, {"y": "y"}).first()
     assert (overall.n_pairs, overall.mae) == (size**2, pytest.approx((size**2 - 1) / (3 * size)))
     assert values(folded.rows.groupBy("fold").sum("n_pairs"), "sum(n_pairs)", "fold")[1:] == [size**2 // 3] * 2

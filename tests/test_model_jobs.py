@@ -61,7 +61,8 @@ def test_walk_forward_retrains_for_every_week(spark, messy_dir):
     pairs, expected = training_pairs(messy_dir, features_sql.PREGAME_FEATURES), []
     for week, test in pairs[pairs.season == 2023].groupby("week_no"):
         training = pairs[(pairs.season < 2023) | (pairs.week_no < week)]
-        errors = poisson_error(training, test, "receptions"), (test.receptions - test.receptions_roll3_mean).abs().mean()
+        baseline = (test.receptions - test.receptions_roll3_mean).abs().mean()
+        errors = poisson_error(training, test, "receptions"), baseline
         expected.append((week, len(training), len(test), *map(pytest.approx, errors)))
     assert sorted(map(tuple, modelling.walk_forward_backtest(spark, messy_dir).collect())) == expected
 

@@ -107,7 +107,8 @@ def test_the_command_line_trains_predicts_and_forecasts(spark, small_dir, tmp_pa
 
     inputs = ["--data", small_dir, "--season", "2023", "--models", f"{tmp_path}/models"]
     output = ["--output", f"{tmp_path}/out", "--next-only", "--slate-only"]
-    pd.read_parquet(f"{small_dir}/next_games.parquet").drop(columns="slate_id").to_csv(tmp_path / "slate.csv", index=False)
+    slate = pd.read_parquet(f"{small_dir}/next_games.parquet")
+    slate.drop(columns="slate_id").to_csv(tmp_path / "slate.csv", index=False)
 
     main(["train", *inputs, "--targets", "is_starter", "--widths", "2", "--folds", "0"])
     main(["predict", *inputs, *output, "--slate", f"{tmp_path}/slate.csv", "--probabilities"])

@@ -21,8 +21,14 @@ ACCEPTED = {
     "no final line end": (f"{HEADER}\np,n,g,,t,", [("p", "n", "g", None, "t", None)]),
     "header only": (HEADER, []),
     "crlf and blank lines": (f"\r\n{HEADER}\r\n\r\n\np,n,g,,t,o\r\n\r\n", [("p", "n", "g", None, "t", "o")]),
-    "other order": ('x,opp,team,game_date,game_id,player_name,"player_id",x\n1,o,t,,g,n,p,2', [("p", "n", "g", None, "t", "o")]),
-    "quoting": (f'{HEADER}\n"a,b","c\r\n\nd","e""f""","2023-12-24","",""""', [("a,b", "c\r\n\nd", 'e"f"', DAY, None, '"')]),
+    "other order": (
+        'x,opp,team,game_date,game_id,player_name,"player_id",x\n1,o,t,,g,n,p,2',
+        [("p", "n", "g", None, "t", "o")],
+    ),
+    "quoting": (
+        f'{HEADER}\n"a,b","c\r\n\nd","e""f""","2023-12-24","",""""',
+        [("a,b", "c\r\n\nd", 'e"f"', DAY, None, '"')],
+    ),
     "inner quotes": (f'{HEADER}\n6\'2",Al "Ace, "g ,,a\rb,\\\n', [("6'2\"", 'Al "Ace', ' "g ', None, "a\rb", "\\")]),
     "repeats": (f"{HEADER}\n,,,,,\n,,,,,\n", [(None,) * 6] * 2),
     "long field": (f'{HEADER}\np,"' + 'é""\n' * 50_000 + '",g,,t,o', [("p", 'é"\n' * 50_000, "g", None, "t", "o")]),
@@ -61,7 +67,8 @@ def test_unusable_files_are_listed_with_a_reason(handed_in):
 
 def test_files_on_storage_become_rows(spark, tmp_path):
     (tmp_path / "week16.csv").write_text(ACCEPTED["plain"][0])
-    assert accepted_records(read_slate_files(spark, str(tmp_path))).collect() == [("week16.csv", *ACCEPTED["plain"][1][0])]
+    records = accepted_records(read_slate_files(spark, str(tmp_path)))
+    assert records.collect() == [("week16.csv", *ACCEPTED["plain"][1][0])]
 
 
 def parse_in_python(text: str) -> list[tuple]:

@@ -88,7 +88,7 @@ def test_failed_and_repeated_batches_leave_no_rows(spark, tmp_path):
 
 
 def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_path):
-    first = game_logs(spark, row_id=[1, 2, 3], game_id=["a", "b", None], loaded_at=[day(1), day(9), day(1)], rec=[1, 2, 3])
+    first = game_logs(spark, game_id=["a", "b", None], loaded_at=[day(1), day(9), day(1)], rec=[1, 2, 3])
     second = game_logs(spark, row_id=[4, 5, 6], game_id=["a", "a", "b"], loaded_at=[day(2)] * 3, rec=[4, None, 6])
     for name, batches in {"forward": (first, second), "mixed": (second, first, second)}.items():
         table = maintenance.current_lines_table(spark, f"{tmp_path}/{name}")
@@ -143,7 +143,8 @@ def test_csv_output_never_replaces_other_files(spark, tmp_path, target):
 
 
 def test_a_slate_binds_by_column_name(spark, tmp_path):
-    (tmp_path / "slate.csv").write_bytes(b"opp,team,note,game_date,game_id,player_name,player_id\r\nB,A,x,10/02/2023,g,,007\r\n")
+    header = b"opp,team,note,game_date,game_id,player_name,player_id\r\n"
+    (tmp_path / "slate.csv").write_bytes(header + b"B,A,x,10/02/2023,g,,007\r\n")
     assert read_slate(spark, f"{tmp_path}/slate.csv").collect() == [("007", None, "g", day(2), "A", "B")]
     (tmp_path / "short.csv").write_text("player_id,player_name,game_id,game_date\n")
     with pytest.raises(ValueError, match="lacks columns: team, opp"):

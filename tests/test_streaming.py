@@ -62,7 +62,8 @@ def test_form(spark, small_dir, tmp_path, run_with_crash):
 
 def test_scoring(spark, small_dir, tmp_path, run_with_crash):
     logs, store = read_logs(spark, small_dir), ModelStore(spark, f"{tmp_path}/models")
-    train_models(logs, [Target("receptions", features=("routes_x_snap", "targets_roll3_std", "snaps"))], store, n_folds=0)
+    target = Target("receptions", features=("routes_x_snap", "targets_roll3_std", "snaps"))
+    train_models(logs, [target], store, n_folds=0)
     table = BatchTable(spark, f"{tmp_path}/predictions")
     run_with_crash("next_games", lambda slate: jobs.score_arrivals(slate, logs, store.load(), table))
     slate = read_table(spark, small_dir, "next_games")
@@ -71,7 +72,7 @@ def test_scoring(spark, small_dir, tmp_path, run_with_crash):
 
 def test_forecast_error(spark, small_dir, tmp_path, run_with_crash):
     forecasts = player_averages(read_logs(spark, small_dir).where("season < 2023"), "receptions", "forecast")
-    weekly = KeyedTable(spark, f"{tmp_path}/weekly", ["week_start"])
+    weekly = BatchTable(spark, f"{tmp_path}/weekly")
 
     def job(feed):
         return jobs.track_forecast_error(feed.where("season = 2023"), forecasts, "receptions", weekly)
