@@ -12,6 +12,9 @@ WINDOW_STATS = ("targets", "receptions", "rec_yards", "carries", "rush_yards", "
 # A player's rows run by date; the row's place in the feed breaks ties.
 GAME_ORDER = ("game_date", "row_id")
 
+# A feature row is labelled by the stat rows that share these columns with it.
+LABEL_KEYS = ("player_id", "game_date")
+
 # The other spellings under which feeds send each canonical column.
 ALIASES = {
     "player_name": ("player",),

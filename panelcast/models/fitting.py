@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from panelcast.models.boosting import fit_tree_models
 from panelcast.models.newton import fit_linear_models
 from panelcast.models.store import Model
-from panelcast.models.targets import CLASSIFICATION, POISSON, REGRESSION, Fit, Target, resolve_targets
+from panelcast.models.targets import CLASSIFICATION, REGRESSION, Fit, Target, resolve_targets
 from panelcast.models.trees import DEFAULT_TREES, TreeSettings
 from panelcast.operators.features import DEFAULT_SETTINGS, FeatureSettings, build_feature_table, default_features
-from panelcast.operators.labels import Examples, label_rows
+from panelcast.operators.labels import Examples, Labels
 
 
 def prepare_examples(
@@ -25,10 +25,13 @@ def prepare_examples(
     """Build the features of all ``targets`` once and label them. Also returns the targets, resolved."""
     targets = resolve_targets(targets, default_features(feed, defense, games, settings))
     needed = [name for target in targets for name in target.features]
-    table = build_feature_table(feed, defense, games, feature_cols=needed, settings=settings, keep=("row_id", *keep))
-    binary, counts = ([each.name for each in targets if each.family == family] for family in (CLASSIFICATION, POISSON))
-    labels = label_rows(feed, [target.name for target in targets], binary)
-    return Examples.of(table.rows, labels, counts), targets
+    binary = [target.name for target in targets if target.family == CLASSIFICATION]
+    labels = Labels.of(feed, [target.name for target in targets], binary)
+    kept = ("row_id", *keep)
+    table = build_feature_table(
+        labels.logs, defense, games, feature_cols=needed, settings=settings, keep=kept, same_date=labels.totals
+    )
+    return Examples.of(table.rows, labels), targets
 
 
 def fit_models(examples: Examples, fits: Sequence[Fit], trees: TreeSettings = DEFAULT_TREES) -> dict[Fit, Model]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from panelcast.functions.names import quoted
 from panelcast.models.linear import LinearModel
 from panelcast.models.targets import POISSON, Fit
-from panelcast.operators.labels import WEIGHT, label_of
+from panelcast.operators.labels import WEIGHT, label_of, lowest_label_of
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,10 +43,7 @@ def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearMo
     """Fit all ``fits`` to convergence. Fails if one has no examples, or a negative count among its labels."""
     if not fits:
         return []
-    wanted = [
-        (f"if({fit.where}, {WEIGHT}, 0)", quoted(label_of(fit.target.name)), "1", *map(quoted, fit.target.features))
-        for fit in fits
-    ]
+    wanted = list(map(_columns_of, fits))
     columns = list(dict.fromkeys(column for own in wanted for column in own))
     problems = [_Problem(fit.target.family == POISSON, list(map(columns.index, own))) for fit, own in zip(fits, wanted)]
     numbers = examples.selectExpr(*(f"double({column}) AS c{position}" for position, column in enumerate(columns)))
@@ -64,6 +61,13 @@ def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearMo
         blocks.unpersist()
 
 
+def _columns_of(fit: Fit) -> list[str]:
+    """The SQL of a fit's weight, label and inputs. A negative label stands in for the mean that would hide it."""
+    label, lowest = quoted(label_of(fit.target.name)), quoted(lowest_label_of(fit.target.name))
+    inputs = ("1", *map(quoted, fit.target.features))
+    return [f"if({fit.where}, {WEIGHT}, 0)", f"if({lowest} < 0, {lowest}, {label})", *inputs]
+
+
 class _Problem(NamedTuple):
     """A fit as tasks see it. ``lines`` are the places of its weight, label and inputs in a block."""
 

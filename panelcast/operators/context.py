@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import with_game_date
 from panelcast.functions.names import DEFENSE_METRICS, defense_metric_name, rename_all, require_columns
 from panelcast.functions.numbers import nan_to_null, with_missing_numbers
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import join_many_to_many, join_null_safe, will_broadcast
 
 GAME_METRICS = ("game_total", "game_spread", "pace", "weather_wind")
 
@@ -21,6 +21,11 @@ GAME_METRICS = ("game_total", "game_spread", "pace", "weather_wind")
 GAME_METRIC_SOURCES = {"game_total": "total", "game_spread": "spread", "pace": "plays"}
 
 
+def add_context(logs: DataFrame, defense: DataFrame | None, games: DataFrame | None) -> DataFrame:
+    """Attach both kinds of context."""
+    return add_game_context(add_defense_context(logs, defense), games)
+
+
 def add_defense_context(logs: DataFrame, defense: DataFrame | None) -> DataFrame:
     """Attach the rating of each row's opponent: that of the same date, if the table has dates.
 
@@ -35,7 +40,7 @@ def add_defense_context(logs: DataFrame, defense: DataFrame | None) -> DataFrame
     def new_name(name: str) -> str:
         return name if name in keys else defense_metric_name(_suffixed(name, logs, "_def"))
 
-    return join_null_safe(logs, ratings.toDF(*rename_all(ratings.columns, new_name)), keys)
+    return _attach(logs, ratings.toDF(*rename_all(ratings.columns, new_name)), keys)
 
 
 def add_game_context(logs: DataFrame, games: DataFrame | None) -> DataFrame:
@@ -48,7 +53,7 @@ def add_game_context(logs: DataFrame, games: DataFrame | None) -> DataFrame:
         return with_missing_numbers(logs, GAME_METRICS)
     games, keys = games_by_id(games)
     names = rename_all(games.columns, lambda name: name if name in keys else _suffixed(name, logs, "_g"))
-    joined = join_null_safe(logs, games.toDF(*names), keys)
+    joined = _attach(logs, games.toDF(*names), keys)
     sources = {**GAME_METRIC_SOURCES, "pace": "pace"} if "pace" in joined.columns else GAME_METRIC_SOURCES
     return joined.withColumns({name: F.col(source) for name, source in sources.items() if source in joined.columns})
 
@@ -85,6 +90,12 @@ def audit_context(logs: DataFrame, tables: Mapping[str, tuple[DataFrame, list[st
     )
 
 
+def _attach(logs: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """A table that Spark will broadcast needs no search for crowded keys."""
+    join = join_null_safe if will_broadcast(table) else join_many_to_many
+    return join(logs, table, keys, "left")
+
+
 def _keyed(table: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
     table = nan_to_null(table)
     return (with_game_date(table), [key, "game_date"]) if "game_date" in table.columns else (table, [key])

@@ -45,7 +45,11 @@ def yards_allowed_form(logs: DataFrame, games: int = 5) -> DataFrame:
 
 
 def adjusted_defense_effects(
-    logs: DataFrame, stat: str = "rec_yards", sweeps: int = 10, shrinkage: float = 5.0
+    logs: DataFrame,
+    stat: str = "rec_yards",
+    sweeps: int = 10,
+    shrinkage: float = 5.0,
+    max_broadcast_teams: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """How much of ``stat`` each defense allows above average, given the players it faced.
 
@@ -60,20 +64,24 @@ def adjusted_defense_effects(
     )
     mean, n_teams = cells.agg(F.sum("total") / F.sum("n"), F.count_distinct("opp")).first()
     cells = cells.select("player_id", "opp", "n", (F.col("total") - F.col("n") * (mean or 0.0)).alias("excess"))
-    few_teams = n_teams <= BROADCAST_ROWS
-    if few_teams:
+    if n_teams <= max_broadcast_teams:
         # A player has at most one cell per team, so this layout is balanced, and every sweep reuses it.
         cells = cells.repartition("player_id")
 
+    def adjusted_by(key: str, effects: DataFrame) -> DataFrame:
+        effects = effects.select(key, "effect")
+        if n_teams > max_broadcast_teams:
+            return join_null_safe(cells, effects, [key])
+        return cells.join(effects.hint("broadcast" if key == "opp" else "shuffle_hash"), key, "left")
+
     def effects_of(key: str, adjusted: DataFrame) -> DataFrame:
         effect = F.expr(f"sum(excess - n * effect) / (sum(n) + {shrinkage!r}D) AS effect")
         return adjusted.groupBy(key).agg(F.sum("n").alias("n_rows"), effect)
 
     teams = cells.groupBy("opp").agg(F.sum("n").alias("n_rows"), F.lit(0.0).alias("effect"))
     for _ in range(sweeps):
-        known = teams.select("opp", "effect")
-        players = effects_of("player_id", join_null_safe(cells, F.broadcast(known) if few_teams else known, ["opp"]))
-        teams = effects_of("opp", cells.join(players.drop("n_rows").hint("shuffle_hash"), "player_id"))
+        players = effects_of("player_id", adjusted_by("opp", teams))
+        teams = effects_of("opp", adjusted_by("player_id", players))
     return teams.withColumnRenamed("opp", "team")
 
 

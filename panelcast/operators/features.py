@@ -1,6 +1,6 @@
 """From a stats feed and optional context tables to the table that models read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import GAME_ORDER, IDENTIFIERS, quoted, require_columns
-from panelcast.operators.context import GAME_METRIC_SOURCES, add_defense_context, add_game_context
+from panelcast.operators.context import GAME_METRIC_SOURCES, add_context
 from panelcast.operators.normalize import normalize_logs, with_row_id
 from panelcast.operators.windows import (
     DEFAULT_WIDTHS,
     NAME_FORMATS,
+    SameDate,
     WindowFeature,
     add_window_features,
     names_of,
@@ -65,28 +66,30 @@ def build_feature_table(
     settings: FeatureSettings = DEFAULT_SETTINGS,
     order: Sequence[str] = GAME_ORDER,
     keep: Sequence[str] = ("row_id",),
+    same_date: Mapping[str, SameDate] | None = None,
     only: Callable[[DataFrame], DataFrame] | None = None,
 ) -> FeatureTable:
     """Normalize a feed, add form and context, and select the features as doubles with 0 for missing.
 
-    The rows hold the ``keep`` columns, the features and the four identifiers. ``feature_cols`` may
-    name any window measure, interaction, stat or context column; only what it names is computed.
-    ``only`` narrows the rows down once the windows have seen them all, before context is joined.
+    The rows hold the ``keep`` columns, any ``same_date`` aggregates, the features and the four
+    identifiers. ``feature_cols`` may name any window measure, interaction, stat or context column;
+    only what it names is computed. ``only`` narrows the rows down once the windows have seen them
+    all, before context is joined.
     """
-    logs = with_row_id(normalize_logs(feed))
+    logs, same_date = with_row_id(normalize_logs(feed)), same_date or {}
     require_columns(logs.columns, (*IDENTIFIERS, settings.group_col), "The game logs lack columns")
     names = feature_cols or default_features(logs, defense, games, settings)
     windows = windows_behind(names, settings)
 
+    used = {*_with_factors(names), *keep, *order, *IDENTIFIERS, "opp", settings.group_col}
+    used.update((feature.stat for feature in windows), (each.column for each in same_date.values()))
     # A log column that shares its name with a context column decides how that one is named.
-    used = _with_factors(names)
-    used.update(*(table.columns for table in (defense, games) if table is not None), GAME_METRIC_SOURCES.values())
-    used.update(keep, order, IDENTIFIERS, ("opp", settings.group_col), (feature.stat for feature in windows))
-    logs = logs.select(*(quoted(name) for name in logs.columns if name in used))
+    used.update(GAME_METRIC_SOURCES.values(), *(table.columns for table in (defense, games) if table is not None))
+    logs = logs.selectExpr(*(quoted(name) for name in logs.columns if name in used))
 
-    form = add_window_features(logs, windows, settings.group_col, order)
+    form = add_window_features(logs, windows, settings.group_col, order, same_date=same_date)
     form = only(form) if only else form
-    return select_features(add_game_context(add_defense_context(form, defense), games), names, keep)
+    return select_features(add_context(form, defense, games), names, (*keep, *same_date))
 
 
 def default_features(
@@ -96,7 +99,8 @@ def default_features(
     settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> list[str]:
     """The columns named like rolling or weighted means, then the context features that these tables provide."""
-    columns = add_game_context(add_defense_context(normalize_logs(feed), defense), games).columns
+    headers = (None if table is None else table.limit(0) for table in (defense, games))
+    columns = add_context(normalize_logs(feed), *headers).columns
     own = len(feed.columns)
     candidates = dict.fromkeys([*columns[:own], *names_of(window_features(widths=settings.widths)), *columns[own:]])
     form = [name for name in candidates if "ewm" in name or ("roll" in name and "mean" in name)]

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import GAME_ORDER, quoted
+from panelcast.functions.names import GAME_ORDER, LABEL_KEYS, quoted
 from panelcast.operators.cuts import Cuts
 from panelcast.operators.joins import broadcast_if_small, join_null_safe, pinned
-from panelcast.operators.labels import LABEL_KEYS, WEIGHT, Examples, label_pairs
+from panelcast.operators.labels import WEIGHT, Examples, label_pairs
 from panelcast.operators.series import Series, rows_at
 from panelcast.workspace import materialize
 

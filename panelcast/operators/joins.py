@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
 
 BROADCAST_ROWS = 100_000
 MATCHES_PER_SALT = 1_000
+LEFT_SALTS = 32
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,30 +57,52 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of ``rows`` is within its threshold for broadcasting."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, 0)
+
+
 def join_many_to_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], matches_per_salt: int = MATCHES_PER_SALT
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", matches_per_salt: int = MATCHES_PER_SALT
 ) -> DataFrame:
-    """A null-safe inner join for keys that repeat on both sides.
+    """A null-safe 'inner' or 'left' join for keys that repeat on both sides.
 
-    Adaptive execution balances a join by the size of its input, which says nothing about the
-    output of a repeated key. So each crowded key of ``right`` is dealt over several salts, and the
-    left rows of that key visit all of them.
+    Adaptive execution balances a join by the size of its input, which says nothing about the output
+    of a repeated key, and it cannot split the right side of a left join. So for a key that is
+    crowded in ``right``, each side is dealt over its own salts and copied to those of the other.
     """
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / matches_per_salt).alias("_salts"))
     if sizes.where("_salts > 1").isEmpty():
-        return join_null_safe(left, right, keys, "inner")
+        return join_null_safe(left, right, keys, how)
     crowded = broadcast_if_small(sizes.where("_salts > 1"))
+    ordinary = (join_null_safe(side, crowded, keys, "left_anti") for side in (left, right))
+    hot_left, hot_right = (join_null_safe(side, crowded, keys, "inner") for side in (left, right))
+    hot_left = _routed(hot_left, keys, _one_salt(left, str(LEFT_SALTS)), _every_salt("_salts"))
+    hot_right = _routed(hot_right, keys, _every_salt(str(LEFT_SALTS)), _one_salt(right, "_salts"))
+    salted = hot_left.join(hot_right.drop(*keys).hint("merge"), "_route").drop("_route")
+    return join_null_safe(*ordinary, keys, how).unionByName(salted)
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        rows = join_null_safe(rows, crowded, keys, "inner").withColumn("_salt", salt)
-        return rows.withColumn("_salt", F.struct(*keys, "_salt")).drop("_salts").repartition(_n_tasks(rows), "_salt")
-
-    visitors = salted(left, F.expr("explode(sequence(0, _salts - 1))"))
-    dealt = salted(right, F.pmod(F.xxhash64(*map(quoted, right.columns)), "_salts")).drop(*keys)
-    ordinary = join_null_safe(left, join_null_safe(right, crowded, keys, "left_anti"), keys, "inner")
-    return ordinary.unionByName(visitors.join(dealt.hint("merge"), "_salt").drop("_salt"))
 
-
-def _n_tasks(rows: DataFrame) -> int:
+def max_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or of cores if there are more of those."""
     spark = rows.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _routed(rows: DataFrame, keys: Sequence[str], left_salt: str, right_salt: str) -> DataFrame:
+    """Spread ``rows`` by key and salts over a fixed number of tasks, which adaptive execution will not merge."""
+    parts = (*keys, "_left_salt", "_right_salt")
+    salted = rows.selectExpr("*", f"{left_salt} AS _left_salt", f"{right_salt} AS _right_salt")
+    # The cast makes every field nullable; sides that differed in that would be shuffled once more.
+    route = F.struct(*parts).cast(salted.select(*parts).schema.simpleString())
+    routed = salted.withColumn("_route", route).drop("_salts", "_left_salt", "_right_salt")
+    return routed.repartition(max_tasks(rows), "_route")
+
+
+def _one_salt(rows: DataFrame, count: str) -> str:
+    return f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), {count})"
+
+
+def _every_salt(count: str) -> str:
+    return f"explode(sequence(0L, {count} - 1))"

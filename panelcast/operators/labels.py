@@ -11,17 +11,17 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import canonical_name, quoted, rename_all
+from panelcast.functions.names import LABEL_KEYS, canonical_name, quoted, rename_all
 from panelcast.operators.joins import join_many_to_many, join_null_safe
 from panelcast.operators.normalize import normalize_logs, with_row_id
+from panelcast.operators.windows import SameDate
 from panelcast.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-LABEL_KEYS = ("player_id", "game_date")
 WEIGHT = "n_pairs"
 
 # A hash that tells examples apart, by which they are sampled and dealt to tasks.
@@ -33,6 +33,11 @@ def label_of(target: str) -> str:
     return f"label_{target}"
 
 
+def lowest_label_of(target: str) -> str:
+    """The name of the column that holds the lowest of an example's labels, which their mean could hide."""
+    return f"lowest_{target}"
+
+
 def find_target(columns: Sequence[str], target: str) -> str | None:
     """The canonical name of the column that holds ``target``, or None, with a warning, if there is none."""
     present = {canonical_name(name).lower(): canonical_name(name) for name in columns}
@@ -42,21 +47,45 @@ def find_target(columns: Sequence[str], target: str) -> str | None:
     return column
 
 
-def label_rows(feed: DataFrame, targets: Sequence[str], binary: Collection[str] = ()) -> DataFrame:
-    """One row of labels per stat row, with 0 for missing. A ``binary`` target is 1 where its value is 1, else 0."""
-
-    def label(target: str) -> str:
-        column = find_target(feed.columns, target)
-        value = f"coalesce(double({quoted(column)}), 0D)" if column else "0D"
-        return f"double({value} = 1)" if target in binary else value
-
-    labels = (f"{label(target)} AS {quoted(name)}" for target, name in zip(targets, rename_all(targets, label_of)))
-    return with_row_id(normalize_logs(feed)).selectExpr(*LABEL_KEYS, "row_id AS label_row_id", *labels)
+@dataclass(frozen=True)
+class Labels:
+    """Normalized game ``logs`` in which every row also holds its own value of each of the ``targets``."""
 
+    logs: DataFrame
+    targets: tuple[str, ...]
 
-def label_pairs(features: DataFrame, labels: DataFrame) -> DataFrame:
+    @classmethod
+    def of(cls, feed: DataFrame, targets: Sequence[str], binary: Collection[str] = ()) -> "Labels":
+        """Missing values count as 0. A ``binary`` target is 1 where its value is 1, and otherwise 0."""
+
+        def own_label(target: str) -> str:
+            column = find_target(feed.columns, target)
+            value = f"coalesce(double({quoted(column)}), 0D)" if column else "0D"
+            return f"double({value} = 1)" if target in binary else value
+
+        rename_all(targets, label_of)
+        columns = (f"{own_label(target)} AS _label{position}" for position, target in enumerate(targets))
+        return cls(with_row_id(normalize_logs(feed)).selectExpr("*", *columns), tuple(targets))
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row per stat row: its player and date, its ``label_row_id`` and its labels."""
+        labels = (f"_label{position} AS {quoted(label_of(target))}" for position, target in enumerate(self.targets))
+        return self.logs.selectExpr(*LABEL_KEYS, "row_id AS label_row_id", *labels)
+
+    @property
+    def totals(self) -> dict[str, SameDate]:
+        """The columns that make examples of feature rows. The window pass over ``logs`` adds them."""
+        totals = {WEIGHT: SameDate("count", "_label0")}
+        for position, target in enumerate(self.targets):
+            totals[label_of(target)] = SameDate("avg", f"_label{position}")
+            totals[lowest_label_of(target)] = SameDate("min", f"_label{position}")
+        return totals
+
+
+def label_pairs(features: DataFrame, label_rows: DataFrame) -> DataFrame:
     """Every pair of a feature row and a label row of the same player and date, null matching null."""
-    return join_many_to_many(features, labels, LABEL_KEYS)
+    return join_many_to_many(features, label_rows, LABEL_KEYS)
 
 
 @dataclass(frozen=True)
@@ -68,26 +97,15 @@ class Examples:
     """
 
     rows: DataFrame
-    labels: DataFrame
+    labels: Labels
     n_rows: int
     n_pairs: int
     heaviest: int
 
     @classmethod
-    def of(cls, features: DataFrame, labels: DataFrame, counts: Collection[str] = ()) -> "Examples":
-        """Label ``features`` and store the result for the many passes of training.
-
-        For the targets named in ``counts``, a negative label takes the place of the mean, where it
-        could otherwise hide from the fit that must reject it.
-        """
-        checked = set(map(label_of, counts))
-
-        def condensed(name: str) -> Column:
-            mean, lowest = F.avg(quoted(name)), F.min(quoted(name))
-            return (F.when(lowest < 0, lowest).otherwise(mean) if name in checked else mean).alias(name)
-
-        per_key = labels.groupBy(*LABEL_KEYS).agg(F.count("*").alias(WEIGHT), *map(condensed, _label_columns(labels)))
-        rows = materialize(join_null_safe(features, per_key, LABEL_KEYS).withColumn(EXAMPLE_KEY, F.xxhash64("row_id")))
+    def of(cls, features: DataFrame, labels: Labels) -> "Examples":
+        """Store feature rows that carry the ``totals`` of ``labels``, for the many passes of training."""
+        rows = materialize(features.withColumn(EXAMPLE_KEY, F.xxhash64("row_id")))
         sizes = rows.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
         return cls(rows, labels, *(size or 0 for size in sizes))
 
@@ -97,10 +115,6 @@ class Examples:
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """The single pairs that a few of the rows stand for, each with its ``label_row_id``."""
-        unlabelled = rows.drop(*_label_columns(self.labels)).withColumn(WEIGHT, F.lit(1).cast("long"))
-        pairs = join_null_safe(unlabelled, self.labels, LABEL_KEYS, "inner")
-        return pairs.withColumn(EXAMPLE_KEY, F.xxhash64("row_id", "label_row_id"))
-
-
-def _label_columns(labels: DataFrame) -> list[str]:
-    return [name for name in labels.columns if name not in (*LABEL_KEYS, "label_row_id")]
+        pairs = join_null_safe(rows.drop(*self.labels.totals), self.labels.rows, LABEL_KEYS, "inner")
+        lowest = {lowest_label_of(target): F.col(quoted(label_of(target))) for target in self.labels.targets}
+        return pairs.withColumns({WEIGHT: F.expr("1L"), EXAMPLE_KEY: F.xxhash64("row_id", "label_row_id"), **lowest})

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import quoted
+from panelcast.functions.names import LABEL_KEYS, quoted
 from panelcast.functions.reshape import stack_records, text
 from panelcast.operators.joins import join_null_safe
-from panelcast.operators.labels import LABEL_KEYS, WEIGHT, Examples, label_of
+from panelcast.operators.labels import WEIGHT, Examples, label_of
 from panelcast.operators.series import Series
 from panelcast.workspace import materialize
 
@@ -44,7 +44,7 @@ def _errors_against_many_labels(
     group = ("forecast", *LABEL_KEYS)
     keys = scored.rows.where(f"{WEIGHT} > 1").select(*LABEL_KEYS).distinct()
     records = ({"forecast": text(column), "value": quoted(label_of(target))} for column, target in forecasts.items())
-    labels = stack_records(join_null_safe(scored.labels, keys, LABEL_KEYS, "left_semi"), records, keep=LABEL_KEYS)
+    labels = stack_records(join_null_safe(scored.labels.rows, keys, LABEL_KEYS, "left_semi"), records, keep=LABEL_KEYS)
     points = (
         guesses.unionByName(labels, allowMissingColumns=True)
         .groupBy(*group, "value", *by)

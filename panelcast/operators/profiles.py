@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import WINDOW_STATS, quoted
+from panelcast.functions.names import LABEL_KEYS, WINDOW_STATS, quoted
 from panelcast.functions.reshape import stack_records, text
 from panelcast.operators.folds import QUANTILE_ACCURACY
-from panelcast.operators.labels import LABEL_KEYS, find_target
+from panelcast.operators.labels import find_target
 from panelcast.operators.normalize import normalize_logs
 from panelcast.workspace import materialize
 

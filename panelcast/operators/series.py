@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
 from panelcast.operators.cuts import Cuts, sort_key
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import join_null_safe, max_tasks
 
 SLICE_ROWS_SETTING = "spark.panelcast.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -133,6 +133,14 @@ class Series:
         sums = {name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in terms}
         return replace(self, rows=self.hand_over(rows, offsets).withColumns(sums).drop(*earlier.values()))
 
+    def with_tied_aggregates(self, calls: Mapping[str, str]) -> "Series":
+        """Add SQL aggregates over the rows that tie on the first order column, which slices could divide."""
+        if self.is_sliced:
+            raise ValueError("Tied rows may lie in different slices")
+        tied = f"{self._window_by(self.order[:1])} RANGE CURRENT ROW"
+        columns = (f"{call} OVER ({tied}) AS {quoted(name)}" for name, call in calls.items())
+        return replace(self, rows=self.rows.selectExpr("*", *columns))
+
     def with_position(self, name: str) -> "Series":
         """Add each row's position in its group, counted from 1."""
         return self.with_running_sums({name: "1"})
@@ -171,7 +179,10 @@ class Series:
 
     @property
     def _window(self) -> str:
-        order = ", ".join(f"{quoted(name)} ASC NULLS LAST" for name in self.order)
+        return self._window_by(self.order)
+
+    def _window_by(self, columns: Sequence[str]) -> str:
+        order = ", ".join(f"{quoted(name)} ASC NULLS LAST" for name in columns)
         return f"PARTITION BY {_SORT_HASH}, {', '.join(map(quoted, self.partition))} ORDER BY {order}"
 
     def _lead_in(self, reach: int) -> DataFrame:
@@ -210,8 +221,7 @@ def _estimate_sizes(rows: DataFrame, by: tuple[str, ...], order: tuple[str, ...]
 
 def _count_tasks(rows: DataFrame, total: float) -> int:
     """One task per core if the rows can feed them all, and more, up to the session's setting, as they grow."""
-    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    enough = max(_cores(rows), min(allowed, math.ceil(total / USUAL_TASK_ROWS)))
+    enough = max(_cores(rows), min(max_tasks(rows), math.ceil(total / USUAL_TASK_ROWS)))
     return max(2, min(enough, math.ceil(total / MIN_TASK_ROWS)))
 
 
@@ -226,7 +236,10 @@ def _sample(rows: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
 
 
 def _every_nth(sample: DataFrame, by: tuple[str, ...], order: tuple[str, ...], step: int) -> DataFrame:
-    """The keys that open a new slice: one after every ``step`` distinct sampled keys of a group."""
+    """The keys that open a new slice: one after every ``step`` distinct sampled keys of a group.
+
+    The whole sample has about ``MAX_SLICES * SAMPLES_PER_SLICE`` keys at most, however large the table.
+    """
     keyed = sample.withColumn("_key", F.struct(sort_key(order), F.struct(*map(quoted, by + order)).alias("row")))
     groups = keyed.groupBy(*map(quoted, by)).agg(F.sort_array(F.collect_set("_key")).alias("_keys"))
     return groups.select(F.inline(F.filter("_keys.row", lambda _, position: (position > 0) & (position % step == 0))))

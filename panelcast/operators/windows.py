@@ -1,12 +1,13 @@
 """Form features: rolling means, rolling deviations and weighted means of each player's stats."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import GAME_ORDER, WINDOW_STATS, quoted
+from panelcast.functions.names import GAME_ORDER, LABEL_KEYS, WINDOW_STATS, quoted
+from panelcast.operators.joins import join_null_safe
 from panelcast.operators.series import Frame, Series
 from panelcast.operators.smoothing import WeightedMean, with_weighted_means
 
@@ -48,6 +49,14 @@ class WindowFeature:
         return self.alias or NAME_FORMATS[self.measure].format(stat=self.stat, width=self.width)
 
 
+@dataclass(frozen=True)
+class SameDate:
+    """An aggregate of one column over all rows of the same player and date, null matching null."""
+
+    function: str
+    column: str
+
+
 def window_features(
     measures: Sequence[str] = ("mean", "ewm"),
     widths: Sequence[int] = DEFAULT_WIDTHS,
@@ -74,11 +83,12 @@ def add_window_features(
     group_col: str = "player_id",
     order: Sequence[str] = GAME_ORDER,
     position: str | None = None,
+    same_date: Mapping[str, SameDate] | None = None,
 ) -> DataFrame:
-    """Append ``features`` to normalized game logs and, if named, each row's ``position`` in its group, from 1.
+    """Append ``features`` to normalized game logs. A row with a null ``group_col`` has no group and gets nulls.
 
-    A row with a null ``group_col`` belongs to no group and gets nulls. Spark cannot prune columns
-    across a weighted mean, so pass only those that are needed.
+    The same pass can add each row's ``position`` in its group, from 1, and ``same_date`` aggregates.
+    Spark cannot prune columns across a weighted mean, so pass only those that are needed.
     """
     logs = logs.drop(*names_of(features))
     series = _measure(Series.of(logs, [group_col], order), features)
@@ -86,7 +96,17 @@ def add_window_features(
     if position:
         series = series.with_position(position)
         outputs.append(f"if({quoted(group_col)} IS NULL, NULL, {position}) AS {position}")
-    return _smooth(series, features).to_rows().selectExpr(*outputs)
+
+    calls = {name: f"{each.function}({quoted(each.column)})" for name, each in (same_date or {}).items()}
+    dates_lie_together = (group_col, order[0]) == LABEL_KEYS and not series.is_sliced
+    if calls and dates_lie_together:
+        series = series.with_tied_aggregates(calls)
+        outputs.extend(map(quoted, calls))
+    rows = _smooth(series, features).to_rows().selectExpr(*outputs)
+    if calls and not dates_lie_together:
+        per_date = logs.groupBy(*LABEL_KEYS).agg(*(F.expr(call).alias(name) for name, call in calls.items()))
+        return join_null_safe(rows, per_date, LABEL_KEYS)
+    return rows
 
 
 def latest_window_features(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.names import IDENTIFIERS
+from panelcast.functions.names import IDENTIFIERS, LABEL_KEYS
 from panelcast.functions.numbers import clip_negative, fill_numbers
 from panelcast.models.scoring import first_predictions
 from panelcast.models.targets import DEFAULT_TARGETS
@@ -13,7 +13,7 @@ from panelcast.operators import metrics
 from panelcast.operators.baselines import player_averages, trailing_forecast
 from panelcast.operators.folds import ALWAYS_TRAINING, assign_folds
 from panelcast.operators.joins import join_null_safe, rows_with_key
-from panelcast.operators.labels import LABEL_KEYS, WEIGHT, Examples, label_of, label_rows
+from panelcast.operators.labels import WEIGHT, Examples, Labels, label_of
 from panelcast.operators.windows import add_window_features, names_of
 from panelcast.plans.defaults import SEASON
 from panelcast.sources.csv_files import read_csv, write_csv
@@ -77,10 +77,11 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded_baselines(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> Examples:
-    logs = read_logs(spark, data_dir)
+    labels = Labels.of(read_table(spark, data_dir, "player_stats"), targets, binary=[STARTER])
     forecasts = [BASELINES[target] for target in targets]
-    rows = fill_numbers(add_window_features(logs, forecasts).select("row_id", *LABEL_KEYS, *names_of(forecasts)))
-    folded = assign_folds(Examples.of(rows, label_rows(logs, targets, binary=[STARTER])))
+    rows = add_window_features(labels.logs, forecasts, same_date=labels.totals)
+    rows = fill_numbers(rows.select("row_id", *LABEL_KEYS, *names_of(forecasts), *labels.totals))
+    folded = assign_folds(Examples.of(rows, labels))
     return folded.with_rows(folded.rows.where(F.col("fold") != ALWAYS_TRAINING))
 
 

@@ -6,6 +6,7 @@ from panelcast.functions.names import DEFENSE_METRICS, SLATE_COLUMNS, STATS
 from panelcast.functions.numbers import fill_numbers
 from panelcast.operators.context import (
     GAME_METRICS,
+    add_context,
     add_defense_context,
     add_game_context,
     audit_context,
@@ -50,7 +51,7 @@ def join_game_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game logs with the context columns but no context tables, and 0 for every missing number."""
-    rows = fill_numbers(add_game_context(add_defense_context(read_logs(spark, data_dir), None), None))
+    rows = fill_numbers(add_context(read_logs(spark, data_dir), None, None))
     return rows.select("row_id", "week_no", *SLATE_COLUMNS, *STATS, "is_starter", *DEFENSE_METRICS, *GAME_METRICS)
 
 

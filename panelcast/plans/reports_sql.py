@@ -1,6 +1,16 @@
 """The results of the exact reports, stated in DuckDB SQL."""
 
-from panelcast.plans.shared_sql import FORM, LOGS, SLATE_FORM, WIDTHS, WINDOW_STATS, form_columns, number, with_form
+from panelcast.plans.shared_sql import (
+    FORM,
+    FORM_FEATURES,
+    LOGS,
+    SLATE_FORM,
+    WIDTHS,
+    WINDOW_STATS,
+    form_columns,
+    number,
+    with_form,
+)
 
 
 def _correlation(label: str, feature: str) -> str:
@@ -70,4 +80,5 @@ FEATURE_SHIFT = f"""
         SELECT name AS feature, avg(value) AS train_mean, stddev_samp(value) AS train_std
         FROM (UNPIVOT training ON COLUMNS(*)) GROUP BY ALL),
     scored AS (SELECT name AS feature, avg(value) AS slate_mean FROM (UNPIVOT scoring ON COLUMNS(*)) GROUP BY ALL)
-    SELECT *, (slate_mean - train_mean) / nullif(train_std, 0) AS shift FROM trained LEFT JOIN scored USING (feature)"""
+    SELECT *, (slate_mean - train_mean) / nullif(train_std, 0) AS shift
+    FROM unnest({FORM_FEATURES}) names(feature) LEFT JOIN trained USING (feature) LEFT JOIN scored USING (feature)"""

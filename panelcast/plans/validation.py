@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.names import LABEL_KEYS
 from panelcast.operators.folds import DEFAULT_FOLDS, describe_folds, numbered_pairs, whole_date_folds
-from panelcast.operators.labels import LABEL_KEYS, label_of, label_pairs, label_rows
+from panelcast.operators.labels import Labels, label_of, label_pairs
 from panelcast.sources.tables import read_logs, read_table
 
 LABELLED_TARGETS = ("rec_yards", "receptions", "targets", "is_starter", "fumbles")
@@ -13,8 +14,8 @@ LABELLED_TARGETS = ("rec_yards", "receptions", "targets", "is_starter", "fumbles
 
 def join_labels(spark: SparkSession, data_dir: str, targets: Sequence[str] = LABELLED_TARGETS) -> DataFrame:
     """Every training pair of a feature row and a label row, with the label row's value of each target."""
-    features = read_logs(spark, data_dir).select("row_id", *LABEL_KEYS)
-    pairs = label_pairs(features, label_rows(read_table(spark, data_dir, "player_stats"), targets))
+    labels = Labels.of(read_table(spark, data_dir, "player_stats"), targets)
+    pairs = label_pairs(labels.logs.select("row_id", *LABEL_KEYS), labels.rows)
     return pairs.select("row_id", "label_row_id", *LABEL_KEYS, *(pairs[label_of(name)].alias(name) for name in targets))
 
 

@@ -15,7 +15,7 @@ from panelcast.functions.names import GAME_COLUMNS, GAME_ORDER, STATS
 from panelcast.functions.numbers import fill_numbers, with_missing_numbers
 from panelcast.models.scoring import model_inputs, score
 from panelcast.models.store import TrainedModel
-from panelcast.operators.context import add_defense_context, add_game_context
+from panelcast.operators.context import add_context
 from panelcast.operators.features import select_features, windows_behind
 from panelcast.operators.joins import join_null_safe, rows_with_key
 from panelcast.operators.normalize import normalize_logs
@@ -37,7 +37,7 @@ def attach_context(
     """Append the given ``columns`` of stat rows with their opponent and game context, and 0 for missing numbers."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = add_game_context(add_defense_context(batch, defense), games)
+        rows = add_context(batch, defense, games)
         table.append(fill_numbers(rows.select(*columns)), batch_id)
 
     return normalize_logs(feed).writeStream.foreachBatch(append)
@@ -100,7 +100,7 @@ def score_arrivals(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = with_missing_numbers(attach_form_as_of(batch, form), STATS)
-        table = select_features(add_game_context(add_defense_context(rows, defense), games), names, keep=["slate_id"])
+        table = select_features(add_context(rows, defense, games), names, keep=["slate_id"])
         predictions.append(score(table.rows, models, keep=["slate_id"]), batch_id)
 
     return slate.writeStream.foreachBatch(append)

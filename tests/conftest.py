@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from panelcast.operators.series import SLICE_ROWS_SETTING
 from panelcast.session import build_session
 from tests.messy_tables import write_messy_tables
-from tests.support import spark_settings
+from tests.support import SHORT_SLICES, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +49,7 @@ def messy_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def short_slices(spark: SparkSession) -> Iterator[None]:
-    """Make any group of more than a few dozen rows count as too long for one task."""
-    with spark_settings(spark, {SLICE_ROWS_SETTING: "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+    with spark_settings(spark, SHORT_SLICES):
         yield
 
 

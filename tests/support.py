@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.reshape import small_table
+from panelcast.operators.series import SLICE_ROWS_SETTING
 
 TABLES = (
     "player_stats",
@@ -26,6 +27,9 @@ TABLES = (
     "slate_files",
 )
 
+# Under these settings, any group of more than a few dozen rows counts as too long for one task.
+SHORT_SLICES = {SLICE_ROWS_SETTING: "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
+
 LOG_TYPES = {
     "row_id": "BIGINT",
     "season": "INT",

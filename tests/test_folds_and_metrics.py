@@ -2,16 +2,20 @@
 
 import pytest
 
+from panelcast.functions.names import LABEL_KEYS
 from panelcast.functions.reshape import small_table
 from panelcast.operators.diagnostics import measure_leakage, measure_shift
 from panelcast.operators.folds import FoldLayout, assign_folds, numbered_pairs
-from panelcast.operators.labels import LABEL_KEYS, Examples, label_pairs, label_rows
+from panelcast.operators.labels import Examples, Labels, label_pairs
 from panelcast.operators.metrics import area_under_curve, mean_absolute_errors, summarize_folds
+from panelcast.operators.windows import add_window_features
 from tests.support import day, game_logs, values
 
 
 def examples_of(logs, *columns):
-    return Examples.of(logs.select("row_id", *LABEL_KEYS, *columns), label_rows(logs, ["y"]))
+    labels = Labels.of(logs, ["y"])
+    rows = add_window_features(labels.logs, [], same_date=labels.totals)
+    return Examples.of(rows.selectExpr("row_id", *LABEL_KEYS, *labels.totals, *columns), labels)
 
 
 def test_the_remainder_goes_to_the_first_training_block():
@@ -25,20 +29,19 @@ def test_folds_need_more_rows_than_folds(spark):
 
 def test_undated_rows_of_a_player_label_each_other(spark):
     logs = game_logs(spark, game_date=[None, None], y=[1, None])
-    pairs = label_pairs(logs.select("row_id", *LABEL_KEYS), label_rows(logs, ["y"]))
+    pairs = label_pairs(logs.select("row_id", *LABEL_KEYS), Labels.of(logs, ["y"]).rows)
     assert values(pairs, "label_y", ["row_id", "label_row_id"]) == [1, 0, 1, 0]
 
 
 def test_targets_resolve_through_aliases_and_absent_ones_warn(spark, caplog):
-    labels = label_rows(game_logs(spark, rush_att=[4]), ["Rush_Attempts", "routes"]).first()
+    labels = Labels.of(game_logs(spark, rush_att=[4]), ["Rush_Attempts", "routes"]).rows.first()
     assert (labels.label_Rush_Attempts, labels.label_routes) == (4, 0)
     assert [record.args for record in caplog.records] == [("routes",)]
 
 
 def test_a_block_can_start_among_the_copies_of_one_feature_row(spark):
     logs = game_logs(spark, game_date=[day(1)] * 2, y=[1, 10])
-    copies = logs.selectExpr("row_id", *LABEL_KEYS, "explode(array(1, 2, 3)) AS context")
-    folded = assign_folds(Examples.of(copies, label_rows(logs, ["y"])), 2).rows
+    folded = assign_folds(examples_of(logs, "explode(array(1, 2, 3)) AS context"), 2).rows
     assert values(folded, "label_y", ["fold", "label_y"]) == [1, 1, 1, 10] + [1, 1, 10, 10] + [1, 10, 10, 10]
 
 

@@ -3,10 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.functions.names import SLATE_COLUMNS
 from panelcast.operators.context import add_defense_context
+from panelcast.operators.defense import adjusted_defense_effects
+from panelcast.operators.features import build_feature_table
 from panelcast.operators.joins import broadcast_if_small, join_many_to_many, join_null_safe
+from panelcast.operators.labels import Labels
 from panelcast.plans import context, features, form, ingest, slates, validation
+from panelcast.sources.csv_files import read_slate
+from panelcast.sources.tables import read_logs
 from tests.support import assert_same_rows, plan_of, spark_settings
 
 EAGER_SKEW_HANDLING = {
@@ -68,9 +75,32 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(other, max_rows=9), "id"))
 
 
-def test_salting_a_key_that_repeats_on_both_sides_keeps_every_pair(spark):
-    left = spark.range(60).selectExpr("id AS a", "if(id % 3 = 0, NULL, id % 25) AS key")
-    right = left.withColumnRenamed("a", "b")
-    salted = join_many_to_many(left, right, ["key"], matches_per_salt=3)
-    assert "_salt" in plan_of(salted)
-    assert_same_rows(salted, join_null_safe(left, right, ["key"], "inner"))
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_a_key_that_repeats_on_both_sides_keeps_every_pair(spark, how):
+    left = spark.range(300).selectExpr("id AS a", "if(id % 3 = 0, NULL, id) AS key")
+    right = left.where("a > 9").withColumnRenamed("a", "b")
+    salted = join_many_to_many(left, right, ["key"], how, matches_per_salt=30)
+    assert_same_rows(salted, join_null_safe(left, right, ["key"], how))
+    per_task = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_defense_effects_are_the_same_with_too_many_teams_to_broadcast(spark, small_dir):
+    logs = read_logs(spark, small_dir)
+    shuffled = adjusted_defense_effects(logs, sweeps=2, max_broadcast_teams=3)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert_same_rows(shuffled, adjusted_defense_effects(logs, sweeps=2))
+
+
+def test_labels_are_totalled_in_the_shuffle_of_the_windows(spark, small_dir):
+    labels = Labels.of(read_logs(spark, small_dir), ["receptions"])
+    plan = plan_of(build_feature_table(labels.logs, same_date=labels.totals).rows)
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+def test_one_large_slate_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "slate.csv").write_text(",".join(SLATE_COLUMNS) + '\np,"Ace, Jr.",g,2023-12-24,A,B' * 1000)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        slate = read_slate(spark, f"{tmp_path}/slate.csv")
+        assert slate.where("player_name = 'Ace, Jr.'").count() == 1000
+        assert slate.select(F.spark_partition_id()).distinct().count() > 4
