@@ -46,7 +46,7 @@ def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearMo
     wanted = list(map(_columns_of, fits))
     columns = list(dict.fromkeys(column for own in wanted for column in own))
     problems = [_Problem(fit.target.family == POISSON, list(map(columns.index, own))) for fit, own in zip(fits, wanted)]
-    numbers = examples.selectExpr(*(f"double({column}) AS c{position}" for position, column in enumerate(columns)))
+    numbers = examples.selectExpr(f"array({', '.join(columns)}) AS numbers")
     blocks = numbers.mapInArrow(partial(_pack, [each.lines[0] for each in problems]), "block BINARY").persist()
     try:
         solvers = [_Newton(fit) for fit in fits]
@@ -168,7 +168,7 @@ def _pack(weight_lines: list[int], batches: Iterator[pa.RecordBatch]) -> Iterato
     Rows are ordered by how many fits use them, which makes each of a set of nested folds one range.
     """
     for batch in batches:
-        block = np.stack(batch.columns)
+        block = np.asarray(batch["numbers"].flatten()).reshape(len(batch), -1).T
         order = np.count_nonzero(block[weight_lines], axis=0).argsort(kind="stable")
         yield pa.record_batch({"block": [block.take(order, axis=1).tobytes()]})
 

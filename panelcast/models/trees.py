@@ -108,12 +108,13 @@ def _prediction(models: Mapping[int, TreeModel], choice: Column) -> Column:
     ensembles = {key: (model.mean, model.trees) for key, model in models.items()}
 
     @F.arrow_udf("double")
-    def predict(chosen: pa.Array, *features: pa.Array) -> pa.Array:
-        inputs, result = np.stack(features), np.full(len(chosen), np.nan)
+    def predict(chosen: pa.Array, features: pa.Array) -> pa.Array:
+        inputs, result = np.asarray(features.flatten()).reshape(len(chosen), -1).T, np.full(len(chosen), np.nan)
         for key, (mean, trees) in ensembles.items():
             mine = np.asarray(chosen) == key
-            own = inputs.compress(mine, axis=1)
+            own = np.ascontiguousarray(inputs[:, mine])
             result[mine] = sum((tree.predict(own) for tree in trees), mean)
         return pa.array(result, from_pandas=True)
 
-    return predict(choice, *map(quoted, next(iter(models.values())).features))
+    names = next(iter(models.values())).features
+    return predict(choice, F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS ARRAY<DOUBLE>)"))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from panelcast.functions.names import quoted
@@ -30,6 +31,7 @@ from panelcast.operators.series import SLICE, Series
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OPENS = "_opens_partition"
+_BUNDLE = "_doubles"
 _CARRIED = "_carried"
 _CARRIED_FIELD = StructField(_CARRIED, BinaryType())
 
@@ -51,8 +53,13 @@ def with_weighted_means(series: Series, means: Mapping[str, WeightedMean]) -> Se
     if series.is_sliced:
         rows = series.hand_over(rows, _states_after_slices(series, list(means.values())))
         rows = rows.selectExpr(f"* EXCEPT ({_CARRIED})", f"if({_OPENS}, {_CARRIED}, NULL) AS {_CARRIED}")
-    schema = StructType([*series.rows.schema, *(StructField(name, DoubleType()) for name in means)])
-    return replace(series, rows=series.arrange(rows).mapInArrow(partial(_append_means, dict(means)), schema))
+    # Spark pays per column and row to hand rows to Python, so the doubles go there as one array.
+    bundled = [field.name for field in series.rows.schema if isinstance(field.dataType, DoubleType)]
+    bundle = F.expr(f"CAST(array({', '.join(map(quoted, bundled))}) AS ARRAY<DOUBLE>)")
+    rows = series.arrange(rows).withColumn(_BUNDLE, bundle).drop(*bundled)
+    doubles = (StructField(name, DoubleType()) for name in (*bundled, *means))
+    schema = StructType([*series.rows.drop(*bundled).schema, *doubles])
+    return replace(series, rows=rows.mapInArrow(partial(_append_means, dict(means), bundled), schema))
 
 
 def _states_after_slices(series: Series, means: Sequence[WeightedMean]) -> DataFrame:
@@ -75,10 +82,12 @@ class _State(NamedTuple):
         return cls(np.full(size, np.nan), np.zeros(size))
 
 
-def _append_means(means: Mapping[str, WeightedMean], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _append_means(
+    means: Mapping[str, WeightedMean], bundled: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     specs = list(means.values())
     state = _State.blank(len(specs))
-    for batch in batches:
+    for batch in (_unbundle(batch, bundled) for batch in batches):
         is_sliced = _CARRIED in batch.schema.names
         for piece in _split(batch, np.flatnonzero(batch[_CARRIED].is_valid()) if is_sliced else []):
             restarts = np.array(piece[_OPENS])
@@ -170,6 +179,13 @@ def _values(batch: pa.RecordBatch, means: Sequence[WeightedMean]) -> np.ndarray:
     return np.stack([batch[mean.column].cast(pa.float64()).to_numpy(zero_copy_only=False) for mean in means])
 
 
+def _unbundle(batch: pa.RecordBatch, names: Sequence[str]) -> pa.RecordBatch:
+    lines = np.asarray(batch[_BUNDLE].flatten()).reshape(len(batch), len(names)).T
+    rest = batch.drop_columns(_BUNDLE)
+    columns = (pa.array(line, from_pandas=True) for line in np.ascontiguousarray(lines))
+    return pa.record_batch([*rest.columns, *columns], [*rest.schema.names, *names])
+
+
 def _unpack(cell: pa.BinaryScalar, means: Sequence[WeightedMean]) -> np.ndarray:
     return np.frombuffer(cell.as_py()).reshape(-1, len(means))
 
