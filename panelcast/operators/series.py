@@ -11,12 +11,12 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
-from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
+from panelcast.functions.reshape import small_table
 from panelcast.operators.cuts import Cuts, sort_key
 from panelcast.operators.joins import join_null_safe, max_tasks
 
@@ -81,15 +81,15 @@ class Series:
             total, longest = _estimate_sizes(rows, by, order, min(1.0, SAMPLES_PER_SLICE / wanted))
         slice_rows, n_tasks = max(wanted, math.ceil(total / MAX_SLICES)), _count_tasks(rows, total)
         if by and longest < 2 * slice_rows:
-            return cls._over(rows, by, order, n_tasks)
+            return cls._over(rows, by, order, n_tasks=n_tasks)
         step = min(SAMPLES_PER_SLICE, slice_rows)
         cuts = Cuts.at(_every_nth(_sample(rows, by + order, step / slice_rows), by, order, step), by + order)
         sliced = cuts.locate(rows, SLICE).withColumn(_HAS_NEXT, cuts.agrees(F.col(SLICE), len(by)))
-        return cls._over(sliced, by, order, n_tasks, step)
+        return cls._over(sliced, by, order, n_tasks=n_tasks, shortest_slice=step)
 
     @classmethod
-    def _over(cls, source: DataFrame, *layout: Any) -> "Series":
-        series = cls(source, source, *layout)
+    def _over(cls, source: DataFrame, by: tuple[str, ...], order: tuple[str, ...], **sizes: int) -> "Series":
+        series = cls(source, source, by, order, **sizes)
         return replace(series, rows=series._spread(source))
 
     @property
@@ -204,8 +204,9 @@ def rows_at(rows: DataFrame, order: Sequence[str], weight: str, places: Sequence
     numbers, weights = zip(*sorted(sliced.groupBy(SLICE).agg(F.sum(weight)).collect()))
     offsets = [0, *accumulate(weights)]
     holders = ((bisect_right(offsets, place) - 1, place) for place in places)
-    wanted = ", ".join(f"({numbers[index]}, {offsets[index]}L, {place}L)" for index, place in holders)
-    near = sliced.join(F.broadcast(rows.sparkSession.sql(f"VALUES {wanted} AS wanted({SLICE}, _offset, place)")), SLICE)
+    wanted = [(numbers[index], offsets[index], place) for index, place in holders]
+    lookup = small_table(rows.sparkSession, wanted, f"{SLICE} INT, _offset BIGINT, place BIGINT")
+    near = sliced.join(F.broadcast(lookup), SLICE)
     along = Window.partitionBy("place").orderBy(*map(F.asc_nulls_last, order))
     ends = F.col("_offset") + F.sum(weight).over(along)
     spans = near.withColumns({"_ends": ends, "starts": ends - F.sum(weight).over(along.rangeBetween(0, 0))})

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from panelcast.operators.series import SLICE_ROWS_SETTING, Series, rows_at
@@ -49,6 +49,11 @@ def test_a_large_constant_leaves_deviations_alone(spark):
     assert values(rows, "x_roll3_std")[2::2] == [1.0, 0.0]
 
 
+@pytest.mark.parametrize("width", [3, 20])
+def test_equal_values_have_no_deviation_at_all(spark, width):
+    assert set(values(with_form(game_logs(spark, x=[1e9 + 0.1] * 50), width), f"x_roll{width}_std")) == {0.0}
+
+
 def test_no_rows_give_no_rows(spark):
     assert with_form(game_logs(spark, x=[1]).where("x > 1")).count() == 0
 
@@ -59,7 +64,8 @@ def test_impossible_features_are_refused(measure, width):
         WindowFeature("x", measure, width)
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+# Every example is a Spark job, so a failing one is reported as it is rather than shrunk.
+@settings(max_examples=12, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(
     rows=st.lists(
         st.tuples(
@@ -70,7 +76,7 @@ def test_impossible_features_are_refused(measure, width):
         min_size=20,
         max_size=60,
     ),
-    width=st.integers(1, 9),
+    width=st.sampled_from([1, 2, 3, 8, 20, 21]),
     include_current=st.booleans(),
     slice_rows=st.sampled_from([1, 2, 5, 1000]),
 )
