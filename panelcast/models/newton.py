@@ -35,8 +35,9 @@ POISSON_PENALTY = 1e-4
 LOGISTIC_PENALTY = 1.0
 MAX_ITERATIONS = 500
 
-# A fit ends with the step that promises to gain less than this share of the labels' variance.
-TOLERANCE = 1e-9
+# A fit ends with the step that promises to gain less than this share of the labels' variance. It is
+# so small because early in a season the features nearly coincide, which leaves the objective very flat.
+TOLERANCE = 1e-13
 
 
 def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearModel]:

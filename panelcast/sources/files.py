@@ -12,12 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``, without those that Spark treats as hidden. None if it does not exist."""
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in ``folder``, if it exists. Names that Spark would not read count only with ``hidden``."""
     system, location = _resolve(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
     names = (entry.getPath().getName() for entry in entries)
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,8 +12,10 @@ from tests.support import run_sql
 LABELS = ["rec_yards", "receptions", "targets", "carries", "rec_tds", "is_starter"]
 
 
-def in_season(statement: str, season: int = 2023) -> str:
-    """``statement`` as if ``player_stats`` held only one season."""
+def in_season(statement: str, season: int | None) -> str:
+    """``statement`` as if ``player_stats`` held only ``season``, if one is given."""
+    if season is None:
+        return statement
     return f"WITH player_stats AS (FROM main.player_stats WHERE season = {season}) FROM ({statement})"
 
 
@@ -26,13 +28,12 @@ def feature_names(features: pd.DataFrame) -> list[str]:
 
 
 def training_pairs(
-    data_dir: str, features: str = features_sql.DEFAULT_FEATURES, one_season: bool = False
+    data_dir: str, features: str = features_sql.DEFAULT_FEATURES, season: int | None = None
 ) -> pd.DataFrame:
     """Every feature row with the labels of every row of its player and date, in the order of the folds."""
-    restricted = in_season if one_season else str
-    logs = table(data_dir, restricted(f"FROM {LOGS}"))
+    logs = table(data_dir, in_season(f"FROM {LOGS}", season))
     labels = logs[["row_id", "player_id", "game_date"]].join(logs[LABELS].fillna(0.0))
-    rows = table(data_dir, restricted(features)).merge(logs[["row_id", "season", "week_no"]], on="row_id")
+    rows = table(data_dir, in_season(features, season)).merge(logs[["row_id", "season", "week_no"]], on="row_id")
     pairs = rows.merge(labels, on=["player_id", "game_date"], suffixes=("", "_of_label"))
     return pairs.sort_values(["game_date", "row_id", "row_id_of_label"], ignore_index=True)
 

@@ -91,7 +91,7 @@ def test_resumed_training_equals_an_unbroken_run(spark, messy_dir):
 
 
 def test_csv_slate_is_scored_by_every_stored_model(spark, data_dir):
-    pairs, rows = training_pairs(data_dir, one_season=True), by(table(data_dir, slates_sql.SLATE_FEATURES), SOURCE)
+    pairs, rows = training_pairs(data_dir, season=2023), by(table(data_dir, slates_sql.SLATE_FEATURES), SOURCE)
     result = by(frame(forecasts.predict_next_games(spark, data_dir)), SOURCE)
     assert list(result) == [*SOURCE, *IDENTIFIERS, "pred_receptions", "pred_targets", "pred_is_starter"]
     pd.testing.assert_frame_equal(result[SOURCE + IDENTIFIERS], rows[SOURCE + IDENTIFIERS])
@@ -101,7 +101,7 @@ def test_csv_slate_is_scored_by_every_stored_model(spark, data_dir):
 
 
 def test_context_is_used_in_training_and_in_scoring(spark, data_dir):
-    pairs = training_pairs(data_dir, features_sql.FEATURES_WITH_CONTEXT, one_season=True)
+    pairs = training_pairs(data_dir, features_sql.FEATURES_WITH_CONTEXT, season=2023)
     rows = table(data_dir, slates_sql.SLATE_FEATURES_WITH_CONTEXT)
     rows = by(rows.assign(exact=Optimum(pairs, "receptions").predict(rows)), [*SOURCE, "exact"])
     result = by(frame(forecasts.predict_with_context(spark, data_dir)), [*SOURCE, "pred_receptions"])
@@ -110,7 +110,7 @@ def test_context_is_used_in_training_and_in_scoring(spark, data_dir):
 
 
 def test_streamed_slate_rows_are_scored_each_on_its_own(spark, messy_dir, short_slices):
-    model = Optimum(training_pairs(messy_dir, one_season=True), "receptions")
+    model = Optimum(training_pairs(messy_dir, season=2023), "receptions")
     logs = table(messy_dir, f"FROM {LOGS} WHERE season = 2023 ORDER BY game_date NULLS LAST, row_id")
     slate = table(messy_dir, "FROM next_games ORDER BY slate_id")
 

@@ -134,12 +134,12 @@ def test_csv_round_trip_replaces_earlier_output(spark, tmp_path):
     assert_same_rows(read_slate(spark, f"{tmp_path}/out"), rows.select(*SLATE_COLUMNS))
 
 
-@pytest.mark.parametrize("target", ["", "notes.txt"])
-def test_csv_output_never_replaces_other_files(spark, tmp_path, target):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name, target", [("notes.txt", ""), ("notes.txt", "notes.txt"), (".hidden", "")])
+def test_csv_output_never_replaces_other_files(spark, tmp_path, name, target):
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError, match=name):
         write_csv(game_logs(spark, x=[1]), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_a_slate_binds_by_column_name(spark, tmp_path):
