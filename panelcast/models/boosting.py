@@ -93,8 +93,9 @@ def _training_record(number: int, fit: Fit) -> dict[str, str]:
 def _bin_edges(rows: DataFrame, sizes: list[int], max_bins: int) -> list[np.ndarray]:
     """Per fit and feature, the upper edge of each bin. Only the edges come from a sample; all rows are trained on."""
     drawn = rows.where(F.col("draw") * F.lit(sizes)[F.col("fit")] < EDGE_SAMPLE_ROWS)
-    sample, edges = drawn.select("fit", "inputs").toArrow().to_pandas(), []
-    for _, own in sample.groupby("fit"):
+    sample = drawn.groupBy("fit", "key").agg(F.min("inputs").alias("inputs"))
+    edges = []
+    for _, own in sample.toArrow().to_pandas().groupby("fit"):
         quantiles = np.quantile(np.stack(own.inputs), np.arange(EDGE_CANDIDATES) / EDGE_CANDIDATES, axis=0)
         edges.append(np.array([_pick_edges(candidates, max_bins) for candidates in quantiles.T]))
     return edges

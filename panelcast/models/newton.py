@@ -116,7 +116,8 @@ class _Newton:
             self.trial = self._best if self.is_done else -_solve(sums.curvature + np.diag(penalty), sums.gradient)
             return
         objective = sums.loss + penalty @ self.trial**2 / 2
-        if not objective <= self._best_objective + 1e-12 * (abs(self._best_objective) + sums.weight):
+        rounding = 1e-12 * (abs(self._best_objective) + sums.weight)
+        if np.isnan(objective) or objective > self._best_objective + rounding:
             self.trial = (self.trial + self._best) / 2
             return
         gradient = sums.gradient + penalty * self.trial
