@@ -104,6 +104,7 @@ def _tally(rows: DataFrame, score: str, label: str, by: Sequence[str], weight: s
 
 
 def _area(tally: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The area per group, and as ``doubt`` the most that levels of mixed scores can have moved it."""
     ranked = Series.of(tally, by, ["level"]).with_running_sums({"outranked": "negatives"}).to_rows()
     combinations = "double(sum(positives)) * sum(negatives)"
     return ranked.groupBy(*by).agg(

@@ -1,3 +1,5 @@
+"""The tests of panelcast."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")
