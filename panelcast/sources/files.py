@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would give it, so that other readers find the same place."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
     """The sorted names in ``folder``, if it exists. Names that Spark would not read count only with ``hidden``."""
     system, location = _resolve(spark, folder)
