@@ -1,17 +1,13 @@
-"""Gradient boosting under squared error, in a few dozen passes over the data.
+"""Gradient boosting under squared error, strictly one tree after the other.
 
-Boosting one tree level per Spark job, as MLlib does, takes 1,800 jobs for 300 trees of depth 6, and
-as many again for every fold. Here the trees grow in an overlapping wave: each pass starts a few new
-trees and deepens all unfinished ones by a level, for all fits at once. Tasks sum histograms of
-their rows, Spark shuffles those by tree, and the receiving tasks choose the splits.
-
-A tree's splits are chosen while the trees just before it are still growing. Its leaf values are
-settled afterwards, and are those that boosting one tree at a time gives these splits.
+The examples are binned where they lie, and only the bytes are shuffled into shards of bounded size. For each
+level of a tree, every shard sums its histograms, Spark merges them, and the merged sums give the splits. All
+folds share these passes. Fits that fill no more than a shard each have nothing to merge, so each shard's task
+runs through the levels by itself. The sums are exact, so the model is the same for any number of shards.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -21,84 +17,80 @@ from pyspark.sql import functions as F
 from panelcast.functions.names import quoted
 from panelcast.functions.reshape import stack_records
 from panelcast.models import histograms
-from panelcast.models.histograms import BLOCK_SCHEMA, SUMS_SCHEMA, SUMS_TYPE, Wave
+from panelcast.models.histograms import BLOCK_SCHEMA, SUMS_SCHEMA, TREES_SCHEMA, Binning, Booster
 from panelcast.models.targets import Fit
 from panelcast.models.trees import Tree, TreeModel, TreeSettings
+from panelcast.operators.joins import max_tasks
 from panelcast.operators.labels import EXAMPLE_KEY, WEIGHT, label_of
 from panelcast.workspace import checkpoint
 
-# The bin edges of a fit are picked among so many quantiles of a sample of about so many rows.
-EDGE_CANDIDATES, EDGE_SAMPLE_ROWS = 512, 5_000
-
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2_000, 2_000_000
+# The bin edges of a feature are picked among so many quantiles of all training rows.
+EDGE_CANDIDATES = 1_024
 
-# No task merges the sums of more shards than this.
-MERGE_FAN_IN = 64
+# About where summing a level starts to take longer than scheduling a job for it.
+SHARD_ROWS_SETTING = "spark.panelcast.shardRows"
+DEFAULT_SHARD_ROWS = 500_000
 
-# Finished trees are applied anew in each pass until this many have piled up, then folded into the shards.
-MAX_UNAPPLIED_TREES = 40
+# No task merges the sums of more shards than this, and the driver receives no more.
+MERGE_FAN_IN = 32
 
-# The trees that start together have at most this many leaves, which bounds the sums of a pass.
-MAX_WAVE_LEAVES = 1_024
+# Finished trees are applied anew in each pass until they are folded into the cached shards. From time to time
+# those go to shared storage, which limits what a lost executor makes Spark recompute.
+TREES_PER_CACHE, TREES_PER_CHECKPOINT = 5, 50
 
-# Trees that start together choose similar splits, so their starts are spread over at least this many passes.
-MIN_WAVES = 30
+# The summed size of a fit's labels spans this many bits of the grid, which leaves a double some room above it.
+GRID_BITS = 46
 
 
 def fit_tree_models(examples: DataFrame, fits: Sequence[Fit], settings: TreeSettings) -> list[TreeModel]:
     """Fit all ``fits`` together. Rows are sampled by their keys, so a retried task draws the same ones."""
     if not fits:
         return []
-    sizes, means = _sizes_and_means(examples, fits)
-    rows = stack_records(examples, map(_training_record, range(len(fits)), fits)).where("weight > 0")
-    edges = _bin_edges(rows, sizes, settings.max_bins)
-    n_shards = _count_shards(sum(sizes), examples.sparkSession.sparkContext.defaultParallelism)
-    dealt = _deal(rows, sizes, n_shards)
-    shards = checkpoint(dealt.mapInArrow(partial(histograms.bin_rows, edges, means), BLOCK_SCHEMA))
-
-    ensembles = [_Ensemble(settings, np.zeros(len(fit.target.features))) for fit in fits]
-    while len(ensembles[0].finished) < settings.n_trees:
-        if len(ensembles[0].unapplied) >= MAX_UNAPPLIED_TREES:
-            trees = [ensemble.hand_off() for ensemble in ensembles]
-            shards = checkpoint(shards.mapInArrow(partial(histograms.apply_trees, trees), BLOCK_SCHEMA))
-        waves = [ensemble.next_wave() for ensemble in ensembles]
-        for ensemble, results in zip(ensembles, _run_pass(shards, n_shards, waves, settings)):
-            ensemble.take(results)
-    return [ensemble.model(*parts) for ensemble, *parts in zip(ensembles, fits, means, edges)]
-
-
-def _sizes_and_means(examples: DataFrame, fits: Sequence[Fit]) -> tuple[list[int], list[float]]:
-    def mean_label(fit: Fit) -> str:
-        weight = f"if({fit.where}, {WEIGHT}, NULL)"
-        return f"sum({weight} * {quoted(label_of(fit.target.name))}) / sum({weight})"
-
-    found = list(examples.selectExpr(*(f"count_if({fit.where})" for fit in fits), *map(mean_label, fits)).first())
-    sizes, means = found[: len(fits)], found[len(fits) :]
-    if 0 in sizes:
-        raise ValueError(f"There are no training rows for {fits[sizes.index(0)].target.name}")
-    return sizes, means
-
-
-def _training_record(number: int, fit: Fit) -> dict[str, str]:
-    return {
-        "fit": str(number),
-        "key": EXAMPLE_KEY,
-        "draw": f"pmod({EXAMPLE_KEY}, {1 << 40}) / {1 << 40}",
-        "weight": f"double(if({fit.where}, {WEIGHT}, 0))",
-        "label": quoted(label_of(fit.target.name)),
-        "inputs": f"array({', '.join(map(quoted, fit.target.features))})",
-    }
-
-
-def _bin_edges(rows: DataFrame, sizes: list[int], max_bins: int) -> list[np.ndarray]:
-    """Per fit and feature, the upper edge of each bin. Only the edges come from a sample; all rows are trained on."""
-    drawn = rows.where(F.col("draw") * F.lit(sizes)[F.col("fit")] < EDGE_SAMPLE_ROWS)
-    sample = drawn.groupBy("fit", "key").agg(F.min("inputs").alias("inputs"))
-    edges = []
-    for _, own in sample.toArrow().to_pandas().groupby("fit"):
-        quantiles = np.quantile(np.stack(own.inputs), np.arange(EDGE_CANDIDATES) / EDGE_CANDIDATES, axis=0)
-        edges.append(np.array([_pick_edges(candidates, max_bins) for candidates in quantiles.T]))
-    return edges
+    columns = list(dict.fromkeys(column for fit in fits for column in _columns_of(fit)))
+    profiles, binnings, boosters = _profiles(examples, fits), [], []
+    for fit, profile in zip(fits, profiles):
+        edges = np.array([_pick_edges(np.array(own), settings.max_bins) for own in profile["quantiles"] if own])
+        binnings.append(Binning(list(map(columns.index, _columns_of(fit))), edges, profile["mean"]))
+        boosters.append(Booster(settings, len(edges), 2.0 ** (math.frexp(profile["mass"])[1] - GRID_BITS)))
+    numbers = examples.selectExpr(f"{EXAMPLE_KEY} AS key", f"array({', '.join(columns)}) AS numbers")
+    blocks = numbers.mapInArrow(partial(histograms.bin_rows, binnings), BLOCK_SCHEMA)
+
+    sizes = [profile["size"] for profile in profiles]
+    shard_rows = int(examples.sparkSession.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+    if max(sizes) > shard_rows:
+        _grow_in_passes(blocks, math.ceil(sum(sizes) / shard_rows), boosters, settings)
+    else:
+        _grow_in_shards(blocks, boosters)
+    return list(map(_model, fits, binnings, boosters))
+
+
+def _columns_of(fit: Fit) -> list[str]:
+    """The SQL of a fit's weight, label and inputs."""
+    names = (label_of(fit.target.name), *fit.target.features)
+    return [f"double(if({fit.where}, {WEIGHT}, 0))", *map(quoted, names)]
+
+
+def _profiles(examples: DataFrame, fits: Sequence[Fit]) -> list[dict]:
+    """Over all rows of each fit: their number, the labels' ``mean`` and summed size, and each feature's quantiles."""
+    records = (
+        {"fit": str(number), "weight": weight, "label": label, "inputs": f"array({', '.join(inputs)})"}
+        for number, (weight, label, *inputs) in enumerate(map(_columns_of, fits))
+    )
+    shares = F.split(F.lit(" ".join(map(str, np.arange(EDGE_CANDIDATES) / EDGE_CANDIDATES))), " ").cast("array<double>")
+    places = range(max(len(fit.target.features) for fit in fits))
+    quantiles = (F.percentile_approx(F.get("inputs", place), shares, 4 * EDGE_CANDIDATES) for place in places)
+    rows = stack_records(examples.coalesce(max_tasks(examples)), records).where("weight > 0")
+    profiles = rows.groupBy("fit").agg(
+        F.expr("count(*) AS size"),
+        F.expr("sum(weight * label) / sum(weight) AS mean"),
+        F.expr("sum(weight * abs(label)) AS mass"),
+        F.array(*quantiles).alias("quantiles"),
+    )
+    found = {profile["fit"]: profile for profile in profiles.toArrow().to_pylist()}
+    for number, fit in enumerate(fits):
+        if number not in found:
+            raise ValueError(f"There are no training rows for {fit.target.name}")
+    return [found[number] for number in range(len(fits))]
 
 
 def _pick_edges(quantiles: np.ndarray, max_bins: int) -> np.ndarray:
@@ -108,88 +100,42 @@ def _pick_edges(quantiles: np.ndarray, max_bins: int) -> np.ndarray:
     return np.append(quantiles[np.searchsorted(progress, marks)], np.inf)
 
 
-def _count_shards(n_rows: int, cores: int) -> int:
-    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)))
-
-
-def _deal(rows: DataFrame, sizes: list[int], n_shards: int) -> DataFrame:
-    """Lay the fits end to end and cut equal shards, so that a task keeps histograms for few fits."""
-    fit, starts = F.col("fit"), np.cumsum([0, *sizes]).tolist()
-    place = F.lit(starts)[fit] + F.col("draw") * F.lit(sizes)[fit]
-    return rows.repartitionById(n_shards, (place / sum(sizes) * n_shards).cast("int"))
-
-
-def _run_pass(
-    shards: DataFrame, n_shards: int, waves: Sequence[Wave], settings: TreeSettings
-) -> list[dict[int, np.ndarray]]:
-    """Per fit and growing tree: its next level or, at full depth, the sums that settle its leaves."""
-    sums, n_parts = shards.mapInArrow(partial(histograms.sum_residuals, waves, settings), SUMS_SCHEMA), n_shards
+def _grow_in_passes(blocks: DataFrame, n_shards: int, boosters: Sequence[Booster], settings: TreeSettings) -> None:
+    cached = [checkpoint(blocks.repartition(n_shards, "fit", "key")).persist()]
+    try:
+        for applied in range(0, settings.n_trees, TREES_PER_CACHE):
+            if applied:
+                trees = [booster.trees[-TREES_PER_CACHE:] for booster in boosters]
+                shards = cached[-1].mapInArrow(partial(histograms.apply_trees, trees), BLOCK_SCHEMA)
+                cached.append((shards if applied % TREES_PER_CHECKPOINT else checkpoint(shards)).persist())
+            for _ in range(min(TREES_PER_CACHE, settings.n_trees - applied) * settings.max_depth):
+                trees, levels = zip(*((booster.trees[applied:], booster.level) for booster in boosters))
+                sums = cached[-1].mapInArrow(partial(histograms.sum_level, trees, levels, settings), SUMS_SCHEMA)
+                for fit, total in _merged(sums, n_shards).items():
+                    boosters[fit].split(total)
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+    finally:
+        for shards in reversed(cached):
+            shards.unpersist()
+
+
+def _merged(sums: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
     while n_parts > MERGE_FAN_IN:
         n_parts = math.ceil(n_parts / MERGE_FAN_IN)
         lanes = sums.withColumn("lane", (F.spark_partition_id() / MERGE_FAN_IN).cast("int"))
         sums = lanes.repartitionById(n_parts, "lane").mapInArrow(histograms.merge_sums, SUMS_SCHEMA)
-    by_tree = sums.repartition(min(n_shards, sum(len(wave.growing) for wave in waves)), "fit", "tree")
-    choose_splits = partial(histograms.choose_splits, [wave.columns for wave in waves], settings)
-    results: list[dict[int, np.ndarray]] = [{} for _ in waves]
-    for fit, number, result in by_tree.mapInArrow(choose_splits, SUMS_SCHEMA).collect():
-        results[fit][number] = np.frombuffer(result, SUMS_TYPE).astype(float)
-    return results
-
-
-@dataclass
-class _Ensemble:
-    """The trees of one fit while they grow."""
-
-    settings: TreeSettings
-    gains: np.ndarray
-    finished: list[Tree] = field(default_factory=list)
-    unapplied: list[Tree] = field(default_factory=list)
-    growing: dict[int, Tree] = field(default_factory=dict)
-    columns: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def next_wave(self) -> Wave:
-        """Start the trees that are due, and describe the next pass."""
-        settings, n_features = self.settings, len(self.gains)
-        limit = min(settings.n_trees // MIN_WAVES, MAX_WAVE_LEAVES >> settings.max_depth)
-        together = min(round(settings.overlap / settings.learning_rate), limit)
-        due = max(together, 1) if settings.overlap or not self.growing else 0
-        for number in range(len(self.finished) + len(self.growing), settings.n_trees)[:due]:
-            shuffled = np.random.default_rng([settings.seed, number]).permutation(n_features)
-            self.columns[number] = np.sort(shuffled[: max(1, int(n_features * settings.column_sample))])
-            self.growing[number] = Tree(np.zeros(0, int), np.zeros(0, np.uint8), np.zeros(1))
-        return Wave(self.unapplied, self.growing, self.columns)
-
-    def take(self, results: Mapping[int, np.ndarray]) -> None:
-        """Take in the results of a pass."""
-        lines = {number: results[number].reshape(-1, len(tree.values)) for number, tree in self.growing.items()}
-        self._settle({number: sums for number, sums in lines.items() if number not in self.columns})
-        for number in list(self.columns):
-            self._deepen(number, lines[number])
-
-    def hand_off(self) -> list[Tree]:
-        """The finished trees that the stored residuals lack, on the promise that they will be applied."""
-        trees, self.unapplied = self.unapplied, []
-        return trees
-
-    def model(self, fit: Fit, mean: float, edges: np.ndarray) -> TreeModel:
-        """The finished trees, cutting at feature values instead of bin numbers."""
-        trees = tuple(tree._replace(cuts=edges[tree.features, tree.cuts]) for tree in self.finished)
-        return TreeModel(fit.target.features, mean, trees, tuple(self.gains.tolist()))
-
-    def _deepen(self, number: int, level: np.ndarray) -> None:
-        tree, (features, cuts, gains, left, right) = self.growing[number], level
-        features, cuts, values = features.astype(int), cuts.astype(np.uint8), np.column_stack([left, right]).ravel()
-        self.growing[number] = Tree(np.append(tree.features, features), np.append(tree.cuts, cuts), values)
-        np.add.at(self.gains, features, gains)
-        if self.growing[number].depth == self.settings.max_depth:
-            del self.columns[number]
-
-    def _settle(self, ready: Mapping[int, np.ndarray]) -> None:
-        """Fix the leaves of one tree after the other, correcting each one's residuals for the changes before it."""
-        changes = np.zeros(0)
-        for number, sums in ready.items():
-            tree, weight, residual, shared_weight = self.growing.pop(number), sums[0], sums[1], sums[2:]
-            values = histograms.leaf_values(weight, residual - changes @ shared_weight, self.settings)
-            changes = np.append(changes, values - tree.values)
-            self.finished.append(tree._replace(values=values))
-            self.unapplied.append(self.finished[-1])
+    (totals,) = histograms.merge_sums(sums.toArrow().to_batches())
+    return {row["fit"]: np.frombuffer(row["sums"], complex) for row in totals.to_pylist()}
+
+
+def _grow_in_shards(blocks: DataFrame, boosters: Sequence[Booster]) -> None:
+    shards = blocks.repartitionById(len(boosters), "fit")
+    for fit, gains, trees in shards.mapInArrow(partial(histograms.grow_alone, boosters), TREES_SCHEMA).collect():
+        boosters[fit].gains, boosters[fit].trees = np.array(gains), [Tree(*map(np.array, tree)) for tree in trees]
+
+
+def _model(fit: Fit, binning: Binning, booster: Booster) -> TreeModel:
+    """The finished trees, cutting at feature values instead of bin numbers."""
+    trees = tuple(tree._replace(cuts=binning.edges[tree.features, tree.cuts]) for tree in booster.trees)
+    return TreeModel(fit.target.features, binning.mean, trees, tuple(booster.gains.tolist()))

@@ -1,7 +1,7 @@
-"""What the tasks of a boosting pass do: sum residuals per tree, merge those sums, and choose splits."""
+"""The arithmetic of boosting: tasks sum residuals per leaf, feature and bin, and those sums decide the splits."""
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,25 +14,34 @@ from panelcast.models.trees import Tree, TreeSettings
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "fit INT, bins BINARY, key BINARY, weight BINARY, residual BINARY"
-SUMS_SCHEMA = "fit INT, tree INT, sums BINARY"
-
-# Sums are added up in double precision but travel in single, which halves the shuffle.
-SUMS_TYPE = np.float32
+SUMS_SCHEMA = "fit INT, sums BINARY"
+TREES_SCHEMA = """
+    fit BIGINT, gains ARRAY<DOUBLE>,
+    trees ARRAY<STRUCT<features: ARRAY<BIGINT>, cuts: ARRAY<BIGINT>, values: ARRAY<DOUBLE>>>"""
 
 Batches = Iterator[pa.RecordBatch]
-_Totals = dict[tuple[int, int], np.ndarray]
 
 
-class Wave(NamedTuple):
-    """The trees of one fit that a pass must know, by their numbers.
+class Level(NamedTuple):
+    """A request for sums: over the ``wanted`` leaves of tree ``number`` as grown so far, in its sampled ``columns``.
 
-    ``unapplied`` are finished, but not yet subtracted from the stored residuals. Of the ``growing``
-    ones, those that still split have their sampled ``columns``; the rest are ready to settle.
+    Terms are rounded to multiples of ``grid``, a power of two far below the labels' precision. Their sums are
+    then exact, so that neither the order of the rows nor their division among tasks can change a split.
     """
 
-    unapplied: Sequence[Tree]
-    growing: Mapping[int, Tree]
-    columns: Mapping[int, np.ndarray]
+    number: int
+    tree: Tree
+    columns: np.ndarray
+    wanted: np.ndarray
+    grid: float
+
+
+class Binning(NamedTuple):
+    """How a fit's blocks are made. ``lines`` are the places of its weight, label and inputs among a row's numbers."""
+
+    lines: list[int]
+    edges: np.ndarray
+    mean: float
 
 
 class Block(NamedTuple):
@@ -56,18 +65,68 @@ class Block(NamedTuple):
         return pa.record_batch([pa.array([self.fit], pa.int32()), *cells], self._fields)
 
     def after(self, trees: Sequence[Tree]) -> "Block":
-        return self._replace(residual=self.residual - sum(tree.predict(self.bins) for tree in trees))
-
-
-def bin_rows(edges: Sequence[np.ndarray], means: Sequence[float], batches: Batches) -> Batches:
-    """Turn training rows into blocks."""
+        return self._replace(residual=np.subtract.reduce([self.residual, *(tree.predict(self.bins) for tree in trees)]))
+
+    def sums(self, level: Level, settings: TreeSettings) -> np.ndarray:
+        """The weight and residual of the tree's sampled rows, by column, wanted leaf and bin.
+
+        The two ride in one complex number, so a single scatter adds both.
+        """
+        leaves = level.tree.leaves(self.bins)
+        rows = np.flatnonzero(level.wanted[leaves] & _is_sampled(self.key, level.number, settings))
+        weight, cells = self.weight[rows], leaves[rows] // 2 * settings.max_bins
+        terms = weight + 1j * level.grid * np.rint(weight * self.residual[rows] / level.grid)
+        sums = np.zeros((len(level.columns), level.wanted.sum() * settings.max_bins), complex)
+        for line, column in zip(sums, level.columns):
+            np.add.at(line, cells + self.bins[column].take(rows), terms)
+        return sums
+
+
+class Booster:
+    """The trees of one fit. Each grows level by level on what all earlier, finished trees leave unexplained."""
+
+    def __init__(self, settings: TreeSettings, n_features: int, grid: float) -> None:
+        self.settings, self.gains = settings, np.zeros(n_features)
+        self.trees: list[Tree] = []
+        self.level = self._root(grid)
+        self._parents = np.zeros(0)
+
+    def split(self, sums: np.ndarray) -> None:
+        """Add a level, given the sums over all rows that ``level`` asks for."""
+        settings, (_, tree, columns, wanted, grid) = self.settings, self.level
+        sums = sums.reshape(len(columns), -1, settings.max_bins).swapaxes(0, 1)
+        if tree.depth:
+            # Only the lighter of two siblings was summed; the other has the rest of their parent.
+            lighter, sums = sums, np.empty((len(wanted), *sums.shape[1:]), complex)
+            sums[wanted], sums[~wanted] = lighter, self._parents - lighter
+        column, cut, gain, sides = _best_splits(sums, settings)
+        np.add.at(self.gains, columns[column], gain)
+        values = settings.learning_rate * sides.imag / (sides.real + settings.leaf_penalty)
+        tree = Tree(np.append(tree.features, columns[column]), np.append(tree.cuts, cut), values.ravel())
+        if tree.depth == settings.max_depth:
+            self.trees.append(tree)
+            self.level = self._root(grid)
+        else:
+            is_lighter = sides.real.argmin(axis=1)[:, None] == np.arange(2)
+            self.level, self._parents = self.level._replace(tree=tree, wanted=is_lighter.ravel()), sums
+
+    def _root(self, grid: float) -> Level:
+        shuffled = np.random.default_rng([self.settings.seed, len(self.trees)]).permutation(len(self.gains))
+        columns = np.sort(shuffled[: max(1, int(len(shuffled) * self.settings.column_sample))])
+        stump = Tree(np.zeros(0, int), np.zeros(0, np.uint8), np.zeros(1))
+        return Level(len(self.trees), stump, columns, np.ones(1, bool), grid)
+
+
+def bin_rows(binnings: Sequence[Binning], batches: Batches) -> Batches:
+    """Turn training rows into one block for each fit that uses some of them."""
     for batch in batches:
-        for fit in batch["fit"].unique().to_pylist():
-            rows = batch.filter(np.asarray(batch["fit"]) == fit)
-            inputs = np.asarray(rows["inputs"].flatten()).reshape(len(rows), -1).T
-            bins = np.array(list(map(np.searchsorted, edges[fit], inputs)), np.uint8)
-            key, weight, label = (np.asarray(rows[name]) for name in ("key", "weight", "label"))
-            yield Block(fit, bins, key, weight, label - means[fit]).write()
+        numbers, keys = np.asarray(batch["numbers"].flatten()).reshape(len(batch), -1).T, np.asarray(batch["key"])
+        for fit, (lines, edges, mean) in enumerate(binnings):
+            used = np.flatnonzero(numbers[lines[0]])
+            if len(used):
+                weight, label, *inputs = numbers[np.ix_(lines, used)]
+                bins = np.array(list(map(np.searchsorted, edges, inputs)), np.uint8)
+                yield Block(fit, bins, keys[used], weight, label - mean).write()
 
 
 def apply_trees(trees: Sequence[Sequence[Tree]], batches: Batches) -> Batches:
@@ -75,66 +134,43 @@ def apply_trees(trees: Sequence[Sequence[Tree]], batches: Batches) -> Batches:
     return (block.after(trees[block.fit]).write() for block in Block.read(batches))
 
 
-def sum_residuals(waves: Sequence[Wave], settings: TreeSettings, batches: Batches) -> Batches:
-    """Sum, for every growing tree, the weight and residual of its sampled rows.
-
-    A tree that still splits gets them per feature, leaf and bin. One that is ready to settle gets
-    them per leaf, followed by the weight that its leaves share with those of each tree that settles
-    before it in this pass.
-    """
-    totals: _Totals = {}
-    for block in Block.read(batches):
-        unapplied, growing, columns = waves[block.fit]
-        residual, bins, settling = block.after(unapplied).residual, block.bins.astype(np.intp), []
-        for number, tree in growing.items():
-            key, leaves, n_leaves = (block.fit, number), tree.leaves(block.bins), len(tree.values)
-            weight = block.weight * _is_sampled(block.key, number, settings)
-            if number in columns:
-                if key not in totals:
-                    totals[key] = np.zeros((len(columns[number]), n_leaves * settings.max_bins * 2))
-                # Weight and residual ride in one complex number, so a single scatter adds both.
-                both = np.column_stack([weight, weight * residual]).view(complex)[:, 0]
-                cells = leaves * settings.max_bins
-                for line, column in zip(totals[key].view(complex), columns[number]):
-                    np.add.at(line, cells + bins[column], both)
-            else:
-                own = (np.bincount(leaves, amount, n_leaves) for amount in (weight, weight * residual))
-                shared = (np.bincount(earlier * n_leaves + leaves, weight, n_leaves**2) for earlier in settling)
-                totals[key] = totals.get(key, 0) + np.concatenate([*own, *shared])
-                settling.append(leaves)
-            residual -= tree.values[leaves]
-    return _emit(totals)
+def sum_level(
+    trees: Sequence[Sequence[Tree]], levels: Sequence[Level], settings: TreeSettings, batches: Batches
+) -> Batches:
+    """A shard's sums for each fit's level, after the ``trees`` that its stored residuals still lack."""
+    blocks = (block.after(trees[block.fit]) for block in Block.read(batches))
+    return _added_by_fit((block.fit, block.sums(levels[block.fit], settings)) for block in blocks)
 
 
 def merge_sums(batches: Batches) -> Batches:
-    """Add up the sums that belong to the same tree."""
-    return _emit(_totals(batches))
-
-
-def choose_splits(columns: Sequence[Mapping[int, np.ndarray]], settings: TreeSettings, batches: Batches) -> Batches:
-    """Merge each tree's sums and, if it still splits, replace them with its next level."""
-    totals = _totals(batches)
-    for fit, number in totals:
-        if number in columns[fit]:
-            totals[fit, number] = _next_level(totals[fit, number], columns[fit][number], settings)
-    return _emit(totals)
-
-
-def leaf_values(weight: np.ndarray, residual: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """What leaves with these sums add to the prediction."""
-    return settings.learning_rate * residual / (weight + settings.leaf_penalty)
-
-
-def _next_level(histograms: np.ndarray, columns: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """Five lines: each leaf's feature, cut, gain, left and right value. With nothing to gain, all rows go left."""
-    left = histograms.view(complex).reshape(len(columns), -1, settings.max_bins).swapaxes(0, 1).cumsum(axis=2)
+    """Add up the sums that belong to the same fit."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return _added_by_fit((row["fit"], np.frombuffer(row["sums"], complex)) for row in rows)
+
+
+def grow_alone(boosters: Sequence[Booster], batches: Batches) -> Batches:
+    """All trees of the fit whose only shard this is, since its sums need no merging."""
+    fits, *parts = zip(*Block.read(batches))
+    block, booster = Block(fits[0], *(np.concatenate(part, axis=-1) for part in parts)), boosters[fits[0]]
+    for _ in range(booster.settings.n_trees):
+        for _ in range(booster.settings.max_depth):
+            booster.split(block.sums(booster.level, booster.settings))
+        block = block.after(booster.trees[-1:])
+    fields = [[part.tolist() for part in parts] for parts in zip(*booster.trees)]
+    trees = pa.ListArray.from_arrays([0, len(booster.trees)], pa.StructArray.from_arrays(fields, Tree._fields))
+    yield pa.record_batch({"fit": [block.fit], "gains": [booster.gains], "trees": trees})
+
+
+def _best_splits(sums: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, ...]:
+    """Each leaf's column, cut and gain, and the sums on its two sides. With nothing to gain, all rows go left."""
+    left = sums.cumsum(axis=2)
     sides = np.stack([left, left[..., -1:] - left]).reshape(2, len(left), -1)
     explained = (sides.imag**2 / (sides.real + settings.leaf_penalty)).sum(axis=0)
     unsplit, leaves = settings.max_bins - 1, np.arange(len(left))
-    gains = np.where((sides.real > 0).all(axis=0), explained - explained[:, [unsplit]], 0.0)
+    gains = explained - explained[:, [unsplit]]
     best = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), unsplit)
-    chosen, (column, cut) = sides[:, leaves, best], np.divmod(best, settings.max_bins)
-    return np.vstack([columns[column], cut, gains[leaves, best], leaf_values(chosen.real, chosen.imag, settings)])
+    column, cut = np.divmod(best, settings.max_bins)
+    return column, cut.astype(np.uint8), gains[leaves, best], sides[:, leaves, best].T
 
 
 def _is_sampled(keys: np.ndarray, number: int, settings: TreeSettings) -> np.ndarray:
@@ -142,16 +178,10 @@ def _is_sampled(keys: np.ndarray, number: int, settings: TreeSettings) -> np.nda
     return (keys * multiplier) >> 32 < int(settings.row_sample * (1 << 32))
 
 
-def _totals(batches: Batches) -> _Totals:
-    totals: _Totals = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        key = row["fit"], row["tree"]
-        totals[key] = np.add(totals.get(key, 0), np.frombuffer(row["sums"], SUMS_TYPE), dtype=float)
-    return totals
-
-
-def _emit(totals: _Totals) -> Batches:
+def _added_by_fit(parts: Iterator[tuple[int, np.ndarray]]) -> Batches:
+    totals: dict[int, np.ndarray] = {}
+    for fit, sums in parts:
+        totals[fit] = totals.get(fit, 0) + sums
     if totals:
-        fits, trees = (pa.array(part, pa.int32()) for part in zip(*totals))
-        sums = [total.astype(SUMS_TYPE).tobytes() for total in totals.values()]
-        yield pa.record_batch({"fit": fits, "tree": trees, "sums": sums})
+        cells = [sums.tobytes() for sums in totals.values()]
+        yield pa.record_batch({"fit": pa.array(list(totals), pa.int32()), "sums": cells})

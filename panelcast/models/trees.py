@@ -22,9 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class TreeSettings:
     """How the trees are grown. Rows and columns are sampled afresh for every tree.
 
-    ``leaf_penalty`` shrinks each leaf as if it held that many more rows without error. ``overlap``
-    bounds the summed learning rate of the trees that start growing in the same pass; at 0, each tree
-    waits until the one before it is finished.
+    ``leaf_penalty`` shrinks each leaf as if it held that many more rows without error.
     """
 
     n_trees: int = 300
@@ -35,7 +33,6 @@ class TreeSettings:
     seed: int = 42
     leaf_penalty: float = 1.0
     max_bins: int = 32
-    overlap: float = 0.5
 
     def __post_init__(self) -> None:
         rules = {
@@ -46,7 +43,6 @@ class TreeSettings:
             "column_sample must be above 0 and at most 1": 0 < self.column_sample <= 1,
             "leaf_penalty must be above 0": self.leaf_penalty > 0,
             "max_bins must be from 2 to 256": 2 <= self.max_bins <= 256,
-            "overlap must be from 0 to 1": 0 <= self.overlap <= 1,
         }
         if not all(rules.values()):
             raise ValueError("; ".join(rule for rule, holds in rules.items() if not holds))

@@ -1,4 +1,4 @@
-"""Boosting in waves against boosting one tree at a time."""
+"""Boosting from histograms against textbook boosting, which tries every split of every node."""
 
 from dataclasses import replace
 
@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from panelcast.models import boosting
+from panelcast.models import boosting, histograms
 from panelcast.models.targets import Fit, Target
-from panelcast.models.trees import TreeSettings
-from tests.support import values
+from panelcast.models.trees import DEFAULT_TREES, TreeSettings
+from tests.support import spark_settings, values
 
 FEATURES = ["a", "b", "c", "constant"]
 TARGET = Target("y", "regression", tuple(FEATURES))
@@ -63,12 +63,16 @@ def held_out_guesses(spark, model):
     return np.array(values(model.predict(spark.createDataFrame(HELD_OUT), "guess"), "guess"))
 
 
-def test_without_overlap_it_is_textbook_boosting(spark):
-    settings = replace(UNSAMPLED, n_trees=4, learning_rate=0.3, overlap=0)
+def shards_of(spark, n_rows):
+    return spark_settings(spark, {boosting.SHARD_ROWS_SETTING: str(n_rows)})
+
+
+def test_it_is_textbook_boosting(spark):
+    settings = replace(UNSAMPLED, n_trees=4, learning_rate=0.3)
     assert_allclose(held_out_guesses(spark, *fit(spark, settings)), plain_boosting(settings), atol=1e-4)
 
 
-def test_overlap_keeps_exact_leaves_and_the_accuracy(spark):
+def test_every_leaf_fits_what_the_earlier_trees_left(spark):
     (model,) = fit(spark, UNSAMPLED)
     assert [tree.depth for tree in model.trees] == [3] * 60
     inputs, residual = np.ascontiguousarray(ROWS[FEATURES].T), ROWS.label_y - model.mean
@@ -87,12 +91,66 @@ def test_shards_and_fellow_fits_do_not_change_a_model_but_the_seed_does(spark, m
     settings = TreeSettings(n_trees=4, max_depth=2, row_sample=0.5, column_sample=0.75)
     alone = held_out_guesses(spark, *fit(spark, settings, "row_id < 900"))
     reseeded = held_out_guesses(spark, *fit(spark, replace(settings, seed=1), "row_id < 900"))
-    monkeypatch.setattr(boosting, "MAX_SHARD_ROWS", 400)
     monkeypatch.setattr(boosting, "MERGE_FAN_IN", 2)
-    assert_allclose(held_out_guesses(spark, fit(spark, settings, "true", "row_id < 900")[1]), alone, atol=1e-4)
+    with shards_of(spark, 400):
+        assert_allclose(held_out_guesses(spark, fit(spark, settings, "true", "row_id < 900")[1]), alone, atol=1e-9)
     assert not np.allclose(reseeded, alone, atol=1e-4)
 
 
+def correlated_rows(size: int) -> pd.DataFrame:
+    """Ten noisy readings of one hidden skill, as form features are, and a noisier label."""
+    chance = np.random.default_rng(3)
+    skill = chance.uniform(0, 9, size)
+    readings = {f"x{n}": (skill + chance.normal(0, 0.5 + n / 10, size)).round().clip(0, 9) for n in range(10)}
+    label = skill**2 / 2 + chance.normal(0, 10, size)
+    return pd.DataFrame({**readings, "label_y": label, "n_pairs": 1, "example_key": chance.integers(1 << 63, size=size)})
+
+
+def sequential_boosting(rows: pd.DataFrame, names: list[str], settings: TreeSettings) -> tuple[np.ndarray, float]:
+    """The importances and training error of trees grown node by node, on the library's row and column samples."""
+    inputs, residual = rows[names].to_numpy(), (rows.label_y - rows.label_y.mean()).to_numpy()
+    goes_left, gains = inputs[:, :, None] <= np.arange(9), np.zeros(len(names))
+
+    def grow(node: np.ndarray, depth: int) -> None:
+        used = node[is_sampled[node]]
+        left, total = goes_left[used][:, columns], residual[used].sum()
+        sums, counts = np.tensordot(residual[used], left, 1), left.sum(axis=0)
+        gain = sums**2 / (counts + 1) + (total - sums) ** 2 / (len(used) - counts + 1) - total**2 / (len(used) + 1)
+        if depth == 0 or gain.max() < 1e-9:
+            residual[node] -= settings.learning_rate * total / (len(used) + 1)
+            return
+        column, cut = np.argwhere(gain >= gain.max() - 1e-9)[0]
+        gains[columns[column]] += gain.max()
+        for side in (True, False):
+            grow(node[goes_left[node, columns[column], cut] == side], depth - 1)
+
+    for number in range(settings.n_trees):
+        is_sampled = histograms._is_sampled(rows.example_key.to_numpy(np.uint64), number, settings)
+        columns = np.sort(np.random.default_rng([settings.seed, number]).permutation(len(names))[:9])
+        grow(np.arange(len(rows)), settings.max_depth)
+    return gains / gains.sum(), residual.std()
+
+
+@pytest.mark.parametrize("shard_rows", [2000, 1000], ids=["one shard", "two shards"])
+def test_the_default_trees_equal_sequential_boosting_on_correlated_features(spark, shard_rows):
+    rows, names = correlated_rows(2000), [f"x{n}" for n in range(10)]
+    fits = [Fit(Target("y", "regression", tuple(names)))]
+    with shards_of(spark, shard_rows):
+        (model,) = boosting.fit_tree_models(spark.createDataFrame(rows), fits, DEFAULT_TREES)
+    importances, error = sequential_boosting(rows, names, DEFAULT_TREES)
+    guesses = sum(tree.predict(np.ascontiguousarray(rows[names].T)) for tree in model.trees)
+    assert_allclose(list(model.importances().values()), importances, atol=1e-6)
+    assert np.std(rows.label_y - guesses) == pytest.approx(error)
+
+
+def test_a_rare_value_in_a_large_table_gets_its_own_split(spark):
+    rows = spark.range(60_000).selectExpr("id AS example_key", "1L AS n_pairs", "if(id = 31000, -1D, id % 2) AS a")
+    rows = rows.selectExpr("*", "if(a < 0, 1e4, 0D) AS label_y")
+    stump = replace(UNSAMPLED, n_trees=1, max_depth=1)
+    (model,) = boosting.fit_tree_models(rows, [Fit(Target("y", "regression", ("a",)))], stump)
+    assert model.trees[0].cuts.tolist() == [-1]
+
+
 def test_a_fit_without_rows_fails(spark):
     with pytest.raises(ValueError, match="no training rows for y"):
         fit(spark, UNSAMPLED, "row_id < 0")
