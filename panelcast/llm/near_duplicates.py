@@ -75,7 +75,9 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = rows.withColumns({"key": F.xxhash64("node"), "load": F.greatest(F.octet_length("text"), F.lit(MIN_LOAD))})
     signed = materialize(_with_bands(rows, similarity).drop("text"))
     members = materialize(_neighbourhoods(signed, similarity))
-    texts = materialize(rows.join(members, "key", "left_semi").select("key", "node", "text").distinct())
+    # The candidates grow with the corpus, so they are never broadcast; hashing them spares sorting all texts.
+    wanted = rows.join(members.hint("shuffle_hash"), "key", "left_semi")
+    texts = materialize(wanted.select("node", "text").distinct().withColumn("key", F.xxhash64("node")))
 
     own_tile = F.array(F.pmod("key", "tiles"))
     tiles = F.when(F.col("key") == F.col("pivot"), _numbers_below(F.col("tiles"))).otherwise(own_tile)
