@@ -22,7 +22,6 @@ from panelcast.operators.windows import (
 
 # The context columns that join the default features wherever they exist.
 CONTEXT_FEATURES = ("team_implied_total", "pace", "weather_wind", "opp_def_epa_per_play", "opp_yac_allowed")
-MAX_DEFAULT_FEATURES = 200
 
 # Each interaction is the product of two columns.
 INTERACTIONS = {
@@ -72,9 +71,9 @@ def build_feature_table(
     """Normalize a feed, add form and context, and select the features as doubles with 0 for missing.
 
     The rows hold the ``keep`` columns, any ``same_date`` aggregates, the features and the four
-    identifiers. ``feature_cols`` may name any window measure, interaction, stat or context column;
-    only what it names is computed. ``only`` narrows the rows down once the windows have seen them
-    all, before context is joined.
+    identifiers. ``feature_cols`` may name any interaction, stat or context column, and any window
+    measure at the widths in ``settings``; only what it names is computed. ``only`` narrows the rows
+    down once the windows have seen them all, before context is joined.
     """
     logs, same_date = with_row_id(normalize_logs(feed)), same_date or {}
     require_columns(logs.columns, (*IDENTIFIERS, settings.group_col), "The game logs lack columns")
@@ -104,7 +103,7 @@ def default_features(
     own = len(feed.columns)
     candidates = dict.fromkeys([*columns[:own], *names_of(window_features(widths=settings.widths)), *columns[own:]])
     form = [name for name in candidates if "ewm" in name or ("roll" in name and "mean" in name)]
-    return [*form, *(name for name in CONTEXT_FEATURES if name in columns)][:MAX_DEFAULT_FEATURES]
+    return [*form, *(name for name in CONTEXT_FEATURES if name in columns)]
 
 
 def windows_behind(feature_cols: Sequence[str], settings: FeatureSettings) -> list[WindowFeature]:

@@ -11,7 +11,7 @@ from panelcast.functions.names import canonical_name, defense_metric_name
 from panelcast.functions.numbers import clip_negative
 from panelcast.functions.reshape import small_table
 from panelcast.operators.context import add_defense_context, add_game_context
-from panelcast.operators.features import build_feature_table, default_features
+from panelcast.operators.features import CONTEXT_FEATURES, FeatureSettings, build_feature_table, default_features
 from panelcast.operators.normalize import normalize_logs
 from panelcast.plans import context, features
 from tests.support import assert_same_rows, day, game_logs, values
@@ -98,7 +98,14 @@ def test_default_features_follow_the_tables_at_hand(spark):
     assert names[:3] == ["targets_roll3_mean", "targets_ewm3", "receptions_roll3_mean"] and len(names) == 46
     assert len(default_features(logs, games=logs.select("game_id", "game_date"))) == 44
     assert default_features(logs.withColumnRenamed("x", "own_ewm")) == ["own_ewm", *names]
-    assert len(default_features(game_logs(spark, **{f"ewm{number}": [0] for number in range(190)}))) == 200
+    assert len(default_features(game_logs(spark, **{f"ewm{number}": [0] for number in range(190)}))) == 236
+
+
+def test_many_widths_crowd_out_no_feature(spark, small_dir):
+    tables = [spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("team_defense", "game_schedule")]
+    table = build_feature_table(game_logs(spark, x=[1]), *tables, settings=FeatureSettings(widths=tuple(range(2, 17))))
+    assert len(table.names) == 215 and table.names[-5:] == list(CONTEXT_FEATURES)
+    assert table.rows.columns[1:-4] == table.names
 
 
 def test_the_feature_list_comes_with_the_table(spark):
