@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
 
 BROADCAST_ROWS = 100_000
+LOOKUP_KEYS = 128
 MATCHES_PER_SALT = 1_000
 LEFT_SALTS = 32
 
@@ -28,6 +29,22 @@ def rows_with_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return join_null_safe(rows, others.select(key).dropna().distinct(), [key], "left_semi")
 
 
+def key_lookup(others: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the rows whose ``key`` occurs in ``others``, null matching null.
+
+    A few keys become a filter, by which Parquet skips what a table sorted by ``key`` holds of the others. More are
+    broadcast while their number allows it, so that the table is not shuffled.
+    """
+    keys = others.select(key).distinct()
+    # The values travel as text: Python would read a timestamp in the machine's time zone.
+    few = keys.limit(LOOKUP_KEYS + 1).select(F.col(key).cast("string")).collect()
+    if len(few) > LOOKUP_KEYS:
+        keys = broadcast_if_small(keys)
+        return lambda rows: join_null_safe(rows, keys, [key], "left_semi")
+    wanted = _any_of([F.col(key).eqNullSafe(F.lit(value).cast(keys.schema[key].dataType)) for (value,) in few])
+    return lambda rows: rows.where(wanted)
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute a table that is known to have only a few rows, so that every later use sees the same ones for free."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
@@ -76,12 +93,16 @@ def join_many_to_many(
     if sizes.where("_salts > 1").isEmpty():
         return join_null_safe(left, right, keys, how)
     crowded = broadcast_if_small(sizes.where("_salts > 1"))
-    ordinary = (join_null_safe(side, crowded, keys, "left_anti") for side in (left, right))
-    hot_left, hot_right = (join_null_safe(side, crowded, keys, "inner") for side in (left, right))
-    hot_left = _routed(hot_left, keys, _one_salt(left, str(LEFT_SALTS)), _every_salt("_salts"))
-    hot_right = _routed(hot_right, keys, _every_salt(str(LEFT_SALTS)), _one_salt(right, "_salts"))
-    salted = hot_left.join(hot_right.drop(*keys).hint("merge"), "_route").drop("_route")
-    return join_null_safe(*ordinary, keys, how).unionByName(salted)
+    # A crowded key first meets a stand-in that tells its salts, so that ``left`` is computed only once.
+    ordinary = join_null_safe(right, crowded, keys, "left_anti")
+    stand_ins = ordinary.unionByName(sizes.where("_salts > 1"), allowMissingColumns=True)
+    left_salt = _one_salt(left, f"if(_salts IS NULL, {1 << 62}, {LEFT_SALTS})")
+    rows = _routed(join_null_safe(left, stand_ins, keys, how), keys, left_salt, _every_salt("coalesce(_salts, 1)"))
+    hot = join_null_safe(right, crowded, keys, "inner")
+    hot = _routed(hot, keys, _every_salt(str(LEFT_SALTS)), _one_salt(right, "_salts"))
+    matches = hot.select("_route", F.struct(*map(quoted, right.columns)).alias("_match"))
+    values = {name: F.coalesce(F.col("_match")[name], quoted(name)) for name in right.columns if name not in keys}
+    return rows.join(matches.hint("merge"), "_route", "left").withColumns(values).drop("_route", "_match")
 
 
 def max_tasks(rows: DataFrame) -> int:
@@ -90,6 +111,13 @@ def max_tasks(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR. Parquet would prune a long IN list only by its smallest and largest value."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def _routed(rows: DataFrame, keys: Sequence[str], left_salt: str, right_salt: str) -> DataFrame:
     """Spread ``rows`` by key and salts over a fixed number of tasks, which adaptive execution will not merge."""
     parts = (*keys, "_left_salt", "_right_salt")

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import SLATE_COLUMNS
+from panelcast.operators import joins
 from panelcast.operators.context import add_defense_context
 from panelcast.operators.defense import adjusted_defense_effects
 from panelcast.operators.features import build_feature_table
-from panelcast.operators.joins import broadcast_if_small, join_many_to_many, join_null_safe
+from panelcast.operators.joins import broadcast_if_small, join_many_to_many, join_null_safe, key_lookup
 from panelcast.operators.labels import Labels
+from panelcast.operators.slate import build_two_sided_slate, first_future_games
 from panelcast.plans import context, features, form, ingest, slates, validation
 from panelcast.sources.csv_files import read_slate
 from panelcast.sources.tables import read_logs
-from tests.support import assert_same_rows, plan_of, spark_settings
+from tests.support import assert_same_rows, day, game_logs, plan_of, spark_settings
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -85,6 +87,35 @@ def test_salting_a_key_that_repeats_on_both_sides_keeps_every_pair(spark, how):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_crowded_context_tables_leave_one_pass_over_the_windows(spark):
+    logs = game_logs(spark, opp=["BBB", "CCC"], targets=[1, 2])
+    defense = spark.range(1001).selectExpr("'BBB' AS team", "id AS def_epa")
+    games = spark.range(1001).selectExpr("'g2' AS game_id", "id AS pace")
+    rows = build_feature_table(logs, defense, games).rows
+    assert plan_of(rows).count("MapInArrow") == 1
+    totals = rows.groupBy("row_id").agg(F.count("*"), F.sum("opp_def_epa_per_play"), F.sum("pace"))
+    assert sorted(totals.collect()) == [(1, 1001, 500_500, 0), (2, 1001, 0, 500_500)]
+
+
+def test_next_games_of_a_hot_team_need_no_more_rows_than_its_roster(spark):
+    logs = game_logs(spark, player_id=[f"p{number}" for number in range(300)], game_date=[day(1)] * 300)
+    games = game_logs(spark, game_date=[day(200 - number // 3) for number in range(300)])
+    schedule = games.selectExpr("game_id", "game_date", "team AS home_team", "opp AS away_team")
+    nearest, every = (build_two_sided_slate(logs, schedule, next_only) for next_only in (True, False))
+    assert (nearest.count(), every.count()) == (300, 300 * 300)
+    assert_same_rows(*(first_future_games(slate, logs).drop("n_dropped") for slate in (nearest, every)))
+
+
+@pytest.mark.parametrize("few_keys", [1, 128])
+def test_a_lookup_finds_the_same_rows_by_filter_and_by_join(spark, messy_dir, monkeypatch, few_keys):
+    monkeypatch.setattr(joins, "LOOKUP_KEYS", few_keys)
+    logs = spark.read.parquet(f"{messy_dir}/player_stats.parquet").select("row_id", "game_date")
+    batch = logs.where("game_date IS NULL OR hour(game_date) > 0")
+    found = key_lookup(batch, "game_date")(logs)
+    assert_same_rows(found, batch)
+    assert ("PushedFilters: [Or(" in plan_of(found, "formatted").partition("ReadSchema")[0]) == (few_keys > 1)
+
+
 def test_defense_effects_are_the_same_with_too_many_teams_to_broadcast(spark, small_dir):
     logs = read_logs(spark, small_dir)
     shuffled = adjusted_defense_effects(logs, sweeps=2, max_broadcast_teams=3)
