@@ -1,6 +1,6 @@
 """From a stats feed to training examples, and from examples to fitted models."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from panelcast.models.newton import fit_linear_models
 from panelcast.models.store import Model
 from panelcast.models.targets import CLASSIFICATION, REGRESSION, Fit, Target, resolve_targets
 from panelcast.models.trees import DEFAULT_TREES, TreeSettings
+from panelcast.operators.context import provided_metrics
 from panelcast.operators.features import DEFAULT_SETTINGS, FeatureSettings, build_feature_table, default_features
 from panelcast.operators.labels import Examples, Labels
 
@@ -31,15 +32,20 @@ def prepare_examples(
     table = build_feature_table(
         labels.logs, defense, games, feature_cols=needed, settings=settings, keep=kept, same_date=labels.totals
     )
-    return Examples.of(table.rows, labels), targets
+    return Examples.of(table.rows, labels, provided_metrics(defense, games)), targets
+
+
+def finish_models(examples: Examples, fits: Sequence[Fit], trees: TreeSettings) -> Iterator[dict[Fit, Model]]:
+    """Fit all ``fits`` and yield the models as they are finished: the linear ones, then each target's trees."""
+    yield from fit_linear_models(examples.rows, [fit for fit in fits if fit.target.family != REGRESSION])
+    for target in dict.fromkeys(fit.target for fit in fits if fit.target.family == REGRESSION):
+        own = [fit for fit in fits if fit.target == target]
+        yield dict(zip(own, fit_tree_models(examples.rows, own, trees)))
 
 
 def fit_models(examples: Examples, fits: Sequence[Fit], trees: TreeSettings = DEFAULT_TREES) -> dict[Fit, Model]:
-    """Fit everything in ``fits``, sharing the passes over the examples among the fits of a kind."""
-    boosted = [fit for fit in fits if fit.target.family == REGRESSION]
-    linear = [fit for fit in fits if fit.target.family != REGRESSION]
-    models = fit_linear_models(examples.rows, linear) + fit_tree_models(examples.rows, boosted, trees)
-    return dict(zip(linear + boosted, models))
+    """The models of all ``fits``, which share their passes over the examples."""
+    return {fit: model for models in finish_models(examples, fits, trees) for fit, model in models.items()}
 
 
 def fit_model(examples: Examples, target: Target, where: str = "true", trees: TreeSettings = DEFAULT_TREES) -> Model:

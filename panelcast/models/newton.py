@@ -9,7 +9,6 @@ rows, for all targets and folds at once, and Spark sums the parts. MLlib would s
 every model apart, and its logistic solver takes hundreds of passes on features this correlated.
 """
 
-import logging
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,8 +28,6 @@ from panelcast.operators.labels import WEIGHT, label_of, lowest_label_of
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-logger = logging.getLogger(__name__)
-
 POISSON_PENALTY = 1e-4
 LOGISTIC_PENALTY = 1.0
 MAX_ITERATIONS = 500
@@ -40,24 +37,29 @@ MAX_ITERATIONS = 500
 TOLERANCE = 1e-13
 
 
-def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> list[LinearModel]:
-    """Fit all ``fits`` to convergence. Fails if one has no examples, or a negative count among its labels."""
+def fit_linear_models(examples: DataFrame, fits: Sequence[Fit]) -> Iterator[dict[Fit, LinearModel]]:
+    """Fit all ``fits``, yielding after each pass the models that converged in it.
+
+    Fails if a fit has no examples, has a negative count among its labels, or does not converge.
+    """
     if not fits:
-        return []
+        return
     wanted = list(map(_columns_of, fits))
     columns = list(dict.fromkeys(column for own in wanted for column in own))
     problems = [_Problem(fit.target.family == POISSON, list(map(columns.index, own))) for fit, own in zip(fits, wanted)]
     numbers = examples.selectExpr(f"array({', '.join(columns)}) AS numbers")
     blocks = numbers.mapInArrow(partial(_pack, [each.lines[0] for each in problems]), "block BINARY").persist()
     try:
-        solvers = [_Newton(fit) for fit in fits]
+        solvers = dict(enumerate(map(_Newton, fits)))
         for _ in range(MAX_ITERATIONS):
-            trials = {i: (problems[i], solver.trial) for i, solver in enumerate(solvers) if not solver.is_done}
-            if not trials:
-                break
+            trials = {i: (problems[i], solver.trial) for i, solver in solvers.items()}
             for i, sums in _sum_over(blocks, len(columns), trials).items():
                 solvers[i].advance(sums)
-        return [solver.model() for solver in solvers]
+            yield {fits[i]: solvers.pop(i).model() for i in trials if solvers[i].is_done}
+            if not solvers:
+                return
+        names = ", ".join(dict.fromkeys(solver.target.name for solver in solvers.values()))
+        raise RuntimeError(f"No convergence in {MAX_ITERATIONS} iterations for: {names}")
     finally:
         blocks.unpersist()
 
@@ -126,9 +128,7 @@ class _Newton:
         self.is_done = gradient @ step <= TOLERANCE * sums.curvature[0, 0]
 
     def model(self) -> LinearModel:
-        if not self.is_done:
-            logger.warning("The fit for %s has not converged in %d iterations", self.target.name, MAX_ITERATIONS)
-        intercept, *coefficients = (self.trial if self.is_done else self._best).tolist()
+        intercept, *coefficients = self.trial.tolist()
         return LinearModel(self.target.family, self.target.features, intercept, tuple(coefficients))
 
     def _start_from_mean(self, sums: _Sums, is_poisson: bool) -> None:

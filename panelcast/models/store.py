@@ -6,7 +6,7 @@ which takes the place of the earlier ones.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from pathlib import PurePosixPath
 from urllib.parse import quote, unquote
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from panelcast.functions.names import require_columns
 from panelcast.models.linear import LinearModel
 from panelcast.models.targets import REGRESSION
-from panelcast.models.trees import Tree, TreeModel
+from panelcast.models.trees import Tree, TreeModel, TreeSettings
 from panelcast.operators.features import FeatureSettings
 from panelcast.sources import files
 
@@ -26,6 +26,22 @@ Model = LinearModel | TreeModel
 _PREFIX = "model_"
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """Everything that decided a model, so that a later run can tell whether it would train the same one.
+
+    ``data_digest`` stands for the training rows and labels, and so for their season. ``context`` names the
+    features that came from a context table, without which they would be mere placeholders.
+    """
+
+    family: str
+    features: tuple[str, ...]
+    context: tuple[str, ...]
+    data_digest: int
+    n_folds: int
+    trees: TreeSettings | None
+
+
 @dataclass(frozen=True)
 class TrainedModel:
     """A model with what is needed to apply and judge it.
@@ -42,6 +58,7 @@ class TrainedModel:
     run: int = 1
     place: int = 0
     path: str | None = None
+    recipe: Recipe | None = None
 
 
 class ModelStore:
@@ -87,9 +104,16 @@ class ModelStore:
             model = TreeModel(**{**model, "trees": tuple(Tree(*map(np.array, tree)) for tree in model["trees"])})
         else:
             model = LinearModel(**model)
+        if recipe := stored.get("recipe"):
+            stored["recipe"] = Recipe(**{**recipe, "trees": recipe["trees"] and TreeSettings(**recipe["trees"])})
         stored.update(model=model, settings=FeatureSettings(**stored["settings"]), path=path)
         return TrainedModel(**stored)
 
 
+def next_run(models: Mapping[str, TrainedModel]) -> int:
+    """The number of the training run that follows those which made ``models``."""
+    return 1 + max((trained.run for trained in models.values()), default=0)
+
+
 def _with_tuples(record: dict) -> dict:
     return {key: tuple(value) if isinstance(value, list) else value for key, value in record.items()}

@@ -26,6 +26,11 @@ def add_context(logs: DataFrame, defense: DataFrame | None, games: DataFrame | N
     return add_game_context(add_defense_context(logs, defense), games)
 
 
+def provided_metrics(defense: DataFrame | None, games: DataFrame | None) -> tuple[str, ...]:
+    """The metrics that :func:`add_context` takes from these tables, rather than filling them with placeholders."""
+    return (*(() if defense is None else DEFENSE_METRICS), *(() if games is None else GAME_METRICS))
+
+
 def add_defense_context(logs: DataFrame, defense: DataFrame | None) -> DataFrame:
     """Attach the rating of each row's opponent: that of the same date, if the table has dates.
 

@@ -8,7 +8,7 @@ gives the same model as fitting on pairs.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -93,7 +93,9 @@ class Examples:
     """Training pairs in condensed form.
 
     A row of ``rows`` with weight 1 is a single pair. A heavier one stands for its feature row paired
-    with all the ``labels`` of its player and date, and holds their mean.
+    with all the ``labels`` of its player and date, and holds their mean. A target's entry in ``digests``
+    changes with the rows' ids, players and dates, and with its labels. ``context`` names the metrics
+    that came from context tables.
     """
 
     rows: DataFrame
@@ -101,13 +103,17 @@ class Examples:
     n_rows: int
     n_pairs: int
     heaviest: int
+    digests: Mapping[str, int]
+    context: tuple[str, ...]
 
     @classmethod
-    def of(cls, features: DataFrame, labels: Labels) -> "Examples":
+    def of(cls, features: DataFrame, labels: Labels, context: Sequence[str] = ()) -> "Examples":
         """Store feature rows that carry the ``totals`` of ``labels``, for the many passes of training."""
         rows = materialize(features.withColumn(EXAMPLE_KEY, F.xxhash64("row_id")))
-        sizes = rows.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
-        return cls(rows, labels, *(size or 0 for size in sizes))
+        rounded = (F.col(quoted(label_of(target))).cast("float") for target in labels.targets)
+        digests = (F.sum(F.hash("row_id", *LABEL_KEYS, label)) for label in rounded)
+        found = [value or 0 for value in rows.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT), *digests).first()]
+        return cls(rows, labels, *found[:3], dict(zip(labels.targets, found[3:])), tuple(context))
 
     def with_rows(self, rows: DataFrame) -> "Examples":
         """The same pairs, with further columns or in another form."""

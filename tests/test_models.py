@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.cli import main
+from panelcast.models import newton
 from panelcast.models.fitting import fit_model, prepare_examples
 from panelcast.models.scoring import score, score_slate
 from panelcast.models.store import ModelStore
@@ -88,6 +90,55 @@ def test_resuming_skips_finished_models_and_ignores_half_written_ones(spark, tmp
     assert {name: each.n_rows for name, each in store.load().items()} == {"receptions": 2, "targets": 3}
 
 
+def test_a_stop_loses_no_model_whose_fits_have_ended(spark, tmp_path, monkeypatch):
+    logs = game_logs(spark, x=[0, 1, 2, 3, 5000], rec=[2, 2, 2, 2, 2], targets=[0, 0, 10, 1e6, 0])
+    targets = [Target(name, features=("x",)) for name in ("targets", "receptions")]
+    store, sum_over = ModelStore(spark, str(tmp_path)), newton._sum_over
+
+    def stopping(blocks, n_lines, trials):
+        if len(trials) == 1:
+            raise ConnectionError("The cluster is gone")
+        return sum_over(blocks, n_lines, trials)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(newton, "_sum_over", stopping)
+        train_models(logs, targets, store, n_folds=0)
+    assert list(store.load()) == ["receptions"]
+    assert [each.run for each in train_models(logs, targets, store, n_folds=0, resume=True)] == [2, 1]
+
+
+def test_resuming_refits_a_model_of_other_rows_or_settings(spark, tmp_path):
+    logs, store = game_logs(spark, x=[1, 2, 3], y=[1, 2, 4]), ModelStore(spark, str(tmp_path))
+    next_season = logs.withColumn("game_date", F.expr("game_date + INTERVAL 1 YEAR"))
+    request = {"feed": logs, "targets": [Target("y", features=("x",))], "trees": FEW_TREES, "n_folds": 0}
+    changes = [
+        {},
+        {"feed": next_season},
+        {"feed": next_season.withColumn("y", F.col("x"))},
+        {"settings": PREGAME_SETTINGS},
+        {"trees": TreeSettings(n_trees=2)},
+        {"targets": [Target("y", features=("x", "snaps"))]},
+        {"targets": [Target("y", "poisson", ("x", "snaps"))]},
+    ]
+    for run, change in enumerate(changes, start=1):
+        request |= change
+        assert [train_models(store=store, resume=True, **request)[0].run for _ in range(2)] == [run, run]
+
+
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="No convergence in 2 iterations for: y"):
+        fitted(game_logs(spark, x=[0, 1, 2, 3, 5000], y=[0, 0, 10, 1e6, 0]), "poisson")
+
+
+def test_a_model_trained_with_defense_is_not_scored_without(spark, tmp_path):
+    logs, store = game_logs(spark, rec=[1, 2, 4]), ModelStore(spark, str(tmp_path))
+    defense = spark.sql("SELECT 'BBB' AS team, 0.5D AS def_epa, 4D AS yac")
+    train_models(logs, ["receptions"], store, defense, n_folds=0)
+    with pytest.raises(ValueError, match="receptions needs a context table for: opp_def_epa_per_play, opp_yac_allowed"):
+        score_slate(logs, logs, store.load())
+
+
 def test_scoring_names_absent_features_and_keeps_the_training_settings(spark, tmp_path):
     logs, store = game_logs(spark, rec=[1, 2, 4, 3, 6]), ModelStore(spark, str(tmp_path))
     games = logs.selectExpr("game_id", "20D AS team_implied_total")
