@@ -84,15 +84,16 @@ def add_window_features(
     order: Sequence[str] = GAME_ORDER,
     position: str | None = None,
     same_date: Mapping[str, SameDate] | None = None,
+    frames: Mapping[str, Frame] | None = None,
 ) -> DataFrame:
     """Append ``features`` to normalized game logs. A row with a null ``group_col`` has no group and gets nulls.
 
-    The same pass can add each row's ``position`` in its group, from 1, and ``same_date`` aggregates.
-    Spark cannot prune columns across a weighted mean, so pass only those that are needed.
+    The same pass can add each row's ``position`` in its group, from 1, ``same_date`` aggregates and
+    further ``frames``. Spark cannot prune columns across a weighted mean, so pass only those that are needed.
     """
     logs = logs.drop(*names_of(features))
-    series = _measure(Series.of(logs, [group_col], order), features)
-    outputs = _outputs(logs, features, group_col)
+    series = _measure(Series.of(logs, [group_col], order), features, frames)
+    outputs = [*_outputs(logs, features, group_col), *map(quoted, frames or ())]
     if position:
         series = series.with_position(position)
         outputs.append(f"if({quoted(group_col)} IS NULL, NULL, {position}) AS {position}")
@@ -119,8 +120,8 @@ def latest_window_features(
     return last_rows.selectExpr("n_rows", *_outputs(logs, features, group_col))
 
 
-def _measure(series: Series, features: Sequence[WindowFeature]) -> Series:
-    frames = {}
+def _measure(series: Series, features: Sequence[WindowFeature], further: Mapping[str, Frame] | None = None) -> Series:
+    frames = dict(further or {})
     for feature in features:
         if feature.measure in _AGGREGATES:
             end = 0 if feature.include_current else -1

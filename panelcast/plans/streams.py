@@ -8,7 +8,7 @@ from panelcast.models.training import train_models
 from panelcast.operators.baselines import player_averages
 from panelcast.operators.features import CONTEXT_FEATURES
 from panelcast.operators.normalize import normalize_logs
-from panelcast.operators.windows import window_features
+from panelcast.operators.windows import names_of, window_features
 from panelcast.plans.defaults import SEASON
 from panelcast.plans.ingest import LOG_COLUMNS
 from panelcast.sources.seasons import load_season
@@ -42,7 +42,7 @@ def stream_context_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_schedule_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games discovered in a live play feed, each once."""
     folder = new_folder(spark, "stream-schedule")
-    schedule = BatchTable(spark, f"{folder}/schedule")
+    schedule = BatchTable(spark, f"{folder}/schedule", cluster_by=jobs.SCHEDULE_ORDER)
     drain(jobs.announce_games(replay_table(spark, data_dir, "play_by_play"), schedule), f"{folder}/checkpoint")
     return schedule.read()
 
@@ -50,10 +50,11 @@ def stream_schedule_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's five-game form, kept current as stat rows arrive in any order."""
     folder = new_folder(spark, "stream-form")
-    history, form = BatchTable(spark, f"{folder}/history"), KeyedTable(spark, f"{folder}/form", ["player_id"])
+    history = BatchTable(spark, f"{folder}/history", cluster_by=jobs.HISTORY_ORDER)
+    form = KeyedTable(spark, f"{folder}/form", ["player_id"])
     feed = replay_table(spark, data_dir, "player_stats")
     drain(jobs.track_form(feed, TRACKED_FORM, history, form), f"{folder}/checkpoint")
-    return form.read()
+    return form.read().select("player_id", "n_rows", "last_game_date", *names_of(TRACKED_FORM))
 
 
 def stream_score_slate(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:

@@ -5,7 +5,7 @@ changed or removed, so a failed write does no harm and a reader is never cut off
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +17,8 @@ from panelcast.sources import files
 _BATCH = "_batch"
 _PART, _WHOLE = "part", "whole"
 
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 class _Batch(NamedTuple):
     number: int
@@ -34,20 +36,22 @@ class BatchTable:
 
     A stream passes its ``batch_id``, and a batch that is already stored is then skipped; such a table
     belongs to that stream's checkpoint. More than ``max_batches`` batches are compacted into one.
+    Files are sorted by ``cluster_by``, so that a read of a few of its values skips the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_batches: int = 200) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_batches: int = 200, cluster_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.max_batches = max_batches
+        self.cluster_by = tuple(cluster_by)
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
         return bool(self._live_batches())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
-        return self._content(self._live_batches())
+    def read(self, lookup: Lookup | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the result. A ``lookup`` by key narrows its scans."""
+        return self._content(self._live_batches(), lookup)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``."""
@@ -63,20 +67,23 @@ class BatchTable:
         """Store the table's content as a single batch, which supersedes all earlier ones."""
         batches = self._live_batches()
         if len(batches) > 1:
-            self._commit(self._content(batches), batches[-1].number, _WHOLE)
+            rows = self._content(batches, None)
+            rows = rows.repartitionByRange(*self.cluster_by) if self.cluster_by else rows
+            self._commit(rows, batches[-1].number, _WHOLE)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished batches, which the table's owner may remove while no job is running."""
         live = {batch.folder for batch in self._live_batches()}
         return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in live]
 
-    def _content(self, batches: Sequence[_Batch]) -> DataFrame:
-        return self._scan(batches).drop(_BATCH)
+    def _content(self, batches: Sequence[_Batch], lookup: Lookup | None) -> DataFrame:
+        return self._scan(batches, lookup).drop(_BATCH)
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+    def _scan(self, batches: Sequence[_Batch], lookup: Lookup | None) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        rows = self.spark.read.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        return lookup(rows) if lookup else rows
 
     def _commit_once(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
         following = max((batch.number + 1 for batch in self._live_batches()), default=0)
@@ -85,6 +92,7 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
         rows.withColumn(_BATCH, F.lit(number).cast("long")).write.parquet(f"{self.path}/{folder}")
         files.publish_text(self.spark, f"{self.path}/_commits/{folder}", "")
 
@@ -104,7 +112,7 @@ class KeyedTable(BatchTable):
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = (), max_batches: int = 16
     ) -> None:
-        super().__init__(spark, path, max_batches)
+        super().__init__(spark, path, max_batches, cluster_by=key)
         self.key = tuple(key)
         self.version = tuple(version)
 
@@ -112,11 +120,11 @@ class KeyedTable(BatchTable):
         """Insert ``rows`` or let them replace stored rows whole. Without version columns, no key may repeat in them."""
         self.append(self._winners(rows, self.version) if self.version else rows, batch_id)
 
-    def _content(self, batches: Sequence[_Batch]) -> DataFrame:
-        rows = self._scan(batches[:1])
+    def _content(self, batches: Sequence[_Batch], lookup: Lookup | None) -> DataFrame:
+        rows = self._scan(batches[:1], lookup)
         if len(batches) > 1:
             # Most of the table lies in its first batch; only the keys changed since are ranked.
-            changes = self._scan(batches[1:])
+            changes = self._scan(batches[1:], lookup)
             changed = changes.select(*self.key)
             if self.version:
                 changes = changes.unionByName(join_null_safe(rows, changed, self.key, "left_semi"))

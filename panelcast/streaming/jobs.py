@@ -17,14 +17,19 @@ from panelcast.models.scoring import model_inputs, score
 from panelcast.models.store import TrainedModel
 from panelcast.operators.context import add_context
 from panelcast.operators.features import select_features, windows_behind
-from panelcast.operators.joins import join_null_safe, rows_with_key
+from panelcast.operators.joins import broadcast_if_small, join_null_safe, key_lookup
 from panelcast.operators.normalize import normalize_logs
+from panelcast.operators.running_form import advance_form, late_players
 from panelcast.operators.schedule import games_in_plays
 from panelcast.operators.upcoming import attach_form_as_of, form_after_each_game
-from panelcast.operators.windows import WindowFeature, latest_window_features, names_of
+from panelcast.operators.windows import WindowFeature
 from panelcast.sources.stored import BatchTable, KeyedTable
 from panelcast.workspace import materialize
 
+# How the tables of announce_games and track_form are best clustered, for the lookups that each batch makes.
+SCHEDULE_ORDER = ("game_date", "game_id")
+HISTORY_ORDER = ("player_id", *GAME_ORDER)
+
 
 def ingest_stats(feed: DataFrame, path: str) -> DataStreamWriter:
     """Append stat rows, normalized, to a Parquet table split by season."""
@@ -47,13 +52,13 @@ def announce_games(plays: DataFrame, schedule: BatchTable) -> DataStreamWriter:
     """Append every game to ``schedule`` when its first play arrives.
 
     A streaming ``dropDuplicates`` would shuffle every play, all of a busy game's to one task. Here
-    each task reduces its plays to games first.
+    each task reduces its plays to games first, and only the stored games of their dates are looked up.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         games = games_in_plays(batch)
         if schedule.exists():
-            games = join_null_safe(games, schedule.read(), GAME_COLUMNS, "left_anti")
+            games = join_null_safe(games, schedule.read(key_lookup(games, "game_date")), GAME_COLUMNS, "left_anti")
         schedule.append(games, batch_id)
 
     return plays.select(*GAME_COLUMNS).writeStream.foreachBatch(append)
@@ -64,17 +69,20 @@ def track_form(
 ) -> DataStreamWriter:
     """Keep each player's current ``features``, ``n_rows`` and ``last_game_date`` in ``form``.
 
-    A late row can land anywhere in a player's order and changes the weighted means from there on.
-    So the rows are kept in ``history``, not in per-player state that one task would have to hold,
-    and each batch recomputes the players that it touches.
+    Rows that come in order advance the small state that ``form`` also holds. A late row can land
+    anywhere in a player's order and changes the weighted means from there on, so all rows are kept
+    in ``history``, from which only the players with a late row are recomputed.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
-        touched = rows_with_key(history.read(), batch, "player_id")
-        last_dates = touched.groupBy("player_id").agg(F.max("game_date").alias("last_game_date"))
-        current = latest_window_features(touched, features).join(last_dates, "player_id")
-        form.upsert(current.select("player_id", "n_rows", "last_game_date", *names_of(features)), batch_id)
+        rows, state = batch, None
+        if form.exists():
+            state = form.read(key_lookup(batch, "player_id"))
+            late = broadcast_if_small(late_players(batch, state))
+            rows, state = (join_null_safe(part, late, ["player_id"], "left_anti") for part in (batch, state))
+            rows = rows.unionByName(history.read(key_lookup(late, "player_id")))
+        form.upsert(advance_form(rows, features, state), batch_id)
 
     stats = dict.fromkeys(feature.stat for feature in features)
     rows = normalize_logs(feed).where("player_id IS NOT NULL").select("player_id", *GAME_ORDER, *stats)
@@ -91,12 +99,13 @@ def score_arrivals(
 ) -> DataStreamWriter:
     """Append a prediction for every slate row, each from its player's games in ``feed`` up to its date.
 
-    The form after every game is computed once, beforehand; a batch only looks it up.
+    The form after every game is computed once, beforehand; a batch only looks up its own players.
     """
-    names, settings = model_inputs(models)
+    names, settings = model_inputs(models, defense, games)
     if settings.group_col != "player_id":
         raise ValueError(f"Slate rows can be scored one by one only on windows by player_id, not {settings.group_col}")
-    form = materialize(form_after_each_game(normalize_logs(feed), windows_behind(names, settings)))
+    form = form_after_each_game(normalize_logs(feed), windows_behind(names, settings))
+    form = materialize(form.sortWithinPartitions("player_id"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = with_missing_numbers(attach_form_as_of(batch, form), STATS)

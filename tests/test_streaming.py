@@ -1,21 +1,26 @@
 """Streaming jobs that stop between storing a batch and recording that they did."""
 
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.models.store import ModelStore
 from panelcast.models.targets import Target
 from panelcast.models.training import train_models
 from panelcast.operators.baselines import player_averages
 from panelcast.operators.features import CONTEXT_FEATURES
+from panelcast.operators.running_form import advance_form
+from panelcast.operators.windows import latest_window_features, names_of, window_features
 from panelcast.plans import ingest_sql, streams, streams_sql
 from panelcast.plans.ingest import LOG_COLUMNS
 from panelcast.sources.stored import BatchTable, KeyedTable
 from panelcast.sources.tables import read_logs, read_table
 from panelcast.streaming import jobs
 from panelcast.streaming.feeds import drain, open_feed, replay_table
-from tests.support import assert_same_rows, run_sql, values
+from panelcast.workspace import materialize
+from tests.support import assert_same_rows, game_logs, run_sql, spark_settings, values
 
 
 @pytest.fixture
@@ -57,7 +62,56 @@ def test_schedule(spark, small_dir, tmp_path, run_with_crash):
 def test_form(spark, small_dir, tmp_path, run_with_crash):
     history, form = BatchTable(spark, f"{tmp_path}/history"), KeyedTable(spark, f"{tmp_path}/form", ["player_id"])
     run_with_crash("player_stats", lambda feed: jobs.track_form(feed, streams.TRACKED_FORM, history, form))
-    assert_same_rows(form.read(), run_sql(small_dir, streams_sql.CURRENT_FORM))
+    expected = run_sql(small_dir, streams_sql.CURRENT_FORM)
+    assert_same_rows(form.read().select(expected.column_names), expected)
+
+
+def test_advancing_a_state_equals_measuring_the_whole_history(spark, short_slices):
+    chance, players = random.Random(1), ["hot", "hot", "hot", "steady", "blank", "paused"] * 200
+    players[10::97] = [f"rare{number % 5}" for number in range(13)]
+
+    def stat(number: int, player: str) -> float | None:
+        is_missing = player == "blank" or (player == "paused" and 30 < number < 1190) or chance.random() < 0.4
+        return None if is_missing else chance.uniform(0, 50)
+
+    stats = {name: [stat(*row) for row in enumerate(players)] for name in ("x", "y")}
+    logs, state = game_logs(spark, player_id=players, **stats), None
+    features = window_features(("mean", "std", "ewm"), [2, 40], list(stats))
+    for start, end in ((1, 500), (501, 1180), (1181, 1195), (1196, 1200)):
+        state = materialize(advance_form(logs.where(F.col("row_id").between(start, end)), features, state))
+    columns = ("player_id", "n_rows", *names_of(features))
+    assert_same_rows(state.select(*columns), latest_window_features(logs, features).select(*columns))
+
+
+def bytes_read(spark) -> int:
+    return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_a_small_batch_does_not_reread_the_history(spark, tmp_path):
+    history = BatchTable(spark, f"{tmp_path}/history", cluster_by=jobs.HISTORY_ORDER)
+    form = KeyedTable(spark, f"{tmp_path}/form", ["player_id"])
+
+    def arrive(first_id: int, last_id: int) -> int:
+        lines = spark.range(first_id, last_id + 1, 1, 1).selectExpr(
+            "id AS row_id",
+            "string(pmod(id, 100)) AS player_id",
+            "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2021-01-01') AS game_date",
+            *(f"rand() AS {stat}" for stat in ("targets", "receptions", "receiving_yards")),
+        )
+        lines.write.parquet(f"{tmp_path}/inbox", mode="append")
+        feed, before = open_feed(spark, f"{tmp_path}/inbox", "player_stats", 1), bytes_read(spark)
+        drain(jobs.track_form(feed, streams.TRACKED_FORM, history, form), f"{tmp_path}/checkpoint")
+        return bytes_read(spark) - before
+
+    # Vectored reads bypass the counters of the file system.
+    with spark_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        arrive(1, 400_000)
+        before = bytes_read(spark)
+        history.read().write.format("noop").mode("append").save()
+        one_scan = bytes_read(spark) - before
+        in_order, late = arrive(400_001, 400_010), arrive(-5, -5)
+    assert in_order < one_scan / 10 and late < one_scan / 3
+    assert form.read().agg(F.sum("n_rows")).first()[0] == 400_011
 
 
 def test_scoring(spark, small_dir, tmp_path, run_with_crash):
