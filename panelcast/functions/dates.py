@@ -1,21 +1,26 @@
 """Game dates that arrive as text.
 
 Accepted are ``YYYY-MM-DD``, the same followed by a space or ``T`` and ``hh:mm:ss``, and
-``MM/DD/YYYY``, with any spaces around them. Dates carry no time zone, so the session's zone
-cannot shift a join key.
+``MM/DD/YYYY``, with any spaces around them. A caller's ``formats``, written in the same notation, are
+tried before these. Dates carry no time zone, so the session's zone cannot shift a join key.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # The whole years that a nanosecond timestamp can hold, so that every date also fits pandas.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+USUAL_YEARS = ("1678", "2261")
+ALL_YEARS = ("0001", "9999")
 
 _ISO_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FRACTION = r"(\.[0-9]{1,6})?"
-_MONTH_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_MONTH_FIRST = "MM/DD/YYYY"
+_PART = re.compile("YYYY|MM|DD|hh|mm|ss")
 
 
 def parse_iso_day(text: Column) -> Column:
@@ -23,15 +28,15 @@ def parse_iso_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A(?!0000){_ISO_DAY}\z"), text.try_cast("timestamp_ntz"))
 
 
-def parse_date(text: Column, strict: bool = False, fractions: bool = False) -> Column:
+def parse_date(text: Column, strict: bool = False, any_timestamp: bool = False, formats: Sequence[str] = ()) -> Column:
     """The timestamp that ``text`` spells, else null.
 
-    If ``strict``, invalid text fails the job. With ``fractions``, seconds may have up to six decimals.
+    If ``strict``, invalid text fails the job. ``any_timestamp`` admits all years, and up to six decimals of a second.
     """
-    iso = F.regexp_replace(F.trim(text), _MONTH_FIRST, "$3-$1-$2")
-    time = _TIME_OF_DAY + (_FRACTION if fractions else "")
+    iso = F.coalesce(*(_as_iso(F.trim(text), form) for form in (*formats, _MONTH_FIRST)), F.trim(text))
+    time = _TIME_OF_DAY + (_FRACTION if any_timestamp else "")
     well_formed = iso.rlike(rf"\A{_ISO_DAY}({time})?\z")
-    in_range = F.substring(iso, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
+    in_range = F.substring(iso, 1, 4).between(*(ALL_YEARS if any_timestamp else USUAL_YEARS))
     parsed = F.when(well_formed & in_range, iso.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
@@ -39,9 +44,10 @@ def parse_date(text: Column, strict: bool = False, fractions: bool = False) -> C
     return F.when(~_is_blank(text), F.coalesce(parsed, failure))
 
 
-def date_status(text: Column) -> Column:
+def date_status(text: Column, formats: Sequence[str] = ()) -> Column:
     """Whether ``text`` is 'missing', 'ok' or 'invalid' as a date."""
-    return F.when(_is_blank(text), "missing").when(parse_date(text).isNotNull(), "ok").otherwise("invalid")
+    is_valid = parse_date(text, formats=formats).isNotNull()
+    return F.when(_is_blank(text), "missing").when(is_valid, "ok").otherwise("invalid")
 
 
 def has_text_dates(rows: DataFrame) -> bool:
@@ -49,13 +55,23 @@ def has_text_dates(rows: DataFrame) -> bool:
     return "game_date" in rows.columns and isinstance(rows.schema["game_date"].dataType, StringType)
 
 
-def with_game_date(rows: DataFrame) -> DataFrame:
+def with_game_date(rows: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Make ``game_date`` a timestamp without time zone: null if absent, failing on invalid text."""
     if has_text_dates(rows):
-        return rows.withColumn("game_date", parse_date(F.col("game_date"), strict=True))
+        return rows.withColumn("game_date", parse_date(F.col("game_date"), strict=True, formats=formats))
     given = F.col("game_date") if "game_date" in rows.columns else F.lit(None)
     return rows.withColumn("game_date", given.cast("timestamp_ntz"))
 
 
+def _as_iso(text: Column, form: str) -> Column:
+    """``text`` rewritten as ``YYYY-MM-DD hh:mm:ss`` if it has the given form, else null."""
+    parts = _PART.findall(form)
+    if len(set(parts)) < len(parts) or not {"YYYY", "MM", "DD"} <= set(parts):
+        raise ValueError(f"A date format needs YYYY, MM and DD, and no part twice: {form!r}")
+    pattern = r"\A" + _PART.sub(lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(form)) + r"\z"
+    iso = _PART.sub(lambda part: f"${parts.index(part[0]) + 1}" if part[0] in parts else "00", "YYYY-MM-DD hh:mm:ss")
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
+
+
 def _is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")

@@ -35,10 +35,18 @@ class Target:
     features: tuple[str, ...] | None = None
 
 
+def split_targets(targets: Iterable[str | Target]) -> list[str | Target]:
+    """Separate names that commas join, whether ``targets`` is one such text or a list that holds some."""
+    listed = []
+    for given in [targets] if isinstance(targets, str) else targets:
+        listed += filter(None, map(str.strip, given.split(","))) if isinstance(given, str) else [given]
+    return listed
+
+
 def resolve_targets(targets: Iterable[str | Target], default_features: Sequence[str]) -> list[Target]:
     """Targets with their family and features filled in."""
     resolved = []
-    for given in targets:
+    for given in split_targets(targets):
         target = Target(given) if isinstance(given, str) else given
         family = target.family or family_for(target.name)
         if family not in FAMILIES:

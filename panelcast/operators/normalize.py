@@ -1,5 +1,7 @@
 """Bring any stats feed into the canonical game-log form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,22 +10,22 @@ from panelcast.functions.names import STATS, canonical_name, quoted, rename_all
 from panelcast.functions.numbers import nan_to_null
 
 
-def normalize_logs(feed: DataFrame) -> DataFrame:
+def normalize_logs(feed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Canonical names, the nine stats as doubles, null for NaN, and ``game_date`` as a timestamp.
 
     A stat that the feed lacks is 0 in every row, and other columns pass through. An invalid text
     date fails the job; :func:`split_invalid_dates` sets such rows aside first. Normalizing twice
     equals normalizing once, and streams are welcome.
     """
-    logs = _with_canonical_names(feed)
+    logs = with_canonical_names(feed)
     stats = {stat: F.expr(f"double({stat})" if stat in logs.columns else "0D") for stat in STATS}
-    return with_game_date(nan_to_null(logs.withColumns(stats)))
+    return with_game_date(nan_to_null(logs.withColumns(stats)), date_formats)
 
 
-def split_invalid_dates(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_invalid_dates(feed: DataFrame, date_formats: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The rows whose date is usable or missing, and those whose date is invalid, under canonical names."""
-    feed = _with_canonical_names(feed)
-    is_invalid = date_status(F.col("game_date")) == "invalid" if has_text_dates(feed) else F.lit(False)
+    feed = with_canonical_names(feed)
+    is_invalid = date_status(F.col("game_date"), date_formats) == "invalid" if has_text_dates(feed) else F.lit(False)
     return feed.where(~is_invalid), feed.where(is_invalid)
 
 
@@ -34,5 +36,6 @@ def with_row_id(rows: DataFrame, name: str = "row_id") -> DataFrame:
     return rows.withColumn(name, F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns)))))
 
 
-def _with_canonical_names(feed: DataFrame) -> DataFrame:
+def with_canonical_names(feed: DataFrame) -> DataFrame:
+    """The feed's own columns and no others, under their canonical names."""
     return feed.toDF(*rename_all(feed.columns, canonical_name))

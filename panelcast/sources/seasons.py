@@ -1,5 +1,7 @@
 """Tables that are stored and loaded by season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,16 +58,16 @@ def load_logs(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
     return normalize_logs(load_season(spark, data_dir, "player_stats", season))
 
 
-def load_schedule(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+def load_schedule(spark: SparkSession, data_dir: str, season: int, date_formats: Sequence[str] = ()) -> DataFrame:
     """A season's published schedule or, if it has none, the games found in its plays."""
     candidates = (f"game_schedule_{_named(season)}", "game_schedule")
     if any(files.exists(spark, table_path(data_dir, name)) for name in candidates):
         published = load_season(spark, data_dir, "game_schedule", season)
         if not published.isEmpty():
-            return with_game_date(published)
+            return with_game_date(published, date_formats)
     plays = load_season(spark, data_dir, "play_by_play", season)
     _require_game_columns(plays, season)
-    return games_in_plays(plays)
+    return games_in_plays(with_game_date(plays, date_formats))
 
 
 def schedule_of_every_season(schedule: DataFrame, plays: DataFrame) -> DataFrame:
