@@ -16,6 +16,7 @@ from panelcast.operators.normalize import normalize_logs, split_invalid_dates
 from panelcast.sources.stored import BatchTable, KeyedTable
 
 LINE_KEYS = ("player_id", "game_id")
+LINE_VERSION = ("loaded_at", "row_id")
 
 _HAS_KEYS = "player_id IS NOT NULL AND game_id IS NOT NULL"
 
@@ -44,7 +45,7 @@ def insert_missing_lines(
 
 def current_lines_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored table of one line per player and game: the one loaded last, then the one with the highest id."""
-    return KeyedTable(spark, path, LINE_KEYS, version=("loaded_at", "row_id"))
+    return KeyedTable(spark, path, LINE_KEYS, LINE_VERSION)
 
 
 def upsert_lines(table: KeyedTable, feed: DataFrame, quarantine: KeyedTable) -> None:

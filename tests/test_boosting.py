@@ -102,8 +102,8 @@ def correlated_rows(size: int) -> pd.DataFrame:
     chance = np.random.default_rng(3)
     skill = chance.uniform(0, 9, size)
     readings = {f"x{n}": (skill + chance.normal(0, 0.5 + n / 10, size)).round().clip(0, 9) for n in range(10)}
-    label = skill**2 / 2 + chance.normal(0, 10, size)
-    return pd.DataFrame({**readings, "label_y": label, "n_pairs": 1, "example_key": chance.integers(1 << 63, size=size)})
+    label, keys = skill**2 / 2 + chance.normal(0, 10, size), chance.integers(1 << 63, size=size)
+    return pd.DataFrame({**readings, "label_y": label, "n_pairs": 1, "example_key": keys})
 
 
 def sequential_boosting(rows: pd.DataFrame, names: list[str], settings: TreeSettings) -> tuple[np.ndarray, float]:
