@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[s
     return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -49,13 +55,19 @@ def publish_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(f"Could not create {path}")
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder in ``parent`` that lasts until the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder in ``parent`` that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

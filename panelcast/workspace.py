@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scoped_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,14 +36,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in the shared folder, whose content lasts until the application ends."""
-    return f"{files.temporary_folder(spark, shared_folder(spark))}/rows"
+    """A new path in the shared folder, whose content lasts until the current scope, or else the application, ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    _scoped_folders.get([]).append(folder)
+    return f"{folder.path}/rows"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables made inside when it ends, so that a long session does not pile them up."""
+    folders: list[files.TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.release()
+
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of each query as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table. It outlives any executor, and passes over it can skip columns."""
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table. It outlives any executor, and passes over it can skip columns.
+
+    A result that is to outlast a :func:`scratch_scope` goes to a new ``path`` taken before the scope.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -13,7 +13,7 @@ from panelcast.sources import seasons
 from panelcast.sources.csv_files import read_csv, read_slate, write_csv
 from panelcast.sources.stored import BatchTable, KeyedTable
 from panelcast.sources.tables import read_table
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, scratch_path, scratch_scope
 from tests.messy_tables import AWKWARD_TEXT
 from tests.support import assert_same_rows, day, game_logs, plan_of, values
 
@@ -153,3 +153,14 @@ def test_a_slate_binds_by_column_name(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_releases_only_the_scratch_tables_made_in_it(spark):
+    earlier, path = materialize(spark.range(3)), scratch_path(spark)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        result = materialize(materialize(earlier.where("id > 0")), path)
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+    assert (earlier.count(), result.count()) == (3, 2)
