@@ -16,7 +16,8 @@ from panelcast.llm.secret_model import fit_secret_model, labelled_samples
 from panelcast.llm.secret_scan import MODEL_KIND, SHAPES, find_secrets
 from panelcast.llm.sharding import assign_shards, text_size
 from panelcast.llm.token_files import read_token_files, write_token_files
-from panelcast.llm.warc import read_archive, write_archive
+from panelcast.llm.warc import archive_pages, read_archive
+from panelcast.sources import files
 from panelcast.sources.tables import table_path
 from panelcast.workspace import scratch_path
 
@@ -25,6 +26,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 8
 
+# A Parquet file up to the first size is usually one row group, and less than the second is not worth a task.
+UNSPLIT_BYTES, TASK_BYTES = 128 << 20, 2 << 20
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
@@ -40,7 +44,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, rebuild the records, and tell which are responses and which revisit them."""
     path = scratch_path(spark)
-    write_archive(_pages(spark, data_dir), path)
+    archive_pages(_pages(spark, data_dir), path)
     return read_archive(spark, path).select(
         "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -129,9 +133,18 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table. One too small for Spark to split is dealt over the cores, since its rows are costly."""
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) < cores and TASK_BYTES < (size := files.total_bytes(spark, path)) < UNSPLIT_BYTES:
+        return rows.repartition(min(cores, 1 + size // TASK_BYTES))
+    return rows
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    return read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")

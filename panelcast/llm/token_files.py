@@ -7,15 +7,12 @@ table ``index`` lists the files with the position of their first id in the corpu
 """
 
 import json
-import re
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +23,7 @@ from panelcast.llm.columns import text_of
 from panelcast.llm.ordering import with_totals_before
 from panelcast.llm.pieces import PieceCache
 from panelcast.llm.simple8b import Packed, pack
+from panelcast.llm.task_files import open_file, publish_file
 from panelcast.operators.joins import max_tasks
 from panelcast.sources import files
 from panelcast.workspace import materialize
@@ -56,7 +54,7 @@ def write_token_files(
         encoded = (pa.table({"doc_id": part["doc_id"], "ids": encoder().encode(part["text"])}) for part in parts)
         for number, documents in enumerate(_file_loads(encoded, file_tokens)):
             name = f"part-{TaskContext.get().partitionId():07d}-{number:07d}.s8b"
-            _publish(folder, name, _file_content(documents, end_id))
+            publish_file(folder, name, _file_content(documents, end_id))
             n_tokens = int(lengths_of(documents["ids"]).sum()) + len(documents)
             yield pa.record_batch({"file": [name], "n_docs": [len(documents)], "n_tokens": [n_tokens]})
 
@@ -136,8 +134,7 @@ def _file_head(body: bytes | memoryview) -> bytes:
 
 
 def _documents_in(folder: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
-    system, location = _open_folder(folder)
-    with system.open_input_stream(f"{location}/{name}") as stream:
+    with open_file(f"{folder}/{name}") as stream:
         head, body = stream.read(16), stream.read()
     if head != _file_head(body):
         raise ValueError(f"Damaged token file {folder}/{name}")
@@ -154,17 +151,3 @@ def _documents_in(folder: str, name: str, start: int) -> Iterator[pa.RecordBatch
             "token_ids": pa.ListArray.from_arrays(edges - edges[0], ids),
         }
         yield pa.record_batch(columns)
-
-
-def _publish(folder: str, name: str, content: bytes) -> None:
-    """Make a file appear whole. A retried task writes the same content under the same name."""
-    system, location = _open_folder(folder)
-    system.create_dir(location)
-    draft = f"{location}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, f"{location}/{name}")
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.columns import text_of
+from panelcast.llm.warc_files import RECORD_END
 from panelcast.operators.joins import join_null_safe
 
 MIN_REVISIT_BYTES = 100
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
-# Fixed by the WARC 1.1 standard: the profile of a revisit by digest, and the bytes that close a record.
+# Fixed by the WARC 1.1 standard: the profile of a revisit by digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_END = "\r\n\r\n"
 
 
-def write_archive(
+def archive_pages(
     pages: DataFrame,
     path: str,
     captured_at: datetime = UNKNOWN_CAPTURE_TIME,
@@ -32,13 +32,10 @@ def write_archive(
     the response and the others revisit it. Null ids come last, ties go by ``url``, and rows that are equal in all
     three columns give equal records. A null html is an empty payload and a null url is ``about:blank``; white
     space and control characters in a url are written as ``%20``. Other columns are ignored, and no pages make
-    an empty archive. The headers are written last, so an interrupted archive cannot be read as a whole one.
+    an empty archive.
     """
     html = text_of("html")
     rows = pages.select("page_id", "url", html.cast("binary").alias("payload"), _sha256(html).alias("digest"))
-    payloads = rows.select("digest", "payload").dropDuplicates(["digest"])
-    payloads.write.option("parquet.enable.dictionary", False).parquet(f"{path}/payloads", compression="zstd")
-
     capture = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "url")
     captures = rows.select(capture.alias("capture"), "digest", F.length("payload").alias("size"))
     firsts = captures.groupBy("digest").agg(F.min("capture").alias("first"))
@@ -49,37 +46,44 @@ def write_archive(
         F.col("original.page_id").alias("refers_to"),
         _header(captured_at).cast("binary").alias("header"),
         "digest",
+        F.isnull("original").alias("holds_payload"),
     )
-    headers.write.parquet(f"{path}/headers", compression="zstd")
+    _store(headers, rows, path)
+
+
+def archive_records(records: DataFrame, path: str) -> None:
+    """Archive the result of ``read_warc_files`` in the new folder ``path``, so that every byte can be restored."""
+    rows = records.withColumn("digest", _sha256(F.col("payload")))
+    _store(rows.select("file", "number", "header", "digest", F.lit(True).alias("holds_payload")), rows, path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Rebuild every record of an archive. A payload that is missing or does not match its digest fails the read.
 
-    ``record`` is the whole WARC record, from whose header ``record_type``, ``url`` and ``payload_digest`` (bare
-    hex) are parsed. ``payload`` is the full payload, also for a revisit, whose record does not hold it.
-    ``refers_to`` is the ``page_id`` of the response that a revisit stands for.
+    ``record`` is the whole WARC record, from whose header ``url`` and ``record_type`` are parsed. ``payload`` and
+    its hex ``payload_digest`` are the full ones, also for a page that was written as a revisit. Pages come with
+    their ``page_id`` and, for a revisit, that of the response as ``refers_to``; other records come with their
+    ``file`` and ``number``.
     """
     intact = _sha256(F.col("payload")) == F.col("digest")
     payloads = spark.read.parquet(f"{path}/payloads").withColumn("payload", _payload_if(intact, "Damaged"))
     rows = spark.read.parquet(f"{path}/headers").join(payloads, "digest", "left")
     rows = rows.withColumn("payload", _payload_if(F.col("payload").isNotNull(), "Missing"))
-    body = F.when(_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return rows.select(
-        "page_id",
-        _field("WARC-Target-URI").alias("url"),
-        _field("WARC-Type").alias("record_type"),
-        "refers_to",
-        F.substring_index(_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
-        "payload",
-        F.concat("header", body, F.lit(RECORD_END.encode())).alias("record"),
-    )
+    body = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
+    rebuilt = {
+        "payload_digest": F.lower(F.hex("digest")),
+        "url": _field("WARC-Target-URI"),
+        "record_type": _field("WARC-Type"),
+        "record": F.concat("header", body, F.lit(RECORD_END)),
+    }
+    return rows.withColumns(rebuilt).drop("digest", "header", "holds_payload")
 
 
-def export_records(records: DataFrame, path: str) -> None:
-    """Write the result of ``read_archive`` as gzip files in the standard WARC layout, one for each partition."""
-    unclosed = F.substring("record", 1, F.length("record") - len(RECORD_END)).cast("string")
-    records.select(unclosed).write.text(path, compression="gzip", lineSep=RECORD_END)
+def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
+    """The headers are written last, so an interrupted archive cannot be read as a whole one."""
+    payloads = payloads.select("digest", "payload").dropDuplicates(["digest"])
+    payloads.write.option("parquet.enable.dictionary", False).parquet(f"{path}/payloads", compression="zstd")
+    headers.write.parquet(f"{path}/headers", compression="zstd")
 
 
 def _header(captured_at: datetime) -> Column:

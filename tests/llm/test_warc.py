@@ -11,7 +11,8 @@ import pytest
 
 from panelcast.functions.reshape import small_table
 from panelcast.llm import jobs
-from panelcast.llm.warc import export_records, read_archive, write_archive
+from panelcast.llm.warc import archive_pages, archive_records, read_archive
+from panelcast.llm.warc_files import read_warc_files, write_warc_files
 from tests.llm.corpora import prose, same_rows, table_rows, tuples, with_clashing_columns
 
 LARGE, SMALL = "é" * 50, "é" * 49 + "x"
@@ -33,7 +34,7 @@ PAGES = [
 
 def archived(spark, rows, path):
     pages = small_table(spark, [row[:3] for row in rows], "page_id BIGINT, url STRING, html STRING")
-    write_archive(with_clashing_columns(pages), str(path))
+    archive_pages(with_clashing_columns(pages), str(path))
     return read_archive(spark, str(path))
 
 
@@ -57,7 +58,7 @@ def test_odd_pages_round_trip_and_payloads_are_stored_once(spark, tmp_path):
 
 
 def test_exported_files_are_valid_and_revisits_point_to_their_response(spark, tmp_path):
-    export_records(archived(spark, PAGES, tmp_path), str(tmp_path / "export"))
+    write_warc_files(archived(spark, PAGES, tmp_path), str(tmp_path / "export"))
     content = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "export").glob("*.gz"))
     records = list(parse_records(content))
     responses = {fields["WARC-Record-ID"]: payload for fields, payload in records if fields["WARC-Type"] == "response"}
@@ -70,6 +71,36 @@ def test_exported_files_are_valid_and_revisits_point_to_their_response(spark, tm
         assert fields["WARC-Payload-Digest"] == f"sha256:{sha256(payload).hexdigest()}"
 
 
+def crawled(fields: bytes, block: bytes) -> bytes:
+    return b"WARC/1.0\r\n%b\r\ncontent-length:  %d\r\n\r\n%b\r\n\r\n" % (fields, len(block), block)
+
+
+# A made-up crawl, with unusual spelling and bytes that are no text.
+IMAGE, HTTP = bytes(range(256)) * 20_000, b"WARC-Type: response\r\nContent-Type: application/http; msgtype=response"
+CRAWL = [
+    crawled(b"WARC-Type: warcinfo\r\nX-Note:\t\xe9", b"software: test\r\n\r\n"),
+    crawled(HTTP, b"HTTP/1.0 200 OK\r\nServer: a\r\n\r\n" + IMAGE),
+    crawled(HTTP, b"HTTP/1.1 200 OK\r\nServer: b\r\n\r\n" + IMAGE),
+    crawled(HTTP, b"HTTP/1.1 304 Not Modified"),
+]
+
+
+def test_a_crawlers_files_are_restored_byte_for_byte(spark, tmp_path):
+    (tmp_path / "my crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, CRAWL)))
+    archive_records(read_warc_files(spark, str(tmp_path / "my crawl.warc.gz")), str(tmp_path))
+    assert pq.read_table(tmp_path / "payloads").num_rows == 3
+    write_warc_files(read_archive(spark, str(tmp_path)).orderBy("file", "number"), str(tmp_path / "out"))
+    parts = sorted((tmp_path / "out").glob("*.gz"))
+    assert b"".join(gzip.decompress(part.read_bytes()) for part in parts) == b"".join(CRAWL)
+
+
+@pytest.mark.parametrize("content", [CRAWL[0][:-5], CRAWL[0][:20], b"no record\n"])
+def test_a_truncated_file_is_named(spark, tmp_path, content):
+    (tmp_path / "cut.warc").write_bytes(CRAWL[0] + content)
+    with pytest.raises(Exception, match=r"Malformed WARC record in .*cut\.warc"):
+        read_warc_files(spark, str(tmp_path)).collect()
+
+
 def test_no_pages(spark, tmp_path):
     assert archived(spark, [], tmp_path).collect() == []
 
