@@ -48,7 +48,7 @@ class Element:
     """An open element, with what it inherits from those around it."""
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None" = None) -> None:
-        self.tag, self.classes = tag, attributes.get("class", "")
+        self.tag, self.classes, self.parent = tag, attributes.get("class", ""), parent
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_main = tag == "main" or attributes.get("role") == "main"
         self.block = self if tag in BLOCKS else parent.block
@@ -57,9 +57,10 @@ class Element:
         self.article = parent and parent.article or (self if is_article else None)
         self.in_main = is_main or bool(parent and parent.in_main)
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
-        self.outer_furniture = parent and parent.furniture
-        is_furniture = not is_main and _is_furniture(tag, attributes, in_content=self.in_main or bool(self.article))
-        self.furniture = self if is_furniture else self.outer_furniture
+        self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
+        in_content = self.in_main or bool(self.article)
+        is_furniture = not (is_main or self.in_code) and _is_furniture(tag, attributes, in_content)
+        self.furniture = self if is_furniture else parent and parent.furniture
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class Line:
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The lines that may be main text: no menus or furniture, and only the article or main part if one is marked."""
+    """The lines that may be main text: no menus or furniture, and only the part that the page marks as main, if any."""
     lines = list(_lines(html))
     free = [line for line in lines if not line.furniture]
     if not any(line.block.article for line in free):
@@ -86,11 +87,34 @@ def strip_markup(html: str) -> list[Line]:
     for marked in ([line for line in free if line.block.article], [line for line in free if line.block.in_main]):
         if marked and (any(line.block.tag == "h1" for line in marked) or 4 * _weight(marked) >= _weight(free)):
             return marked
-    return free
+    headed = _beside_headline(free)
+    return headed if 2 * _weight(headed) > _weight(free) else free
+
+
+def _beside_headline(lines: list[Line]) -> list[Line]:
+    """The lines within the container of the headline, or within one of the same class."""
+    headline = headline_of(lines)
+    if not headline:
+        return []
+    home = headline.block.container
+    inside: dict[Element | None, bool] = {None: False}
+    for line in lines:
+        path = [line.block]
+        while path[-1] not in inside:
+            path.append(path[-1].parent)
+        for element in reversed(path[:-1]):
+            is_home = element.look == home.look if home.classes else element is home
+            inside[element] = is_home or inside[element.parent]
+    return [line for line in lines if inside[line.block]]
+
+
+def headline_of(lines: list[Line]) -> Line | None:
+    """The first-level heading with the most text of its own, if there is one."""
+    return max((line for line in lines if line.block.tag == "h1"), key=lambda line: line.weight, default=None)
 
 
 def _wrappers(lines: list[Line]) -> set[Element | None]:
-    """No furniture at all, and the supposed furniture that wraps the headline and most text, such as a page-wide form."""
+    """None, and the supposed furniture that wraps the headline and most text, such as a page-wide form."""
     wrappers: set[Element | None] = {None}
     weights = Counter()
     for line in lines:
@@ -99,7 +123,7 @@ def _wrappers(lines: list[Line]) -> set[Element | None]:
     if any(line.furniture is fullest and (line.block.tag == "h1" or line.block.in_main) for line in lines):
         while fullest and not fullest.in_main:
             wrappers.add(fullest)
-            fullest = fullest.outer_furniture
+            fullest = fullest.parent.furniture
     return wrappers
 
 
@@ -141,8 +165,8 @@ def _blocks(html: str) -> Iterator[list[tuple[str, Element]]]:
             while stack[-1].block.tag in ENDS.get(tag, ()):
                 close(stack[-1].block.tag)
             if tag not in VOID and (tag in BLOCKS or tag == "a" or not markup["attributes"].endswith("/")):
-                attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(markup["attributes"])}
-                stack.append(Element(tag, attributes, stack[-1]))
+                pairs = ATTRIBUTE.findall(markup["attributes"])
+                stack.append(Element(tag, {name.lower(): value.strip("\"'") for name, value in pairs}, stack[-1]))
                 opened[tag] += 1
 
 

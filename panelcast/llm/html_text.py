@@ -12,7 +12,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from panelcast.llm.batches import map_texts
-from panelcast.llm.html_lines import Line, strip_markup
+from panelcast.llm.html_lines import Line, headline_of, strip_markup
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.6
@@ -51,26 +51,37 @@ def surging_stretches(lengths: Sequence[int], window: int, surge_share: float) -
 
 
 def _spaced_out(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with a window of blank ones between boxes, but only one where the fullest box is interrupted."""
-    boxes, weights = _boxes(lines), Counter()
+    """The lines with a window of blank ones between boxes.
+
+    From the headline to the end of the fullest box, another box is only an interruption and leaves a single one.
+    """
+    boxes, weights, headline = _boxes(lines), Counter(), headline_of(lines)
     for line, box in zip(lines, boxes):
         weights[box] += line.weight
     fullest = max(weights, key=weights.get, default=None)
     own = [number for number, box in enumerate(boxes) if box == fullest]
+    start = min(own[:1] + [number for number, line in enumerate(lines) if line is headline and line.weight > 1] or [0])
     spaced: list[Line | None] = []
     for number, line in enumerate(lines):
         if number and boxes[number] != boxes[number - 1]:
-            spaced += [None] * (min(1, window - 1) if own[0] < number <= own[-1] else window)
+            spaced += [None] * (min(1, window - 1) if start < number <= own[-1] else window)
         spaced.append(line)
     return spaced
 
 
 def _boxes(lines: list[Line]) -> list[Hashable]:
-    """What each line belongs to. An article is one box, and so are containers that look alike."""
+    """What each line belongs to. A heading belongs to what follows it.
+
+    An article is one box. So are containers of one class, and a row of containers that hold a line each.
+    """
     sizes = Counter(line.block.container for line in lines)
     boxes: list[Hashable] = []
+    following = None
     for line in reversed(lines):
-        container = line.block.container
-        look = container.look if container.classes or sizes[container] == 1 else container
-        boxes.append(line.block.article or (boxes[-1] if line.is_heading and boxes else look))
+        own = line.block.container
+        is_sibling = following and own.parent is following.parent and own.parent and own.parent.tag != "body"
+        continues = following and (line.is_heading or is_sibling and sizes[own] == sizes[following] == 1)
+        look = own.look if own.classes or own.tag == "section" or sizes[own] == 1 else own
+        boxes.append(line.block.article or (boxes[-1] if continues else look))
+        following = own
     return boxes[::-1]
