@@ -3,6 +3,7 @@
 The groups are laid end to end on an axis of bytes, and a cut may lie wherever a group ends. A binary search finds
 the smallest capacity under which greedy filling covers the axis. It runs on a coarse outline of the group ends,
 which Spark refines only where a cut falls, so the result is exact while the groups stay distributed.
+The rows themselves take no part in this; one last join gives them their places.
 """
 
 from bisect import bisect_left, bisect_right
@@ -46,17 +47,20 @@ def assign_shards(
         raise ValueError(f"There must be at least one shard, not {shards}")
     group = text_digest("text") if group is None else group
     size = F.greatest(text_size() if size is None else size.cast("long"), F.lit(1))
-    rows = materialize(docs.select(whole_row(docs), "doc_id", group.alias("group"), size.alias("size")))
+    handle = F.monotonically_increasing_id().alias("handle")
+    stored = materialize(docs.select(whole_row(docs), handle, "doc_id", group.alias("group"), size.alias("size")))
+    rows = stored.drop("row")
     rows = join_null_safe(rows, rows.groupBy("group").agg(F.min("doc_id").alias("first_id")), ["group"], "inner")
     totals = {"bytes_before": F.col("size"), "rows_before": F.lit(1)}
-    rows = materialize(with_totals_before(rows, ["first_id", "group", "doc_id"], totals))
+    rows = materialize(with_totals_before(rows, ["first_id", "group", "doc_id", "handle"], totals))
 
     ends = rows.groupBy("group").agg(F.max(F.col("bytes_before") + F.col("size")).alias("end")).select("end")
     cuts = minimax_cuts(materialize(ends), shards, outline_bits)
     rows = rows.withColumn("shard", _cuts_passed(F.col("bytes_before"), cuts, 0, len(cuts)))
     first_rows = rows.groupBy("shard").agg(F.min("rows_before")).collect()
     rows = rows.join(F.broadcast(small_table(docs.sparkSession, first_rows, "shard INT, first_row BIGINT")), "shard")
-    return unpacked(rows.select("row", "shard", (F.col("rows_before") - F.col("first_row")).alias("slot")))
+    places = rows.select("handle", "shard", (F.col("rows_before") - F.col("first_row")).alias("slot"))
+    return unpacked(stored.join(places, "handle").select("row", "shard", "slot"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
