@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
-from panelcast.llm.batches import concatenate_runs, lengths_of, map_slabs, offsets_of, per_worker, strings
+from panelcast.llm.batches import concatenate_runs, lengths_of, map_slabs, offsets_of, per_worker
 from panelcast.llm.columns import text_of
 from panelcast.llm.pieces import SPLIT_PATTERN, PieceCache
 

@@ -39,13 +39,11 @@ def with_result(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_text(packed: DataFrame, text: Column) -> DataFrame:
-    """The documents in the struct ``row`` with a new text. Their ``n_chars``, if they have one, follows it."""
-    fields = packed.schema["row"].dataType
-    changes = {"text": text, "n_chars": F.length(text)}
-    row = F.col("row")
-    for name in changes.keys() & set(fields.names):
-        row = row.withField(name, changes[name].cast(fields[name].dataType))
-    return unpacked(packed.select(row.alias("row")))
+    """The documents in the struct ``row`` with a new text. If they have an ``n_chars``, it follows a changed text."""
+    fields, row = packed.schema["row"].dataType, F.col("row")
+    changes = {"text": text, "n_chars": F.when(text != row["text"], F.length(text)).otherwise(row["n_chars"])}
+    changes = {name: value.cast(fields[name].dataType) for name, value in changes.items() if name in fields.names}
+    return packed.select(*(changes.get(name, row[name]).alias(name) for name in fields.names))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

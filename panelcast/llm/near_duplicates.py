@@ -5,7 +5,8 @@
 3. A neighbourhood is cut into tiles of bounded size, each with a copy of the pivot. A task verifies the exact
    multiset overlap within a tile, and returns a spanning forest instead of pairs.
 4. If a neighbourhood of several tiles still holds several classes, its members outside the largest class meet
-   all the others, again tile by tile. So no candidate is skipped, and a family of any size takes linear work.
+   all the others, again tile by tile. So no candidate is skipped. A family of any size takes linear work; only
+   texts that narrowly miss it are compared with all of its members.
 """
 
 from dataclasses import dataclass
@@ -61,7 +62,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIM
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """Exactly one row of each class, unchanged: that with the smallest ``doc_id``, nulls last, ties by content."""
     by_id = (F.isnull("doc_id"), "doc_id")
-    keepers = _classified(docs, similarity).groupBy("root").agg(F.min_by("node", F.struct(*by_id, "node")).alias("node"))
+    keeper = F.min_by("node", F.struct(*by_id, "node")).alias("node")
+    keepers = _classified(docs, similarity).groupBy("root").agg(keeper)
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text")).cast("string")
     rows = docs.select(whole_row(docs), text_digest("text").alias("node"), F.struct(*by_id, others).alias("rank"))
     firsts = rows.groupBy("node").agg(F.min_by("row", "rank").alias("row"))
@@ -123,8 +125,8 @@ def _crossing_tiles(crowded: DataFrame, texts: DataFrame, roots: DataFrame, simi
     members = join_null_safe(members, layout.where("outer > 0"), ["pivot"], "inner")
     inside, outer, inner = F.col("root") == F.col("largest"), F.col("outer"), F.col("inner")
     block = F.when(inside, outer + F.pmod("key", inner)).otherwise(F.pmod("key", outer))
-    partners = _numbers_below(F.when(inside, outer).otherwise(outer + inner))
-    return members.withColumn("partner", F.explode(partners)).withColumn("tile", F.sort_array(F.array(block, "partner")))
+    partner = F.explode(_numbers_below(F.when(inside, outer).otherwise(outer + inner)))
+    return members.withColumn("partner", partner).withColumn("tile", F.sort_array(F.array(block, "partner")))
 
 
 def _matchable(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -74,7 +74,8 @@ def labelled_samples(docs: DataFrame, max_samples: int = MAX_SAMPLES, column: st
     texts = docs.select(text_of(column).alias("text")).withColumn("seed", F.xxhash64("text"))
     chosen = texts.where(F.pmod("seed", max(docs.count(), 1)) < sources).distinct().orderBy("seed").limit(sources)
     own_words = chosen.select("seed", F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,32}"), 0).alias("words"))
-    vocabularies = own_words.where("size(words) > 0").union(docs.sparkSession.range(sources).select("id", F.lit(CODE_WORDS)))
+    code_words = docs.sparkSession.range(sources).select("id", F.lit(CODE_WORDS))
+    vocabularies = own_words.where("size(words) > 0").union(code_words)
 
     def draw(number: Column) -> Column:
         seed = F.xxhash64("seed", number)

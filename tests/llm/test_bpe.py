@@ -14,8 +14,16 @@ from panelcast.functions.reshape import small_table
 from panelcast.llm import jobs
 from panelcast.llm.bpe import LONGEST_RELATIONAL_WORD, Codec, decode_ids, encode_texts
 from panelcast.llm.pieces import SPLIT_PATTERN, PieceCache, cut_pieces, vocabulary_path
-from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, table_rows, tiktoken_encoding, tuples
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    prose,
+    same_rows,
+    table_rows,
+    tiktoken_encoding,
+    tuples,
+    with_clashing_columns,
+)
 from tests.support import plan_of
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85  　", *"aZ09.,'é€あ😀", "  ", "'s", "'ll", "the", "\n\n"]

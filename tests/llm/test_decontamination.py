@@ -47,7 +47,8 @@ def test_no_passage_within_the_budget_is_missed(pattern, words, percent):
 @pytest.mark.parametrize("block_bytes", [300, 1 << 20])
 def test_disguised_items_are_found_in_any_number_of_blocks(spark, block_bytes):
     short, long, unspaced = prose(20, 1), prose(150, 2), "今日は天気がとても良いので散歩に行きます"
-    passages = [short.upper().replace(" ", ",\n"), edited(short, 4), edited(short, 5), edited(long, 30), "", unspaced[1:]]
+    shouted = short.upper().replace(" ", ",\n")
+    passages = [shouted, edited(short, 4), edited(short, 5), edited(long, 30), "", unspaced[1:]]
     docs = documents(spark, [f"{prose(100, 7)} {passage} {prose(100, 8)}" for passage in passages])
     found = find_contamination(docs, items(spark, [(1, short), (2, long), (3, unspaced)]), block_bytes=block_bytes)
     assert sorted(tuples(found, "doc_id", "item_id", "distance")) == [(0, 1, 0), (1, 1, 4), (3, 2, 30), (5, 3, 1)]

@@ -16,6 +16,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, table_rows,
 
 SCANNER = Scanner(RULES)
 BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+THIRD_CLAUSE = "No names may be used to endorse or promote products derived from this software"
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
     "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2.0"],
@@ -29,13 +30,13 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
     "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["cc-by-nc-sa"],
     "https://creativecommons.org/licenses/by-sa/3.0/": ["cc-by-sa"],
-    f"{BSD}. {prose(60)} No names may be used to endorse or promote products derived from this software": ["bsd-3-clause"],
+    f"{BSD}. {prose(60)} {THIRD_CLAUSE}": ["bsd-3-clause"],
     f"{BSD}. {prose(300)}": ["bsd"],
     "Tous droits réservés. ALL RIGHTS RESERVED": ["reserved"],
     "This is not licensed under the GNU General Public License, but under the ISC license.": ["isc"],
     "Er kommt mit einer Apache-Feder, submit license forms, acc by": [],
 }
-PHRASE_LABELS = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 
 
 def standing(scanner, text):
@@ -49,7 +50,7 @@ def plain_report(text):
     places = {
         start: label
         for start in range(len(words))
-        for phrase, label in PHRASE_LABELS.items()
+        for phrase, label in PHRASES.items()
         if words[start : start + len(phrase)] == phrase
     }
     labels = ",".join(sorted(set(places.values())))

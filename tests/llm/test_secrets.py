@@ -44,7 +44,8 @@ def plain_spans(text):
 
 def test_known_shapes_always_stay(model):
     rng = random.Random(0)
-    parts = ["Token", "API_key", "ſecret", "passwd", "=", ": ", '"', " ", "😀", "short", "AKIA", ACCESS_KEY, HEX_KEY[1:], "f"]
+    parts = ["Token", "API_key", "ſecret", "passwd", "=", ": ", '"', " ", "😀", "short"]
+    parts += ["AKIA", ACCESS_KEY, HEX_KEY[1:], "f"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=10))
         assert [span[:3] for span in secret_spans(text, model) if span.kind != "random"] == plain_spans(text)
