@@ -5,18 +5,21 @@ the stage before it kept. All but the last return the columns of ``docs``, whate
 allowed in every column, texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.bpe import encode_texts
 from panelcast.llm.columns import text_of
 from panelcast.llm.decontamination import drop_contaminated
-from panelcast.llm.jobs import RANK_FILE
+from panelcast.llm.jobs import RANK_FILE, read_corpus_table
 from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.pieces import vocabulary_path
 from panelcast.llm.quality import keep_quality
 from panelcast.llm.secret_model import fit_secret_model, labelled_samples
 from panelcast.llm.secret_scan import redact_secrets
+from panelcast.session import build_session
 from panelcast.sources.tables import table_path
 from panelcast.workspace import materialize
 
@@ -60,7 +63,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result as Parquet to the shared folder."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
