@@ -114,16 +114,15 @@ def headline_of(lines: list[Line]) -> Line | None:
 
 
 def _wrappers(lines: list[Line]) -> set[Element | None]:
-    """None, and the supposed furniture that wraps the headline and most text, such as a page-wide form."""
-    wrappers: set[Element | None] = {None}
+    """None, and supposed furniture with a headline and more text than is left outside, such as a page-wide form."""
     weights = Counter()
     for line in lines:
         weights[line.furniture] += line.weight
-    fullest = max(weights, key=weights.get, default=None)
-    if any(line.furniture is fullest and (line.block.tag == "h1" or line.block.in_main) for line in lines):
-        while fullest and not fullest.in_main:
-            wrappers.add(fullest)
-            fullest = fullest.parent.furniture
+    headed = (line.furniture for line in lines if line.block.tag == "h1" or line.block.in_main)
+    wrapper, wrappers = max([None, *headed], key=weights.__getitem__), {None}
+    while wrapper and not wrapper.in_main:
+        wrappers.add(wrapper)
+        wrapper = wrapper.parent.furniture
     return wrappers
 
 
