@@ -48,14 +48,14 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(SLAB_BYTES))
 
 
-def per_worker(spark: SparkSession, build: Callable[[Any], Any], source: Any) -> Callable[[], Any]:
-    """A getter for ``build(source)``, which each Python worker computes once. The caller bounds ``source``."""
-    shared = spark.sparkContext.broadcast({"source": source})
+def per_worker(spark: SparkSession, build: Callable[..., Any], *sources: Any) -> Callable[[], Any]:
+    """A getter for ``build(*sources)``, which each Python worker computes once. The caller bounds ``sources``."""
+    shared = spark.sparkContext.broadcast({"sources": sources})
 
     def get() -> Any:
         state = shared.value
         if "built" not in state:
-            state["built"] = build(state["source"])
+            state["built"] = build(*state["sources"])
         return state["built"]
 
     return get

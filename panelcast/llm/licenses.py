@@ -42,7 +42,7 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, column: str
     Null and empty texts have no words and no detections. Every row is kept as often as it occurs, and columns
     that have the name of a result are replaced.
     """
-    scanner = per_worker(docs.sparkSession, lambda _: Scanner(rules), None)
+    scanner = per_worker(docs.sparkSession, lambda: Scanner(rules))
 
     def scan(text: str) -> tuple:
         words = words_of(text)

@@ -53,7 +53,7 @@ class SecretModel:
 def fit_secret_model(samples: DataFrame, order: int = ORDER) -> SecretModel:
     """Count the character transitions in all ``samples`` (``value``, ``is_secret``); rows with a null are skipped.
 
-    Only the counts reach the driver, and the alphabet bounds their number. Without samples every score is 0.
+    Only the counts are collected, and the alphabet bounds their number. Without samples every score is 0.
     """
     known = F.concat(F.lit(" " * order), F.regexp_replace("value", f"[^{ALPHABET}]", " "))
     grams = F.explode(F.regexp_extract_all(known, F.lit(f"(?=(.{{{order + 1}}}))")))

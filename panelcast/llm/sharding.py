@@ -19,7 +19,7 @@ from panelcast.llm.ordering import with_totals_before
 from panelcast.operators.joins import join_null_safe
 from panelcast.workspace import materialize
 
-# One refinement brings about this many stretches of the outline to the driver at most.
+# One refinement of the outline collects in the order of two to this power of stretches, whatever the corpus.
 OUTLINE_BITS = 16
 
 
