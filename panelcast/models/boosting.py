@@ -31,7 +31,7 @@ EDGE_CANDIDATES = 1_024
 SHARD_ROWS_SETTING = "spark.panelcast.shardRows"
 DEFAULT_SHARD_ROWS = 500_000
 
-# No task merges the sums of more shards than this, and the driver receives no more.
+# No task merges the sums of more shards than this, and no more are collected.
 MERGE_FAN_IN = 32
 
 # Finished trees are applied anew in each pass until they are folded into the cached shards. From time to time
