@@ -91,7 +91,7 @@ def test_resuming_skips_finished_models_and_ignores_half_written_ones(spark, tmp
 
 
 def test_a_stop_loses_no_model_whose_fits_have_ended(spark, tmp_path, monkeypatch):
-    logs = game_logs(spark, x=[0, 1, 2, 3, 5000], rec=[2, 2, 2, 2, 2], targets=[0, 0, 10, 1e6, 0])
+    logs = game_logs(spark, x=[0, 1, 2, 3, 5000], rec=[1, 2, 3, 4, 2], targets=[0, 0, 10, 1e6, 0])
     targets = [Target(name, features=("x",)) for name in ("targets", "receptions")]
     store, sum_over = ModelStore(spark, str(tmp_path)), newton._sum_over
 
