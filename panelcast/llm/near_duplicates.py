@@ -22,7 +22,7 @@ from panelcast.llm.batches import map_slabs
 from panelcast.llm.columns import text_digest, text_of, unpacked, whole_row
 from panelcast.llm.components import connected_components
 from panelcast.operators.joins import join_null_safe
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, scratch_path, scratch_scope, short_lived_shuffles
 
 # A text loads a tile with at least this many bytes, which also bounds the number of texts in a tile.
 MIN_LOAD = 2048
@@ -72,6 +72,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, the ``node`` of its text, and the ``root`` that stands for its class."""
+    path = scratch_path(docs.sparkSession)
+    with scratch_scope(), short_lived_shuffles(docs.sparkSession):
+        return materialize(_search(docs, similarity), path)
+
+
+def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select("doc_id", text_digest("text").alias("node"), text_of("text").alias("text"))
     # The candidate search moves 64-bit keys. Two texts that share one would only be compared in vain.
     rows = rows.withColumns({"key": F.xxhash64("node"), "load": F.greatest(F.octet_length("text"), F.lit(MIN_LOAD))})
