@@ -3,6 +3,7 @@
 Everything is a Spark SQL expression over one row, so nothing is shuffled and no Python runs on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,21 +117,35 @@ def _word_measures(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, and each such pair marks its six words."""
+    """Sorting puts equal windows side by side. Hashes sort quickly, so only those that repeat are sorted as text."""
 
-    def window(word: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[start + 1], words[start + 2]).alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def marked(ordered: Column) -> Column:
-        def with_next(one: Column, place: Column) -> Column:
-            other = F.get(ordered, place + 1)
-            positions = (side["start"] + step for side in (one, other) for step in range(3))
-            return F.when(one["text"] == other["text"], F.array(*positions))
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), 32) == 0
 
-        return F.flatten(F.array_compact(F.transform(ordered, with_next)))
+    def as_text(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    return F.size(F.array_distinct(let(F.sort_array(windows), marked)))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    keys = F.transform(firsts, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = F.transform(_recurring(keys, same_hash), as_text)
+    starts = _recurring(suspects, lambda one, other: one["text"] == other["text"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
+
+
+def _recurring(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The ``values`` that are ``alike`` to a neighbour in sorted order."""
+
+    def among(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        pairs = F.filter(places, lambda place: alike(F.get(ordered, place), F.get(ordered, place + 1)))
+        places = F.array_distinct(F.flatten(F.transform(pairs, lambda place: F.array(place, place + 1))))
+        return F.transform(places, lambda place: ordered[place])
+
+    return let(F.sort_array(values), among)
 
 
 def _line_measures(lines: Column, rules: QualityRules) -> Column:

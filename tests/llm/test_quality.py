@@ -50,6 +50,8 @@ def test_measures_of_odd_rows_with_clashing_columns(spark):
     parts = ["a ", "b ", "a\n", "\n", " \n", "\t", "\r\n", "\x0b", "é😀 ", " ", "<#>", "\x1f "]
     rows = ODD_ROWS + [(number, "".join(rng.choices(parts, k=number))) for number in range(150)]
     rows += [(0, "same " * 100_000), (0, prose(50) + " x y z" * 16 + " x y"), (0, prose(49))]
+    # Long enough for some different windows to share a 32-bit hash.
+    rows += [(0, prose(300_000))]
     judged = judge_quality(with_clashing_columns(documents(spark, rows)))
     assert same_rows(tuples(judged, *MEASURES), [(doc_id, *measures(text or "")) for doc_id, text in rows])
     assert judged.where("kept IS NULL OR (kept AND base_failed)").count() == 0
