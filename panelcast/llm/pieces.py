@@ -3,6 +3,7 @@
 import os
 import string
 from collections.abc import Callable
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from panelcast.llm.batches import concatenate_runs, strings
 # The split pattern of the byte-level vocabularies: no token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHE_BYTES = 6 << 20
+# The memory that a worker gives to remembered pieces, and what a piece costs beside its text and ids.
+CACHE_BYTES, ENTRY_BYTES = 128 << 20, 120
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -54,23 +56,26 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceCache:
     """Tokenizes texts through ``encode``, which sees only the pieces that are not remembered from earlier texts.
 
-    The pieces seen first, which are mostly the frequent ones, are remembered up to ``capacity`` bytes of text.
+    The pieces seen first, which are mostly the frequent ones, are remembered until they fill ``capacity`` bytes.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = CACHE_BYTES) -> None:
-        self._encode, self._capacity = encode, capacity
-        self._pieces = pa.array([], pa.large_string())
+        self._encode, self._room = encode, capacity
+        self._places: dict[str, int] = {}
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pieces, bounds = cut_pieces(texts)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids = self._ids
-        if len(coded.dictionary) > known:
-            ids = pa.concat_arrays([ids, self._encode(strings(coded.dictionary[known:])).cast(ids.type)])
-            ends = np.frombuffer(coded.dictionary.buffers()[1], np.int64)[1 : len(ids) + 1]
-            remembered = np.searchsorted(ends, self._capacity, side="right")
-            self._pieces, self._ids = coded.dictionary[:remembered], ids[:remembered]
-        return concatenate_runs(ids.take(coded.indices[known:]), bounds)
+        coded, ids = pieces.dictionary_encode(), self._ids
+        places = np.fromiter(map(self._places.get, strings(coded.dictionary), repeat(-1)), np.int32)
+        fresh = strings(coded.dictionary.filter(places < 0))
+        if fresh:
+            places[places < 0] = np.arange(len(ids), len(ids) + len(fresh))
+            fresh_ids = self._encode(fresh).cast(ids.type)
+            ids = pa.concat_arrays([ids, fresh_ids])
+            if self._room > 0:
+                self._places.update(zip(fresh, count(len(self._ids))))
+                self._room -= sum(map(len, fresh)) + ENTRY_BYTES * len(fresh) + fresh_ids.nbytes
+                self._ids = ids
+        return concatenate_runs(ids.take(places[coded.indices.to_numpy()]), bounds)

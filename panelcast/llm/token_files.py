@@ -7,8 +7,10 @@ table ``index`` lists the files with the position of their first id in the corpu
 """
 
 import json
+import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -86,6 +88,8 @@ class TextEncoder:
     """A tokenizer of the tokenizers library. A plain byte-level one is asked once for each distinct piece of text."""
 
     def __init__(self, definition: bytes) -> None:
+        # The library would start threads of its own beside Spark's tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -97,9 +101,8 @@ class TextEncoder:
         return self._cache.encode(texts) if self._cache else self._encode_each(strings(texts))
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        # The library's batch calls would start threads of their own beside Spark's tasks.
-        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        return pa.array(ids, pa.list_(pa.int32()))
+        groups = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in batched(texts, 256))
+        return pa.array((encoding.ids for group in groups for encoding in group), pa.list_(pa.int32()))
 
 
 def _splits_like_pieces(definition: dict) -> bool:
