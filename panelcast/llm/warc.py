@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.columns import text_of
 from panelcast.llm.warc_files import RECORD_END
 from panelcast.operators.joins import join_null_safe
+from panelcast.workspace import materialize, scratch_scope, short_lived_shuffles
 
 MIN_REVISIT_BYTES = 100
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -20,6 +21,7 @@ UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+@scratch_scope()
 def archive_pages(
     pages: DataFrame,
     path: str,
@@ -37,7 +39,7 @@ def archive_pages(
     html = text_of("html")
     rows = pages.select("page_id", "url", html.cast("binary").alias("payload"), _sha256(html).alias("digest"))
     capture = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "url")
-    captures = rows.select(capture.alias("capture"), "digest", F.length("payload").alias("size"))
+    captures = materialize(rows.select(capture.alias("capture"), "digest", F.length("payload").alias("size")))
     firsts = captures.groupBy("digest").agg(F.min("capture").alias("first"))
     is_revisit = (F.col("size") >= min_revisit_bytes) & ~F.col("capture").eqNullSafe(F.col("first"))
     captures = join_null_safe(captures, firsts, ["digest"]).withColumn("original", F.when(is_revisit, F.col("first")))
@@ -82,8 +84,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     """The headers are written last, so an interrupted archive cannot be read as a whole one."""
     payloads = payloads.select("digest", "payload").dropDuplicates(["digest"])
-    payloads.write.option("parquet.enable.dictionary", False).parquet(f"{path}/payloads", compression="zstd")
-    headers.write.parquet(f"{path}/headers", compression="zstd")
+    with short_lived_shuffles(headers.sparkSession):
+        payloads.write.option("parquet.enable.dictionary", False).parquet(f"{path}/payloads", compression="zstd")
+        headers.write.parquet(f"{path}/headers", compression="zstd")
 
 
 def _header(captured_at: datetime) -> Column:
