@@ -25,7 +25,8 @@ FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager header masthead banner
     footer contentinfo copyright sidebar aside complementary widget related recommended share sharing social
     cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search
-    ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments replies disqus""".split()
+    ad ads advert adverts advertisement advertising sponsor sponsored promo adsbygoogle topnav sidenav subnav
+    comment comments commentlist reply replies respond disqus""".split()
 )
 # Classes that describe an article's state or topic, such as "has-sidebar", and not its place on the page.
 DESCRIPTIVE_CLASS = re.compile(r"\S*?(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
@@ -56,7 +57,7 @@ class Element:
         self.look = hash((parent and parent.look, tag, self.classes))
         self.article = parent and parent.article or (self if is_article else None)
         self.in_main = is_main or bool(parent and parent.in_main)
-        self.in_link = "href" in attributes or bool(parent and parent.in_link)
+        self.link = self if "href" in attributes else parent and parent.link
         self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
         in_content = self.in_main or bool(self.article)
         is_furniture = not (is_main or self.in_code) and _is_furniture(tag, attributes, in_content)
@@ -131,8 +132,8 @@ def _lines(html: str) -> Iterator[Line]:
         block = runs[0][1].block
         runs = [(text, element) for text, element in runs if element.furniture is block.furniture]
         text = " ".join("".join(text for text, _ in runs).split())
-        plain = " ".join("".join(text for text, element in runs if not element.in_link).split())
-        links = sum(element.in_link for _, element in runs)
+        plain = " ".join("".join(text for text, element in runs if not element.link).split())
+        links = len({element.link for _, element in runs} - {None})
         is_prose = block.tag in HEADINGS or block.tag == "p" and links == 1 or any(map(str.isalnum, plain))
         if text and (is_prose or not links):
             yield Line(text, max(len(plain), 1), block, block.furniture)
