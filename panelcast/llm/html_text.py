@@ -75,13 +75,14 @@ def _boxes(lines: list[Line]) -> list[Hashable]:
     An article is one box. So are containers of one class, and a row of containers that hold a line each.
     """
     sizes = Counter(line.block.container for line in lines)
+    singles = {line.block.container for line in lines if sizes[line.block.container] == 1 and not line.is_heading}
     boxes: list[Hashable] = []
     following = None
     for line in reversed(lines):
         own = line.block.container
-        is_sibling = following and own.parent is following.parent and own.parent and own.parent.tag != "body"
-        continues = following and (line.is_heading or is_sibling and sizes[own] == sizes[following] == 1)
-        look = own.look if own.classes or own.tag == "section" or sizes[own] == 1 else own
-        boxes.append(line.block.article or (boxes[-1] if continues else look))
+        in_row = {own, following} <= singles and own.parent is following.parent and own.parent.tag != "body"
+        nameless = (own.look, line.block.tag) if own in singles else own
+        look = own.look if own.classes or own.tag == "section" else nameless
+        boxes.append(line.block.article or (boxes[-1] if in_row or line.is_heading and boxes else look))
         following = own
     return boxes[::-1]
