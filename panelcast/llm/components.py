@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.scratch import materialize_compactly
 from panelcast.operators.joins import join_null_safe
-from panelcast.workspace import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: int) -> DataFrame:
     """For links given as two columns, every ``node`` but the smallest of its component, with that ``root``.
 
     A step only aggregates and joins, so no node's neighbours are ever gathered. It adds no links, and its
     result goes to shared storage. The number of steps grows with the logarithm of a component's size.
+    ``n_links`` is a rough count, which only sizes the files.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
-        edges = materialize(edges.where("node <> root").distinct())
+        edges = materialize_compactly(edges.where("node <> root").distinct(), n_links)
         roles = edges.selectExpr("node", "1 AS up").union(edges.selectExpr("root", "0"))
         degrees = roles.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links"))
         if degrees.where("up > 0 AND links > 1").count() == 0:

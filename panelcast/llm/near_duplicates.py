@@ -21,6 +21,7 @@ from panelcast.llm.bag_minhash import Bags, band_keys, shingle_bags, signatures
 from panelcast.llm.batches import map_slabs
 from panelcast.llm.columns import text_digest, text_of, unpacked, whole_row
 from panelcast.llm.components import connected_components
+from panelcast.llm.scratch import materialize_compactly
 from panelcast.operators.joins import join_null_safe
 from panelcast.workspace import materialize, scratch_path, scratch_scope, short_lived_shuffles
 
@@ -82,20 +83,21 @@ def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # The candidate search moves 64-bit keys. Two texts that share one would only be compared in vain.
     rows = rows.withColumns({"key": F.xxhash64("node"), "load": F.greatest(F.octet_length("text"), F.lit(MIN_LOAD))})
     signed = materialize(_with_bands(rows, similarity).drop("text"))
-    members = materialize(_neighbourhoods(signed, similarity))
+    members = _neighbourhoods(signed, similarity)
+    n_members, load = _extent(members)
     # The candidates grow with the corpus, so they are never broadcast; hashing them spares sorting all texts.
-    wanted = rows.join(members.hint("shuffle_hash"), "key", "left_semi")
-    texts = materialize(wanted.select("node", "text").distinct().withColumn("key", F.xxhash64("node")))
+    wanted = rows.join(members.hint("shuffle_hash"), "key", "left_semi").select("node", "text").distinct()
+    texts = materialize_compactly(wanted.withColumn("key", F.xxhash64("node")), n_members, load)
 
     own_tile = F.array(F.pmod("key", "tiles"))
     tiles = F.when(F.col("key") == F.col("pivot"), _numbers_below(F.col("tiles"))).otherwise(own_tile)
     dealt = members.withColumn("tile", F.explode(tiles)).join(texts, "key").withColumn("root", F.col("node"))
-    roots = connected_components(_verified_links(dealt, similarity))
+    roots = connected_components(_verified_links(dealt, similarity), n_members)
 
     crowded = members.where("tiles > 1")
     if crowded.count():
         links = _verified_links(_crossing_tiles(crowded, texts, roots, similarity), similarity)
-        roots = connected_components(roots.union(links))
+        roots = connected_components(roots.union(links), n_members)
     return _with_root(signed.select("doc_id", "node"), roots)
 
 
@@ -113,15 +115,23 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
     entries = signed.drop("doc_id").distinct().select("key", "load", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("key").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = join_null_safe(entries, buckets, ["band"], "inner").select("pivot", "key", "load").distinct()
-    members = materialize(members)
+    n_texts = signed.count()
+    members = materialize_compactly(members, n_texts)
     tiles = members.groupBy("pivot").agg(F.ceil(F.sum("load") / similarity.tile_bytes).alias("tiles"))
-    return join_null_safe(members, tiles, ["pivot"])
+    return materialize_compactly(join_null_safe(members, tiles, ["pivot"]), n_texts)
+
+
+def _extent(members: DataFrame) -> tuple[int, int]:
+    """The number of ``members``, and the bytes that their texts fill at most."""
+    count, load = members.agg(F.count("*"), F.sum("load")).first()
+    return count, load or 0
 
 
 def _crossing_tiles(crowded: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which each member outside the largest class of its neighbourhood meets every other member."""
-    texts = _matchable(materialize(texts.join(crowded, "key", "left_semi")), similarity)
-    members = materialize(crowded.join(_with_root(texts, roots), "key"))
+    extent = _extent(crowded)
+    texts = _matchable(materialize_compactly(texts.join(crowded, "key", "left_semi"), *extent), similarity)
+    members = materialize_compactly(crowded.join(_with_root(texts, roots), "key"), *extent)
     classes = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
     layout = classes.groupBy("pivot").agg(
         F.max_by("root", F.struct("load", "root")).alias("largest"),

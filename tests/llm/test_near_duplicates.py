@@ -71,7 +71,7 @@ def test_a_signature_depends_on_neither_its_neighbours_nor_the_horizon():
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (900, 900)]
-    found = connected_components(small_table(spark, links, "a BIGINT, b BIGINT"))
+    found = connected_components(small_table(spark, links, "a BIGINT, b BIGINT"), len(links))
     assert dict(tuples(found)) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 400), 500], 100)
 
 
