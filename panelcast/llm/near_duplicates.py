@@ -84,7 +84,7 @@ def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = rows.withColumns({"key": F.xxhash64("node"), "load": F.greatest(F.octet_length("text"), F.lit(MIN_LOAD))})
     signed = materialize(_with_bands(rows, similarity).drop("text"))
     members = _neighbourhoods(signed, similarity)
-    n_members, load = _extent(members)
+    n_members, load = members.selectExpr("count(*)", "coalesce(sum(load), 0)").first()
     # The candidates grow with the corpus, so they are never broadcast; hashing them spares sorting all texts.
     wanted = rows.join(members.hint("shuffle_hash"), "key", "left_semi").select("node", "text").distinct()
     texts = materialize_compactly(wanted.withColumn("key", F.xxhash64("node")), n_members, load)
@@ -96,8 +96,10 @@ def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     crowded = members.where("tiles > 1")
     if crowded.count():
-        links = _verified_links(_crossing_tiles(crowded, texts, roots, similarity), similarity)
-        roots = connected_components(roots.union(links), n_members)
+        texts = materialize_compactly(texts.join(crowded, "key", "left_semi"), n_members, load)
+        unsettled = crowded.join(_with_root(_matchable(texts, similarity), roots), "key")
+        dealt = _crossing_tiles(materialize_compactly(unsettled, n_members, load), similarity)
+        roots = connected_components(roots.union(_verified_links(dealt, similarity)), n_members)
     return _with_root(signed.select("doc_id", "node"), roots)
 
 
@@ -121,17 +123,8 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize_compactly(join_null_safe(members, tiles, ["pivot"]), n_texts)
 
 
-def _extent(members: DataFrame) -> tuple[int, int]:
-    """The number of ``members``, and the bytes that their texts fill at most."""
-    count, load = members.agg(F.count("*"), F.sum("load")).first()
-    return count, load or 0
-
-
-def _crossing_tiles(crowded: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which each member outside the largest class of its neighbourhood meets every other member."""
-    extent = _extent(crowded)
-    texts = _matchable(materialize_compactly(texts.join(crowded, "key", "left_semi"), *extent), similarity)
-    members = materialize_compactly(crowded.join(_with_root(texts, roots), "key"), *extent)
     classes = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
     layout = classes.groupBy("pivot").agg(
         F.max_by("root", F.struct("load", "root")).alias("largest"),
