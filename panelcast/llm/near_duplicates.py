@@ -1,12 +1,15 @@
 """Group the documents whose bags of word shingles are similar, directly or through a chain of similar ones.
 
 1. Equal texts become one node, and each node gets the band keys of its BagMinHash signature.
-2. The smallest node of a band's bucket is its pivot. All buckets of one pivot form a neighbourhood.
+2. A bucket's pivot is its most central node, the one whose buckets are the fullest. In a family of copies that is
+   the original. All buckets of one pivot form a neighbourhood.
 3. A neighbourhood is cut into tiles of bounded size, each with a copy of the pivot. A task verifies the exact
-   multiset overlap within a tile, and returns a spanning forest instead of pairs.
-4. If a neighbourhood of several tiles still holds several classes, its members outside the largest class meet
-   all the others, again tile by tile. So no candidate is skipped. A family of any size takes linear work; only
-   texts that narrowly miss it are compared with all of its members.
+   multiset overlap within a tile, and returns a spanning forest instead of pairs. A text first goes only to its
+   most central pivot, and then to those of its neighbourhoods that still hold several classes.
+4. If a neighbourhood of several tiles stays divided even so, an exact bound sets aside the members that can
+   match no other class. Of the rest, those outside the largest class meet all the others, again tile by tile.
+
+So no candidate is skipped, and families, templates and their near misses take linear work at any size.
 """
 
 from dataclasses import dataclass
@@ -22,7 +25,7 @@ from panelcast.llm.batches import map_slabs
 from panelcast.llm.columns import text_digest, text_of, unpacked, whole_row
 from panelcast.llm.components import connected_components
 from panelcast.llm.scratch import materialize_compactly
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import join_null_safe, rows_with_key
 from panelcast.workspace import materialize, scratch_path, scratch_scope, short_lived_shuffles
 
 # A text loads a tile with at least this many bytes, which also bounds the number of texts in a tile.
@@ -81,26 +84,47 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select("doc_id", text_digest("text").alias("node"), text_of("text").alias("text"))
     # The candidate search moves 64-bit keys. Two texts that share one would only be compared in vain.
-    rows = rows.withColumns({"key": F.xxhash64("node"), "load": F.greatest(F.octet_length("text"), F.lit(MIN_LOAD))})
+    rows = rows.withColumns({"key": F.xxhash64("node"), "load": _load(F.col("text"), similarity)})
     signed = materialize(_with_bands(rows, similarity).drop("text"))
-    members = _neighbourhoods(signed, similarity)
+    members = _neighbourhoods(signed)
     n_members, load = members.selectExpr("count(*)", "coalesce(sum(load), 0)").first()
     # The candidates grow with the corpus, so they are never broadcast; hashing them spares sorting all texts.
     wanted = rows.join(members.hint("shuffle_hash"), "key", "left_semi").select("node", "text").distinct()
     texts = materialize_compactly(wanted.withColumn("key", F.xxhash64("node")), n_members, load)
+    return _with_root(signed.select("doc_id", "node"), _roots(members, texts, similarity, n_members, load))
 
-    own_tile = F.array(F.pmod("key", "tiles"))
-    tiles = F.when(F.col("key") == F.col("pivot"), _numbers_below(F.col("tiles"))).otherwise(own_tile)
-    dealt = members.withColumn("tile", F.explode(tiles)).join(texts, "key").withColumn("root", F.col("node"))
+
+def _roots(members: DataFrame, texts: DataFrame, similarity: Similarity, n_members: int, load: int) -> DataFrame:
+    """The ``root`` of every linked ``node``. Each pass verifies only what those before it left open."""
+
+    def divided(candidates: DataFrame, roots: DataFrame) -> DataFrame:
+        classed = candidates.drop("node", "root", "tiles").join(_with_root(texts.select("key", "node"), roots), "key")
+        return materialize_compactly(_among_other_classes(classed), n_members)
+
+    def extended(roots: DataFrame, dealt: DataFrame, source: DataFrame) -> DataFrame:
+        links = _verified_links(dealt.join(source.select("node", "text"), "node"), similarity)
+        return connected_components(roots.union(links), n_members)
+
+    dealt = _pivot_tiles(members.where("nearest"), similarity).join(texts, "key").withColumn("root", F.col("node"))
     roots = connected_components(_verified_links(dealt, similarity), n_members)
 
-    crowded = members.where("tiles > 1")
-    if crowded.count():
-        texts = materialize_compactly(texts.join(crowded, "key", "left_semi"), n_members, load)
-        unsettled = crowded.join(_with_root(_matchable(texts, similarity), roots), "key")
-        dealt = _crossing_tiles(materialize_compactly(unsettled, n_members, load), similarity)
-        roots = connected_components(roots.union(_verified_links(dealt, similarity)), n_members)
-    return _with_root(signed.select("doc_id", "node"), roots)
+    members = divided(members, roots)
+    passed_over = members.where("NOT nearest")
+    if passed_over.count():
+        roots = extended(roots, _pivot_tiles(rows_with_key(members, passed_over, "pivot"), similarity), texts)
+
+    crowded = _with_tile_count(members, similarity).where("tiles > 1")
+    if not crowded.count():
+        return roots
+    members = divided(crowded, roots)
+    open_texts = materialize_compactly(texts.join(members.select("node", "root").distinct(), "node"), n_members, load)
+    hopeful = materialize_compactly(_matchable(members, open_texts, similarity, n_members), n_members)
+    return extended(roots, _crossing_tiles(hopeful, similarity), open_texts)
+
+
+def _load(text: Column, similarity: Similarity) -> Column:
+    """The room that a text takes in a tile. A text cannot be split, so any two count as fitting into one."""
+    return F.greatest(F.least(F.octet_length(text), F.lit(similarity.tile_bytes // 2)), F.lit(MIN_LOAD))
 
 
 def _with_bands(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,15 +136,41 @@ def _with_bands(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slabs(rows, F.col("text"), bands, "bands ARRAY<BIGINT>")
 
 
-def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``key`` and ``load`` of the members of each ``pivot``, and the number of ``tiles`` that they fill."""
-    entries = signed.drop("doc_id").distinct().select("key", "load", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("key").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = join_null_safe(entries, buckets, ["band"], "inner").select("pivot", "key", "load").distinct()
-    n_texts = signed.count()
-    members = materialize_compactly(members, n_texts)
+def _neighbourhoods(signed: DataFrame) -> DataFrame:
+    """Each ``pivot`` with the ``key`` and ``load`` of its members, which have one pivot per band at most.
+
+    The ``nearest`` members are the pivot itself and those that have no more central one.
+    """
+    n_texts, band = signed.count(), F.explode("bands").alias("band")
+    entries = signed.drop("doc_id").distinct().select("key", "load", band)
+    sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = join_null_safe(entries, sizes, ["band"], "inner").groupBy("key", "load")
+    candidates = shared.agg(F.sum("size").alias("company"), F.collect_list("band").alias("bands"))
+    entries = materialize_compactly(candidates, n_texts).select("key", "load", "company", band)
+    centres = entries.groupBy("band").agg(F.max(F.struct("company", "key")).alias("centre"))
+    around = join_null_safe(entries, centres, ["band"], "inner").groupBy("key", "load")
+    ranked = around.agg(F.sort_array(F.collect_set("centre"), asc=False)["key"].alias("pivots"))
+    members = ranked.select("key", "load", F.posexplode("pivots").alias("place", "pivot"))
+    nearest = (F.col("place") == 0) | (F.col("pivot") == F.col("key"))
+    return materialize_compactly(members.select("pivot", "key", "load", nearest.alias("nearest")), n_texts)
+
+
+def _with_tile_count(members: DataFrame, similarity: Similarity) -> DataFrame:
     tiles = members.groupBy("pivot").agg(F.ceil(F.sum("load") / similarity.tile_bytes).alias("tiles"))
-    return materialize_compactly(join_null_safe(members, tiles, ["pivot"]), n_texts)
+    return join_null_safe(members, tiles, ["pivot"])
+
+
+def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles that hold every member of a neighbourhood once, and its pivot each."""
+    own_tile = F.array(F.pmod("key", "tiles"))
+    tiles = F.when(F.col("key") == F.col("pivot"), _numbers_below(F.col("tiles"))).otherwise(own_tile)
+    return _with_tile_count(members, similarity).withColumn("tile", F.explode(tiles))
+
+
+def _among_other_classes(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that hold more than one ``root``."""
+    mixed = members.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    return join_null_safe(members, mixed.select("pivot"), ["pivot"], "left_semi")
 
 
 def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,23 +188,34 @@ def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return members.withColumn("partner", partner).withColumn("tile", F.sort_array(F.array(block, "partner")))
 
 
-def _matchable(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share enough of their shingles with the others for any match to be possible.
+def _matchable(members: DataFrame, texts: DataFrame, similarity: Similarity, n_members: int) -> DataFrame:
+    """The members for which a bound on the similarity leaves room for a match in another class.
 
-    This settles in linear work the buckets that a common template fills with otherwise unrelated texts.
+    Shingles that only one class has are its own: they add to a union and never to an overlap. Of any matching pair,
+    the text with less of its own would also match one with just as much, so only such texts count as partners.
     """
+    weighed = materialize_compactly(members.join(_common_weights(texts, similarity), "key"), n_members)
+    common, total, own = F.col("common"), F.col("total"), F.col("total") - F.col("common")
+    partners = weighed.where(common / (total + own) >= similarity.threshold).groupBy("pivot")
+    least = partners.agg(F.min(own).alias("least_own"), F.min(total).alias("least_total"))
+    least_union = F.greatest(total + F.col("least_own"), own + F.col("least_total"))
+    bounded = join_null_safe(weighed, least, ["pivot"], "inner")
+    return bounded.where(common / least_union >= similarity.threshold).select(*members.columns)
+
+
+def _common_weights(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """By ``key``, the ``total`` weight of a text's shingles, and the part ``common`` to several classes, if any."""
 
-    def shares(batch: pa.Array) -> list[pa.Array]:
+    def listed(batch: pa.Array) -> list:
         bags = shingle_bags(batch, similarity.shingle_words)
-        share = bags.weights / np.repeat(bags.sum_each(bags.weights), np.diff(bags.offsets))
-        pairs = pa.StructArray.from_arrays([bags.shingles.view(np.int64), share], ["shingle", "share"])
-        return [pa.ListArray.from_arrays(bags.offsets, pairs)]
-
-    bags = map_slabs(texts, F.col("text"), shares, "bag ARRAY<STRUCT<shingle: BIGINT, share: DOUBLE>>")
-    uses = bags.select("key", F.inline("bag")).groupBy("shingle")
-    own = uses.agg(F.min("key").alias("key"), F.min("share").alias("share"), F.count("*").alias("n")).where("n = 1")
-    lonely = own.groupBy("key").agg(F.sum("share").alias("own")).where(F.col("own") > 1 - similarity.threshold + 1e-9)
-    return texts.join(lonely, "key", "left_anti")
+        pairs = pa.StructArray.from_arrays([bags.shingles.view(np.int64), bags.weights], ["shingle", "weight"])
+        return [bags.sum_each(bags.weights), pa.ListArray.from_arrays(bags.offsets, pairs)]
+
+    bags = map_slabs(texts, F.col("text"), listed, "total BIGINT, bag ARRAY<STRUCT<shingle: BIGINT, weight: BIGINT>>")
+    uses = bags.withColumn("owner", F.xxhash64("root")).select("key", "total", "owner", F.inline("bag"))
+    spread = uses.groupBy("shingle").agg((F.min("owner") < F.max("owner")).alias("spread")).where("spread")
+    common = join_null_safe(uses, spread.select("shingle"), ["shingle"], "left_semi")
+    return common.groupBy("key", "total").agg(F.sum("weight").alias("common"))
 
 
 def _verified_links(dealt: DataFrame, similarity: Similarity) -> DataFrame:

@@ -88,22 +88,45 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert sorted(tuples(near_duplicate_classes(documents(spark, rows), similarity))) == brute_force_classes(rows)
 
 
-def test_a_large_family_and_a_template_take_linear_work(spark, monkeypatch):
-    texts = [edited(prose(200, 1), 1, seed) for seed in range(300)]
-    texts += [f"{prose(70, 2)} {prose(25, 100 + seed)}" for seed in range(300)]
-    tile_sizes, verified_links = [], near_duplicates._verified_links
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts in each tile that is verified during the test."""
+    sizes, verified_links = [], near_duplicates._verified_links
 
     def counting(dealt, similarity):
-        tile_sizes.extend(row["count"] for row in dealt.groupBy("pivot", "tile").count().collect())
+        sizes.extend(row["count"] for row in dealt.groupBy("pivot", "tile").count().collect())
         return verified_links(dealt, similarity)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    return sizes
+
+
+def test_a_large_family_and_a_template_take_linear_work(spark, tile_sizes):
+    texts = [edited(prose(200, 1), 1, seed) for seed in range(300)]
+    texts += [f"{prose(70, 2)} {prose(25, 100 + seed)}" for seed in range(300)]
     classes = dict(tuples(near_duplicate_classes(documents(spark, texts), SMALL_TILES)))
     assert classes == {doc_id: doc_id * (doc_id >= 300) for doc_id in range(600)}
     assert max(tile_sizes) <= 30
     assert sum(tile_sizes) <= 10 * len(texts)
 
 
+def test_crowds_just_below_the_threshold_take_linear_work(spark, tile_sizes):
+    near_only_the_original = [prose(200, 1), *(edited(prose(200, 1), 4, seed) for seed in range(150))]
+    mostly_template = [f"{prose(170, 2)} {prose(30, 100 + seed)}" for seed in range(150)]
+    kindred = [f"{prose(165, 3)} {prose(35, 4 + seed % 2)} page{seed}" for seed in range(150)]
+    family = [f"{prose(170, 6)} {prose(30, 7)} page{seed}" for seed in range(75)]
+    fringe = [f"{prose(170, 6)} {prose(30, 300 + seed)}" for seed in range(75)]
+    rows = list(enumerate([*near_only_the_original, *mostly_template, *kindred, *family, *fringe]))
+    assert sorted(tuples(near_duplicate_classes(documents(spark, rows), SMALL_TILES))) == brute_force_classes(rows)
+    assert sum(tile_sizes) <= 3 * len(rows)
+
+
+def test_texts_longer_than_a_tile_are_not_copied_by_their_length(spark, tile_sizes):
+    texts = [prose(60_000, 5), edited(prose(60_000, 5), 100)]
+    assert sorted(tuples(near_duplicate_classes(documents(spark, texts), SMALL_TILES))) == [(0, 0), (1, 0)]
+    assert tile_sizes == [2]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, "ONE"), (10, edited(prose(60_000, 5), 100))]))
     classes = [(1, 1), (2, 1), (3, 1), (None, 1), (4, 4), (9, 4), (None, None), (5, 5), (5, 5), (6, 6), (6, 6)]
