@@ -72,19 +72,25 @@ def labelled_samples(docs: DataFrame, max_samples: int = MAX_SAMPLES, column: st
     """
     sources = max_samples // (4 * NAMES_PER_DOCUMENT)
     texts = docs.select(text_of(column).alias("text")).withColumn("seed", F.xxhash64("text"))
-    chosen = texts.where(F.pmod("seed", max(docs.count(), 1)) < sources).distinct().orderBy("seed").limit(sources)
+    chosen = texts.where(F.pmod("seed", max(docs.count(), 1)) < sources)
     own_words = chosen.select("seed", F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,32}"), 0).alias("words"))
-    code_words = docs.sparkSession.range(sources).select("id", F.lit(CODE_WORDS))
-    vocabularies = own_words.where("size(words) > 0").union(code_words)
+    code_words = docs.sparkSession.range(sources).select(F.col("id").alias("seed"), F.lit(CODE_WORDS).alias("words"))
+    own_draws = _draws(own_words.where("size(words) > 0")).distinct().orderBy("seed").limit(sources)
+    draws = own_draws.union(_draws(code_words)).select(F.inline("draws"))
+    pair = (F.lit(2), _identifier(), F.lit(False), _random_string(), F.lit(True))
+    return draws.select(F.stack(*pair).alias("value", "is_secret"))
+
+
+def _draws(vocabularies: DataFrame) -> DataFrame:
+    """The few ``words`` of each row that its names need. They are drawn where a text lies, however long it is."""
 
     def draw(number: Column) -> Column:
         seed = F.xxhash64("seed", number)
         words = F.array(*(_one_of(F.col("words"), F.xxhash64(seed, F.lit(place))) for place in range(3)))
         return F.struct(seed.alias("seed"), words.alias("words"))
 
-    draws = vocabularies.select(F.inline(F.transform(F.sequence(F.lit(1), F.lit(NAMES_PER_DOCUMENT)), draw)))
-    pair = (F.lit(2), _identifier(), F.lit(False), _random_string(), F.lit(True))
-    return draws.select(F.stack(*pair).alias("value", "is_secret"))
+    numbers = F.sequence(F.lit(1), F.lit(NAMES_PER_DOCUMENT))
+    return vocabularies.select("seed", F.transform(numbers, draw).alias("draws"))
 
 
 def _identifier() -> Column:
