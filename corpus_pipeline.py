@@ -20,8 +20,9 @@ from panelcast.llm.quality import keep_quality
 from panelcast.llm.secret_model import fit_secret_model, labelled_samples
 from panelcast.llm.secret_scan import redact_secrets
 from panelcast.session import build_session
+from panelcast.sources.files import TemporaryFolder
 from panelcast.sources.tables import table_path
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize, scratch_scope, shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +63,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, writing each result as Parquet to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents``, writing each result as Parquet to the shared folder.
+
+    A result is released once the next is complete, so no more than two of them are ever stored at once.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if previous:
+            previous.release()
+        previous = folder
     return docs
 
 
