@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.functions.reshape import small_table
-from panelcast.workspace import materialize
+from panelcast.sources.files import list_names
+from panelcast.workspace import materialize, shared_folder
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, same_rows, tiktoken_encoding, tuples
 from tests.llm.corpora import with_clashing_columns
 
@@ -61,6 +62,8 @@ def test_each_stage_takes_odd_rows_by_itself(spark, folder):
 
 
 @pytest.mark.parametrize("rows, kept", [([], []), (PLANTED, [100, 104])], ids=["empty", "planted"])
-def test_run_applies_all_stages(spark, folder, rows, kept):
+def test_run_applies_all_stages_and_keeps_only_the_last_result(spark, folder, rows, kept):
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    before = list_names(spark, shared_folder(spark))
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == kept
+    assert len(list_names(spark, shared_folder(spark))) == len(before) + 1
