@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import with_game_date
 from panelcast.functions.names import DEFENSE_METRICS, defense_metric_name, rename_all, require_columns
 from panelcast.functions.numbers import nan_to_null, with_missing_numbers
-from panelcast.operators.joins import join_many_to_many, join_null_safe, will_broadcast
+from panelcast.operators.joins import is_small_on_storage, join_many_to_many, join_null_safe
 
 GAME_METRICS = ("game_total", "game_spread", "pace", "weather_wind")
 
@@ -97,7 +97,7 @@ def audit_context(logs: DataFrame, tables: Mapping[str, tuple[DataFrame, list[st
 
 def _attach(logs: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """A table that Spark will broadcast needs no search for crowded keys."""
-    join = join_null_safe if will_broadcast(table) else join_many_to_many
+    join = join_null_safe if is_small_on_storage(table) else join_many_to_many
     return join(logs, table, keys, "left")
 
 

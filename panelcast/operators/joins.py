@@ -1,12 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.names import quoted
+from panelcast.sources import files
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_FILES = 32
 BROADCAST_ROWS = 100_000
 LOOKUP_KEYS = 128
 MATCHES_PER_SALT = 1_000
@@ -45,6 +50,13 @@ def key_lookup(others: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.where(wanted)
 
 
+def narrowed_if_cheap(rows: DataFrame, others: DataFrame, key: str, max_keys: int = BROADCAST_ROWS) -> DataFrame:
+    """At least the ``rows`` whose ``key`` occurs in ``others``: all rows, if to find those would take a shuffle."""
+    keys = others.select(quoted(key)).distinct()
+    few = broadcast_if_small(keys, max_keys)
+    return rows if few is keys else join_null_safe(rows, few, [key], "left_semi")
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute a table that is known to have only a few rows, so that every later use sees the same ones for free."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
@@ -74,10 +86,13 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 
 
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of ``rows`` is within its threshold for broadcasting."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, 0)
+def is_small_on_storage(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from a few files that together are within Spark's threshold for broadcasting."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_SETTING).lower()).groups()
+    threshold = int(number) << 10 * " kmgtp".index(unit or " ")
+    sizes = (files.total_bytes(spark, unquote(path)) for path in paths)
+    return 0 < len(paths) <= BROADCAST_FILES and sum(sizes) <= threshold
 
 
 def join_many_to_many(

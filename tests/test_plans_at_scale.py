@@ -13,9 +13,10 @@ from panelcast.operators.features import build_feature_table
 from panelcast.operators.joins import broadcast_if_small, join_many_to_many, join_null_safe, key_lookup
 from panelcast.operators.labels import Labels
 from panelcast.operators.slate import build_two_sided_slate, first_future_games
+from panelcast.operators.upcoming import features_for_slate
 from panelcast.plans import context, features, form, ingest, slates, validation
 from panelcast.sources.csv_files import read_slate
-from panelcast.sources.tables import read_logs
+from panelcast.sources.tables import read_logs, read_table
 from tests.support import assert_same_rows, day, game_logs, plan_of, spark_settings
 
 EAGER_SKEW_HANDLING = {
@@ -77,6 +78,25 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(other, max_rows=9), "id"))
 
 
+@pytest.mark.parametrize("threshold, small", [("10MB", True), ("99999", True), ("9b", False), ("-1", False)])
+def test_only_files_within_the_threshold_count_as_small(spark, tmp_path, threshold, small):
+    spark.range(10).write.parquet(f"{tmp_path}/two words")
+    with spark_settings(spark, {joins.BROADCAST_SETTING: threshold}):
+        assert joins.is_small_on_storage(spark.read.parquet(f"{tmp_path}/two words")) == small
+        assert not joins.is_small_on_storage(spark.range(10))
+
+
+def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    rows, others = spark.range(100), spark.range(10)
+    assert [joins.narrowed_if_cheap(rows, others, "id", max_keys).count() for max_keys in (10, 9)] == [10, 100]
+
+
+def test_a_slate_alone_gets_the_same_features_from_its_own_players(spark, messy_dir):
+    logs, slate = read_table(spark, messy_dir, "player_stats"), read_table(spark, messy_dir, "next_games")
+    among_all = features_for_slate(logs, slate).rows.where("source = 'slate'")
+    assert_same_rows(features_for_slate(logs, slate, slate_only=True).rows, among_all)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_a_key_that_repeats_on_both_sides_keeps_every_pair(spark, how):
     left = spark.range(300).selectExpr("id AS a", "if(id % 3 = 0, NULL, id) AS key")
