@@ -28,3 +28,11 @@ def test_columns_summed_in_pairs_have_exactly_their_own_sums():
         histogram.add(random_block(5_000))
     assert (len(single.tables), len(paired.tables)) == (3, 2)
     assert_array_equal(paired.sums(), single.sums())
+
+
+def test_shards_are_even_and_each_holds_few_fits(spark):
+    blocks = spark.range(600).selectExpr("int(id % 6) AS fit", "(id div 6 + 0.5D) / 100 AS place")
+    shards = boosting._shards(blocks, [600_000] * 6, 500_000).glom().collect()
+    assert len(shards) >= 8 and sum(map(len, shards)) == 600
+    assert max(map(len, shards)) - min(map(len, shards)) <= 2
+    assert max(len(set(shard)) for shard in shards) <= 2
