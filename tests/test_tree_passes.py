@@ -36,3 +36,13 @@ def test_shards_are_even_and_each_holds_few_fits(spark):
     assert len(shards) >= 8 and sum(map(len, shards)) == 600
     assert max(map(len, shards)) - min(map(len, shards)) <= 2
     assert max(len(set(shard)) for shard in shards) <= 2
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 9])
+@pytest.mark.parametrize("size", [0, 1001])
+def test_sweeping_whole_lines_finds_the_leaf_of_every_row(depth, size):
+    tree, bins = random_tree(depth), random_block(size).bins
+    node = np.zeros(size, int)
+    for _ in range(depth):
+        node = 2 * node + 1 + (bins[tree.features[node], np.arange(size)] > tree.cuts[node])
+    assert_array_equal(tree.leaves(bins), node - len(tree.features))
