@@ -46,3 +46,12 @@ def test_sweeping_whole_lines_finds_the_leaf_of_every_row(depth, size):
     for _ in range(depth):
         node = 2 * node + 1 + (bins[tree.features[node], np.arange(size)] > tree.cuts[node])
     assert_array_equal(tree.leaves(bins), node - len(tree.features))
+
+
+def test_blocks_stay_small_and_whole_however_often_trees_are_applied():
+    block = random_block(150_000)
+    shard = [piece.cells() for piece in block.pieces()]
+    for _ in range(3):
+        shard = list(histograms.apply_trees([[random_tree(3)]], shard))
+    assert max(sum(map(len, cells[1:])) for cells in shard) < 1 << 19
+    assert Block.joined(Block.of(*cells) for cells in shard).cells() == block.cells()
