@@ -19,7 +19,7 @@ def fitted_weights(examples, family, folds):
     return np.array([(models[fit].intercept, *models[fit].coefficients) for fit in fits])
 
 
-@pytest.mark.parametrize("family", ["classification"])
+@pytest.mark.parametrize("family", ["classification", "poisson"])
 def test_linear_fits_keep_their_rows_off_the_heap(spark, monkeypatch, family):
     levels, sum_over, settings = [], newton._sum_over, list(map(spark.conf.get, newton.PASS_SETTINGS))
 
