@@ -24,7 +24,7 @@ from panelcast.operators.schedule import games_in_plays
 from panelcast.operators.upcoming import attach_form_as_of, form_after_each_game
 from panelcast.operators.windows import WindowFeature
 from panelcast.sources.stored import BatchTable, KeyedTable
-from panelcast.workspace import materialize
+from panelcast.workspace import materialize_features, scratch_scope
 
 # How the tables of announce_games and track_form are best clustered, for the lookups that each batch makes.
 SCHEDULE_ORDER = ("game_date", "game_id")
@@ -105,8 +105,9 @@ def score_arrivals(
     if settings.group_col != "player_id":
         raise ValueError(f"Slate rows can be scored one by one only on windows by player_id, not {settings.group_col}")
     form = form_after_each_game(normalize_logs(feed), windows_behind(names, settings))
-    form = materialize(form.sortWithinPartitions("player_id"))
+    form = materialize_features(form.sortWithinPartitions("player_id"))
 
+    @scratch_scope()
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = with_missing_numbers(attach_form_as_of(batch, form), STATS)
         table = select_features(add_context(rows, defense, games), names, keep=["slate_id"])
