@@ -31,3 +31,19 @@ def test_linear_fits_keep_their_rows_off_the_heap(spark, monkeypatch, family):
     fitted_weights(planted_examples(spark), family, [3, 5])
     assert {(level.useMemory, level.useDisk) for level in levels} == {(False, True)}
     assert list(map(spark.conf.get, newton.PASS_SETTINGS)) == settings
+
+
+@pytest.mark.parametrize("family", ["classification", "poisson"])
+def test_folds_that_share_curvature_reach_their_own_optimum(spark, family):
+    examples = planted_examples(spark)
+    together = fitted_weights(examples, family, [1, 4, 5, 6])
+    assert_allclose(together[1], *fitted_weights(examples, family, [4]), rtol=1e-7)
+
+
+def test_rows_on_which_folds_agree_are_multiplied_out_once(monkeypatch):
+    inputs, sizes, gram = np.random.default_rng(1).normal(size=(3, 900)), [], newton._gram
+    used = np.arange(900) < np.arange(50, 901, 50)[:, None]
+    weights = used * np.where(np.arange(900) < 5, np.arange(1.0, 19)[:, None], 1.0)
+    monkeypatch.setattr(newton, "_gram", lambda rows, weight: sizes.append(len(weight)) or gram(rows, weight))
+    assert_allclose(newton._curvatures(inputs, weights, used), [inputs * line @ inputs.T for line in weights])
+    assert sum(sizes) == 895 + 5 * 18
