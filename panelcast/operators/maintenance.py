@@ -13,6 +13,7 @@ from panelcast.operators.cuts import sort_key
 from panelcast.operators.features import build_feature_table
 from panelcast.operators.joins import broadcast_if_small, join_null_safe
 from panelcast.operators.normalize import normalize_logs, split_invalid_dates
+from panelcast.operators.sieve import may_occur_in
 from panelcast.sources.stored import BatchTable, KeyedTable
 
 LINE_KEYS = ("player_id", "game_id")
@@ -69,8 +70,11 @@ def refresh_features(table: KeyedTable, history: DataFrame, arrivals: DataFrame,
     history, arrivals = normalize_logs(history), normalize_logs(arrivals)
     place = sort_key(GAME_ORDER)
     earliest = arrivals.where("player_id IS NOT NULL").groupBy("player_id").agg(F.min(place).alias("_earliest"))
+    # Rows that can be neither of those players nor sent again take no part in the shuffles of the joins.
+    history = history.where(may_occur_in(history, arrivals, ["player_id"]))
+    resent = may_occur_in(history, arrivals, ["row_id"])
+    history = history.where(~resent).unionByName(history.where(resent).join(arrivals, "row_id", "left_anti"))
     touched = join_null_safe(history, broadcast_if_small(earliest), ["player_id"], "inner")
-    touched = touched.join(arrivals, "row_id", "left_anti")
     old = touched.withColumn("status", F.when(place > F.col("_earliest"), "revised").otherwise("kept"))
     rows = old.drop("_earliest").unionByName(arrivals.withColumn("status", F.lit("new")))
     features = build_feature_table(rows, feature_cols=feature_cols, keep=("row_id", "status")).rows

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_null_safe
+from panelcast.operators.sieve import may_repeat
 from panelcast.sources import files
 
 _BATCH = "_batch"
@@ -93,7 +94,7 @@ class BatchTable:
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-        rows.withColumn(_BATCH, F.lit(number).cast("long")).write.parquet(f"{self.path}/{folder}")
+        rows.withColumn(_BATCH, F.lit(number).cast("long")).write.parquet(f"{self.path}/{folder}", compression="zstd")
         files.publish_text(self.spark, f"{self.path}/_commits/{folder}", "")
 
     def _live_batches(self) -> list[_Batch]:
@@ -121,6 +122,15 @@ class KeyedTable(BatchTable):
         self.append(self._winners(rows, self.version) if self.version else rows, batch_id)
 
     def _content(self, batches: Sequence[_Batch], lookup: Lookup | None) -> DataFrame:
+        if lookup or len(batches) < 2:
+            return self._reconciled(batches, lookup)
+        # A key that was stored only once needs no reconciling, so its row is not shuffled.
+        rows = self._scan(batches, None)
+        contested = may_repeat(rows, self.key)
+        reconciled = self._reconciled(batches, lambda part: part.where(contested))
+        return rows.where(~contested).drop(_BATCH).unionByName(reconciled)
+
+    def _reconciled(self, batches: Sequence[_Batch], lookup: Lookup | None) -> DataFrame:
         rows = self._scan(batches[:1], lookup)
         if len(batches) > 1:
             # Most of the table lies in its first batch; only the keys changed since are ranked.
