@@ -55,3 +55,12 @@ def test_blocks_stay_small_and_whole_however_often_trees_are_applied():
         shard = list(histograms.apply_trees([[random_tree(3)]], shard))
     assert max(sum(map(len, cells[1:])) for cells in shard) < 1 << 19
     assert Block.joined(Block.of(*cells) for cells in shard).cells() == block.cells()
+
+
+def test_an_outline_keeps_the_quantiles_and_the_lowest_value_of_all_rows():
+    ranks = np.random.default_rng(3).permutation(200_000).reshape(20, -1)
+    batches = (pa.record_batch({"key": part, "numbers": [[1.0, 0.0, float(rank)] for rank in part]}) for part in ranks)
+    outline = pa.Table.from_batches(histograms.outline_rows([[0, 1, 2]], [16], batches))
+    kept, shares = np.ravel(outline["inputs"].to_pylist()), np.linspace(0, 1, 65)
+    assert len(kept) == 200_000 // 16 + 1 and kept.min() == 0
+    assert np.abs(np.quantile(kept, shares) / 200_000 - shares).max() < 1 / boosting.EDGE_CANDIDATES
