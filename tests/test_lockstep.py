@@ -63,3 +63,12 @@ def test_a_half_written_part_is_never_added(tmp_path, monkeypatch):
     path.write_bytes(path.read_bytes()[:-8] + bytes(8))
     with pytest.raises(TimeoutError, match="No sums arrived"):
         first.total()
+
+
+def test_folds_that_do_not_fit_at_once_take_turns(spark, monkeypatch):
+    sizes, turns, grow_in_step = (3_000, 500, 1_000, 1_500, 2_000, 2_500), [], boosting._grow_in_step
+    expected = grown(spark, 3_000, *sizes)
+    monkeypatch.setattr(boosting, "_barrier_slots", lambda _: 2)
+    monkeypatch.setattr(boosting, "_grow_in_step", lambda *args: turns.append(len(args[-1])) or grow_in_step(*args))
+    assert grown(spark, 250, *sizes) == expected
+    assert turns == [1, 2, 1]
