@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_array_equal
 
-from panelcast.models import boosting, histograms
+from panelcast.models import boosting, histograms, trees
 from panelcast.models.histograms import Block, Histogram, Level
 from panelcast.models.trees import DEFAULT_TREES, Tree
 
@@ -64,3 +64,12 @@ def test_an_outline_keeps_the_quantiles_and_the_lowest_value_of_all_rows():
     kept, shares = np.ravel(outline["inputs"].to_pylist()), np.linspace(0, 1, 65)
     assert len(kept) == 200_000 // 16 + 1 and kept.min() == 0
     assert np.abs(np.quantile(kept, shares) / 200_000 - shares).max() < 1 / boosting.EDGE_CANDIDATES
+
+
+def test_shorter_ensembles_are_scored_on_the_way_to_the_longest(monkeypatch):
+    ensemble = [random_tree(2)._replace(values=np.arange(4) / (number + 3)) for number in range(6)]
+    bins, counts, applied, predict = random_block(100).bins, [6, 1, 2], [], Tree.predict
+    expected = [sum((tree.predict(bins) for tree in ensemble[:count]), 0.1) for count in counts]
+    monkeypatch.setattr(Tree, "predict", lambda tree, inputs: applied.append(tree) or predict(tree, inputs))
+    assert_array_equal(trees._running_sums(0.1, ensemble, bins, counts).T, expected)
+    assert len(applied) == 6
