@@ -119,7 +119,11 @@ class KeyedTable(BatchTable):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows`` or let them replace stored rows whole. Without version columns, no key may repeat in them."""
-        self.append(self._winners(rows, self.version) if self.version else rows, batch_id)
+        if self.version:
+            # A key that comes only once has nothing to be ranked against, so its row is stored without a shuffle.
+            contested = may_repeat(rows, self.key)
+            rows = rows.where(~contested).unionByName(self._winners(rows.where(contested), self.version))
+        self.append(rows, batch_id)
 
     def _content(self, batches: Sequence[_Batch], lookup: Lookup | None) -> DataFrame:
         if lookup or len(batches) < 2:
